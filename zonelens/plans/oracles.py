@@ -1,5 +1,358 @@
-"""SQL statements of what some queries return, over the input tables
-registered as views under their own names (for checking against another
-SQL engine)."""
+"""What some jobs return, stated as plain SQL over the input tables
+(registered as views under their own names). Each statement is an
+independent formulation used to check the Spark jobs with another engine.
+"""
 
-ORACLE_SQL: dict[str, str] = {}
+# Suffix rules cleaned, and the registrable domain of every distinct host of
+# a ``hosts(h)`` relation: the deepest matching rule (a '*' rule matches one
+# label more, an exception rule wins and counts one label less), the last
+# label by default; the apex is one label more than the suffix, '' if none.
+REGISTRABLE_CTE = """
+rules AS (
+  SELECT DISTINCT lower(trim(rule)) AS r FROM suffix_rules
+  WHERE trim(rule) <> '' AND NOT starts_with(trim(rule), '//')
+),
+hl AS (
+  SELECT h, string_split(h, '.') AS lbl, len(string_split(h, '.')) AS n FROM hosts WHERE h <> ''
+),
+cand AS (
+  SELECT h, n, k, array_to_string(lbl[n - k + 1:n], '.') AS s
+  FROM hl, range(1, 128) t(k) WHERE k <= n
+),
+dep AS (
+  SELECT c.h,
+    max(CASE WHEN r.r = '!' || c.s THEN c.k - 1 END) AS exc_d,
+    max(CASE WHEN r.r = c.s THEN c.k WHEN r.r = '*.' || c.s AND c.n >= c.k + 1 THEN c.k + 1 END) AS rule_d
+  FROM cand c LEFT JOIN rules r ON r.r = c.s OR r.r = '*.' || c.s OR r.r = '!' || c.s
+  GROUP BY c.h
+),
+apexes AS (
+  SELECT hl.h,
+    array_to_string(hl.lbl[hl.n - d.d + 1:hl.n], '.') AS suffix,
+    CASE WHEN hl.n >= d.d + 1 THEN array_to_string(hl.lbl[hl.n - d.d:hl.n], '.') ELSE '' END AS apex
+  FROM hl JOIN (
+    SELECT h, greatest(coalesce(exc_d, greatest(coalesce(rule_d, 1), 1)), 1) AS d FROM dep
+  ) d USING (h)
+)
+"""
+
+# The normalised record history (one row per usable raw row).
+RECORDS_CTE = """
+norm AS (
+  SELECT
+    regexp_replace(query_name, '\\.+$', '') AS query_name,
+    response_type AS query_type,
+    CASE response_type
+      WHEN 'A' THEN ip4_address WHEN 'AAAA' THEN ip6_address WHEN 'TXT' THEN txt_text
+      WHEN 'NS' THEN regexp_replace(ns_address, '\\.+$', '')
+      WHEN 'MX' THEN regexp_replace(mx_address, '\\.+$', '')
+      WHEN 'CNAME' THEN regexp_replace(cname_name, '\\.+$', '')
+      WHEN 'DNAME' THEN regexp_replace(dname_name, '\\.+$', '')
+      WHEN 'SOA' THEN regexp_replace(soa_mname, '\\.+$', '')
+      WHEN 'DS' THEN coalesce(CAST(ds_key_tag AS VARCHAR), '0')
+      WHEN 'DNSKEY' THEN coalesce(CAST(dnskey_algorithm AS VARCHAR), '0')
+    END AS response,
+    coalesce(response_ttl, 0) AS ttl,
+    coalesce(country, '') AS country,
+    CASE WHEN regexp_full_match("as", '[0-9]{1,10}') AND TRY_CAST("as" AS BIGINT) < 4294967296
+         THEN TRY_CAST("as" AS BIGINT) ELSE 0 END AS asn,
+    coalesce(as_full, '') AS asn_name,
+    coalesce(ip_prefix, '') AS ip_prefix,
+    basis, source, make_date(year, month, day) AS observed_date
+  FROM dns_measurements
+  WHERE response_type IN ('A','AAAA','NS','MX','CNAME','DNAME','TXT','SOA','DS','DNSKEY')
+),
+recs0 AS (SELECT * FROM norm WHERE response IS NOT NULL AND response <> ''),
+hosts AS (SELECT DISTINCT lower(query_name) AS h FROM recs0),
+""" + REGISTRABLE_CTE + """,
+records AS (
+  SELECT coalesce(a.apex, '') AS apex, r.*
+  FROM recs0 r LEFT JOIN apexes a ON a.h = lower(r.query_name)
+)
+"""
+
+
+def _with_records(body: str) -> str:
+    return "WITH " + RECORDS_CTE + body
+
+
+FDNS_DAILY_LOAD_SQL = _with_records("""
+SELECT apex, query_name, query_type, response, ttl, country, asn, asn_name, ip_prefix, basis, source, observed_date
+FROM records
+""")
+
+TOP_SHARED_IPS_SQL = _with_records("""
+SELECT CAST(row_number() OVER (ORDER BY records DESC, response) AS INTEGER) AS rank, response, records, domains
+FROM (SELECT response, count(*) AS records, count(DISTINCT apex) AS domains
+      FROM records WHERE query_type = 'A' GROUP BY response)
+ORDER BY records DESC, response LIMIT 5
+""")
+
+
+def _pivot_sql(query_type: str) -> str:
+    return _with_records(f"""
+SELECT response, apex, count(*) AS records, min(observed_date) AS first_seen, max(observed_date) AS last_seen
+FROM records WHERE query_type = '{query_type}' GROUP BY response, apex
+""")
+
+
+DOMAINS_BY_IP_SQL = _pivot_sql("A")
+DOMAINS_BY_NAMESERVER_SQL = _pivot_sql("NS")
+DOMAINS_BY_MAIL_HOST_SQL = _pivot_sql("MX")
+
+FDNS_LOAD_SUMMARY_SQL = _with_records("""
+SELECT observed_date, basis, source, count(*) AS records,
+       count(*) FILTER (WHERE query_type = 'A') AS a_records,
+       count(DISTINCT asn) FILTER (WHERE asn <> 0) AS asns
+FROM records GROUP BY observed_date, basis, source
+""")
+
+FDNS_CURRENT_STATE_SQL = _with_records("""
+SELECT apex, query_type, response, ttl, source, last_seen FROM (
+  SELECT apex, query_type, response, ttl, source, observed_date AS last_seen,
+         row_number() OVER (PARTITION BY apex, query_type, response
+                            ORDER BY observed_date DESC, source, ttl) AS rn
+  FROM records
+) WHERE rn = 1
+""")
+
+DNS_HISTORY_SQL = _with_records("""
+SELECT apex, query_type, response, min(observed_date) AS first_seen, max(observed_date) AS last_seen,
+       count(DISTINCT observed_date) AS days_seen, count(*) AS records, count(DISTINCT source) AS sources
+FROM records GROUP BY apex, query_type, response
+""")
+
+SUBDOMAIN_COUNTS_SQL = _with_records("""
+SELECT apex, count(DISTINCT lower(query_name)) AS names, count(*) AS records,
+       count(DISTINCT observed_date) AS days
+FROM records GROUP BY apex
+""")
+
+HOSTING_BY_ASN_SQL = _with_records("""
+SELECT asn, coalesce(min(asn_name) FILTER (WHERE asn_name <> ''), '') AS asn_name,
+       count(DISTINCT apex) AS domains, count(DISTINCT response) AS addresses, count(*) AS records
+FROM records WHERE query_type IN ('A', 'AAAA') GROUP BY asn
+""")
+
+HOSTING_BY_COUNTRY_SQL = _with_records("""
+SELECT country, count(DISTINCT apex) AS domains, count(DISTINCT response) AS addresses,
+       count(DISTINCT asn) FILTER (WHERE asn <> 0) AS asns, count(*) AS records
+FROM records WHERE query_type IN ('A', 'AAAA') GROUP BY country
+""")
+
+_PROFILES = """,
+profiles AS (
+  SELECT basis, observed_date, apex,
+    list_sort(list_distinct(coalesce(list(response) FILTER (WHERE query_type = 'A'), CAST([] AS VARCHAR[])))) AS a_records,
+    list_sort(list_distinct(coalesce(list(response) FILTER (WHERE query_type = 'AAAA'), CAST([] AS VARCHAR[])))) AS aaaa_records,
+    list_sort(list_distinct(coalesce(list(response) FILTER (WHERE query_type = 'NS'), CAST([] AS VARCHAR[])))) AS nameservers,
+    list_sort(list_distinct(coalesce(list(response) FILTER (WHERE query_type = 'MX'), CAST([] AS VARCHAR[])))) AS mx_records,
+    bool_or(query_type IN ('DS', 'DNSKEY')) AS has_dnssec,
+    count(*) AS record_count
+  FROM records WHERE query_type IN ('A', 'AAAA', 'NS', 'MX', 'DS', 'DNSKEY')
+  GROUP BY basis, observed_date, apex
+),
+profiles2 AS (
+  SELECT *, CASE WHEN len(nameservers) = 0 THEN ''
+                 ELSE array_to_string(string_split(nameservers[1], '.')[-2:], '.') END AS ns_apex
+  FROM profiles
+)
+"""
+
+APEX_PROFILES_SQL = _with_records(_PROFILES + """
+SELECT basis, observed_date, apex, a_records, aaaa_records, nameservers, mx_records, ns_apex,
+       has_dnssec, record_count FROM profiles2
+""")
+
+DNSSEC_ADOPTION_SQL = _with_records(_PROFILES + """
+SELECT CASE WHEN apex = '' THEN '' ELSE string_split(apex, '.')[-1] END AS source, observed_date,
+       count(*) AS domains, count(*) FILTER (WHERE has_dnssec) AS signed,
+       CAST(count(*) FILTER (WHERE has_dnssec) AS DOUBLE) / count(*) AS share
+FROM profiles2 WHERE basis = 'zonefile' GROUP BY 1, 2
+""")
+
+NS_COHORTS_SQL = _with_records(_PROFILES + """
+SELECT nameservers, count(*) AS domains, min(apex) AS first_apex
+FROM profiles2 WHERE basis = 'zonefile' AND observed_date = DATE '2026-05-31' AND len(nameservers) > 0
+GROUP BY nameservers
+""")
+
+NS_APEX_COHORTS_SQL = _with_records(_PROFILES + """
+SELECT ns_apex, count(*) AS domains, count(DISTINCT array_to_string(nameservers, ' ')) AS ns_sets,
+       count(*) FILTER (WHERE has_dnssec) AS signed
+FROM profiles2 WHERE basis = 'zonefile' AND observed_date = DATE '2026-05-31' AND ns_apex <> ''
+GROUP BY ns_apex
+""")
+
+PREFIX_POPULARITY_SQL = _with_records("""
+SELECT week_start, CAST(rank AS INTEGER) AS rank, ip_prefix, domains, records FROM (
+  SELECT week_start, ip_prefix, domains, records,
+         row_number() OVER (PARTITION BY week_start ORDER BY domains DESC, records DESC, ip_prefix) AS rank
+  FROM (SELECT CAST(date_trunc('week', observed_date) AS DATE) AS week_start, ip_prefix,
+               count(DISTINCT apex) AS domains, count(*) AS records
+        FROM records WHERE query_type = 'A' AND ip_prefix <> '' GROUP BY 1, 2)
+) WHERE rank <= 10
+""")
+
+REGISTRABLE_DOMAINS_SQL = """
+WITH hosts AS (
+  SELECT DISTINCT lower(regexp_replace(x, '\\.+$', '')) AS h FROM (
+    SELECT query_name AS x FROM dns_measurements UNION ALL SELECT ns_address FROM dns_measurements
+    UNION ALL SELECT mx_address FROM dns_measurements UNION ALL SELECT cname_name FROM dns_measurements
+    UNION ALL SELECT dname_name FROM dns_measurements UNION ALL SELECT soa_mname FROM dns_measurements
+  ) WHERE x IS NOT NULL
+),
+""" + REGISTRABLE_CTE + """
+SELECT h AS host, suffix, apex FROM apexes
+"""
+
+MEASUREMENT_SOURCES_SQL = """
+SELECT basis, source, count(DISTINCT make_date(year, month, day)) AS days,
+       min(make_date(year, month, day)) AS first_day, max(make_date(year, month, day)) AS last_day
+FROM dns_measurements GROUP BY basis, source
+"""
+
+LATEST_SOURCE_DAY_SQL = """
+SELECT basis, source, max(make_date(year, month, day)) AS data_date, DATE '2026-05-31' AS requested_date
+FROM dns_measurements
+WHERE make_date(year, month, day) BETWEEN DATE '2026-05-25' AND DATE '2026-05-31'
+GROUP BY basis, source
+"""
+
+# List lines trimmed of Unicode white space (as Python's str.strip).
+_CLEAN_LINE = ("regexp_replace(line, '^[\\s\\x{1c}-\\x{1f}\\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}"
+               "\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}]+|[\\s\\x{1c}-\\x{1f}\\x{85}\\x{a0}\\x{1680}"
+               "\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}]+$', '', 'g')")
+
+LIST_QUALITY_REPORT_SQL = f"""
+WITH c AS (SELECT tld, list_date, line, {_CLEAN_LINE} AS c FROM domain_lists)
+SELECT tld, list_date, count(*) AS lines, count(*) FILTER (WHERE c = '') AS blank,
+       count(*) FILTER (WHERE c <> '' AND c <> line) AS trimmed,
+       count(*) FILTER (WHERE contains(line, chr(65533))) AS damaged,
+       count(DISTINCT c) FILTER (WHERE c <> '') AS names,
+       count(*) FILTER (WHERE c <> '') - count(DISTINCT c) FILTER (WHERE c <> '') AS repeated
+FROM c GROUP BY tld, list_date
+"""
+
+CORPUS_STATS_SQL = f"""
+WITH names AS (
+  SELECT DISTINCT tld, list_date, {_CLEAN_LINE} AS fqdn FROM domain_lists
+),
+n2 AS (SELECT * FROM names WHERE fqdn <> ''),
+dates AS (
+  SELECT tld, list_date, lag(list_date) OVER (PARTITION BY tld ORDER BY list_date) AS prev_date
+  FROM (SELECT DISTINCT tld, list_date FROM domain_lists)
+)
+SELECT d.tld, d.list_date,
+  (SELECT count(*) FROM n2 WHERE n2.tld = d.tld AND n2.list_date = d.list_date) AS names,
+  CASE WHEN d.prev_date IS NULL THEN NULL ELSE
+    (SELECT count(*) FROM n2 a WHERE a.tld = d.tld AND a.list_date = d.list_date
+       AND NOT EXISTS (SELECT 1 FROM n2 b WHERE b.tld = d.tld AND b.list_date = d.prev_date AND b.fqdn = a.fqdn)) END
+    AS new_names,
+  CASE WHEN d.prev_date IS NULL THEN NULL ELSE
+    (SELECT count(*) FROM n2 b WHERE b.tld = d.tld AND b.list_date = d.prev_date
+       AND NOT EXISTS (SELECT 1 FROM n2 a WHERE a.tld = d.tld AND a.list_date = d.list_date AND a.fqdn = b.fqdn)) END
+    AS removed_names
+FROM dates d
+"""
+
+LABEL_FEATURES_SQL = f"""
+WITH names AS (
+  SELECT DISTINCT {_CLEAN_LINE} AS fqdn, tld FROM domain_lists
+),
+s AS (
+  SELECT fqdn, tld,
+    CASE WHEN ends_with(fqdn, '.' || tld) THEN fqdn[1:length(fqdn) - length(tld) - 1] ELSE fqdn END AS sld
+  FROM names WHERE fqdn <> ''
+),
+l AS (SELECT *, lower(split_part(sld, '.', 1)) AS label FROM s),
+f AS (
+  SELECT *, length(label) AS n,
+    len(regexp_extract_all(label, '[aeiou]')) AS vowels,
+    len(regexp_extract_all(label, '\\p{{Nd}}')) AS digits,
+    regexp_replace(regexp_replace(label, '^\\p{{Nd}}+', ''), '\\p{{Nd}}+$', '') AS stripped
+  FROM l
+)
+SELECT fqdn, tld, array_to_string(list_reverse(string_split(fqdn, '.')), '.') AS fqdn_reversed, sld, label,
+  CASE WHEN stripped = '' THEN label ELSE stripped END AS collapsed,
+  CAST(n AS INTEGER) AS label_len,
+  CAST(len(regexp_extract_all(label, '-')) AS INTEGER) AS hyphen_count,
+  CAST(digits AS INTEGER) AS digit_count,
+  CAST(len(regexp_extract_all(label, '\\p{{L}}')) AS INTEGER) AS alpha_count,
+  regexp_matches(label, '(19|20)\\p{{Nd}}{{2}}') AS has_year_token,
+  round_even(CAST(vowels AS DOUBLE) / greatest(n, 1), 4) AS vowel_ratio,
+  round_even(CAST(digits AS DOUBLE) / greatest(n, 1), 4) AS digit_ratio
+FROM f
+"""
+
+ZONE_FILE_LOAD_SQL = """
+WITH p AS (
+  SELECT tld, snapshot_date, line,
+    regexp_extract(line, '^([^ \\t]*)[ \\t]+([^ \\t]*)[ \\t]+([^ \\t]*)[ \\t]+([^ \\t]*)[ \\t]+(.*?)\\s*$',
+                   ['owner', 'ttl', 'rclass', 'rtype', 'rdata']) AS f
+  FROM zone_lines
+  WHERE trim(regexp_replace(line, '\\s', ' ', 'g')) <> ''
+    AND NOT starts_with(ltrim(regexp_replace(line, '\\s', ' ', 'g')), ';')
+    AND NOT starts_with(line, '$')
+)
+SELECT tld, snapshot_date, lower(regexp_replace(f.owner, '\\.+$', '')) AS owner, CAST(f.ttl AS BIGINT) AS ttl,
+       upper(f.rclass) AS rclass, upper(f.rtype) AS rtype, f.rdata AS rdata
+FROM p
+WHERE f.rdata IS NOT NULL AND f.rdata <> '' AND regexp_full_match(f.ttl, '[0-9]{1,10}')
+  AND CAST(f.ttl AS BIGINT) < 2147483648
+"""
+
+_RANKING = """
+WITH parsed AS (
+  SELECT list_date, regexp_replace(line, '\\r$', '') AS l FROM toplist_lines
+),
+f AS (SELECT list_date, string_split(l, ',') AS parts FROM parsed),
+ok AS (
+  SELECT DISTINCT TRY_CAST(parts[1] AS BIGINT) AS rank, parts[2] AS domain, list_date AS observed_date
+  FROM f
+  WHERE len(parts) = 2 AND regexp_full_match(parts[1], '[0-9]{1,10}')
+    AND TRY_CAST(parts[1] AS BIGINT) BETWEEN 1 AND 4294967295 AND parts[2] <> ''
+),
+hosts AS (SELECT DISTINCT lower(regexp_replace(domain, '\\.+$', '')) AS h FROM ok),
+""" + REGISTRABLE_CTE + """,
+ranking AS (
+  SELECT ok.rank, ok.domain, coalesce(a.apex, '') AS apex, ok.observed_date
+  FROM ok LEFT JOIN apexes a ON a.h = lower(regexp_replace(ok.domain, '\\.+$', ''))
+)
+"""
+
+TOPLIST_LOAD_SQL = _RANKING + "SELECT rank, domain, apex, observed_date FROM ranking"
+
+TOP_RANKED_TARGETS_SQL = _RANKING + """
+SELECT rank, domain, apex FROM ranking
+WHERE observed_date = (SELECT max(observed_date) FROM ranking)
+ORDER BY rank, domain LIMIT 1000
+"""
+
+ORACLE_SQL: dict[str, str] = {
+    "fdns_daily_load": FDNS_DAILY_LOAD_SQL,
+    "top_shared_ips": TOP_SHARED_IPS_SQL,
+    "domains_by_ip": DOMAINS_BY_IP_SQL,
+    "domains_by_nameserver": DOMAINS_BY_NAMESERVER_SQL,
+    "domains_by_mail_host": DOMAINS_BY_MAIL_HOST_SQL,
+    "fdns_load_summary": FDNS_LOAD_SUMMARY_SQL,
+    "fdns_current_state": FDNS_CURRENT_STATE_SQL,
+    "dns_history": DNS_HISTORY_SQL,
+    "subdomain_counts": SUBDOMAIN_COUNTS_SQL,
+    "hosting_by_asn": HOSTING_BY_ASN_SQL,
+    "hosting_by_country": HOSTING_BY_COUNTRY_SQL,
+    "apex_profiles": APEX_PROFILES_SQL,
+    "dnssec_adoption": DNSSEC_ADOPTION_SQL,
+    "ns_cohorts": NS_COHORTS_SQL,
+    "ns_apex_cohorts": NS_APEX_COHORTS_SQL,
+    "prefix_popularity": PREFIX_POPULARITY_SQL,
+    "registrable_domains": REGISTRABLE_DOMAINS_SQL,
+    "measurement_sources": MEASUREMENT_SOURCES_SQL,
+    "latest_source_day": LATEST_SOURCE_DAY_SQL,
+    "list_quality_report": LIST_QUALITY_REPORT_SQL,
+    "corpus_stats": CORPUS_STATS_SQL,
+    "label_features": LABEL_FEATURES_SQL,
+    "zone_file_load": ZONE_FILE_LOAD_SQL,
+    "toplist_load": TOPLIST_LOAD_SQL,
+    "top_ranked_targets": TOP_RANKED_TARGETS_SQL,
+}
