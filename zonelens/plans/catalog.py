@@ -18,6 +18,10 @@ from zonelens.operators.suffixes import SuffixMatcher
 from zonelens.schemas import INPUT_SCHEMAS
 
 
+# Tables large enough that every core should share their scan.
+SPREAD_TABLES = {"dns_measurements", "ct_entries", "domain_lists", "zone_lines", "dns_answers", "toplist_lines"}
+
+
 class Tables:
     def __init__(self, spark: SparkSession, root: str, paths: dict[str, str] | None = None):
         self.spark = spark
@@ -28,10 +32,21 @@ class Tables:
         return self.paths.get(name, f"{self.root}/{name}.parquet")
 
     def read(self, name: str) -> DataFrame:
+        """Scan a table with its explicit schema.
+
+        A large table whose scan has fewer splits than the session has cores
+        (for example one file holding a single row group) is spread
+        round-robin so that later stages use every core. Scans of many files
+        or row groups, the normal case at scale, are left as they are."""
         reader = self.spark.read
         if name in INPUT_SCHEMAS:
             reader = reader.schema(INPUT_SCHEMAS[name])
-        return reader.parquet(self.path(name))
+        df = reader.parquet(self.path(name))
+        if name in SPREAD_TABLES:
+            cores = self.spark.sparkContext.defaultParallelism
+            if df.rdd.getNumPartitions() < cores:
+                df = df.repartition(cores)
+        return df
 
     @cached_property
     def matcher(self) -> SuffixMatcher:

@@ -192,3 +192,9 @@ def score_domains(spark: SparkSession, tables_dir: str, target: dt.date = P.TARG
     scored = BR.score_domains(scored_in)
     return scored.select("fqdn", "tld", "snapshot_date", "brand_matches", "is_new", "signals", "risk_score",
                          "risk_band", "categories")
+
+
+def zone_file_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Zone-file lines that look like records but cannot be parsed, with the reason."""
+    from zonelens.sources.zonefile import zone_rejects
+    return zone_rejects(Tables(spark, tables_dir).read("zone_lines"))

@@ -79,3 +79,8 @@ def new_domains_brand_alert(spark: SparkSession, tables_dir: str) -> DataFrame:
     m = BR.match_brands(names, ["name"], "collapsed", t.read("brands"))
     return m.join(names.select("name", "first_event"), "name").select(
         "name", "brand", "first_event", "match_kind", "distance")
+
+
+def ct_log_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log entries that could not be decoded, with log, index and reason."""
+    return CT.ct_rejects(CT.decode_entries(Tables(spark, tables_dir).read("ct_entries")))

@@ -36,7 +36,19 @@ def store_history(spark: SparkSession, recs: DataFrame, root: str, slices: list[
     (clustered by apex) and of its copy at ``root``_by_response (clustered by
     response, for reverse pivots)."""
     ST.replace_history_slices(spark, recs, f"{root}/by_apex", slices, ["apex", "query_type", "response"])
-    ST.replace_history_slices(spark, recs, f"{root}/by_response", slices, ["response", "query_type", "apex"])
+    # The second copy is written from the first, so the raw rows are read
+    # and normalised only once.
+    written = _slice_rows(spark, f"{root}/by_apex", slices)
+    ST.replace_history_slices(spark, written, f"{root}/by_response", slices, ["response", "query_type", "apex"])
+
+
+def _slice_rows(spark: SparkSession, store: str, slices: list[tuple[str, dt.date]]) -> DataFrame:
+    """The stored rows of some (source, day) slices, read with partition pruning."""
+    hist = ST.read_history(spark, store, STORED_RECORDS)
+    if not slices:
+        return hist.limit(0).select(*RECORD_COLUMNS)
+    keys = spark.createDataFrame([(s, d) for s, d in slices], "source string, observed_date date")
+    return hist.join(F.broadcast(keys), ["source", "observed_date"], "left_semi").select(*RECORD_COLUMNS)
 
 
 def read_stored_history(spark: SparkSession, root: str, copy: str = "by_apex") -> DataFrame:
@@ -316,8 +328,10 @@ def run_target_day(
     slices = [(r["source"], target) for r in picks.select("source").distinct().collect()]
     hist = f"{root}/history"
     ST.replace_history_slices(spark, recs, f"{hist}/by_apex", slices, ["apex", "query_type", "response"])
-    ST.replace_history_slices(spark, recs, f"{hist}/by_response", slices, ["response", "query_type", "apex"])
     schema = T.StructType(STORED_RECORDS.fields + [T.StructField("data_date", T.DateType())])
+    written = ST.read_history(spark, f"{hist}/by_apex", schema).where(F.col("observed_date") == F.lit(target))
+    ST.replace_history_slices(spark, written.join(picks.select("source").distinct(), "source", "left_semi").drop("month"),
+                              f"{hist}/by_response", slices, ["response", "query_type", "apex"])
     loaded = ST.read_history(spark, f"{hist}/by_apex", schema).where(F.col("observed_date") == F.lit(target))
     loaded = loaded.join(picks.select("source").distinct(), "source", "left_semi")
 

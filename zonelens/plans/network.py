@@ -110,3 +110,13 @@ def rdns_provider_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_distinct("observed_date").alias("days"),
         F.count_distinct(F.when(F.col("asn") != 0, F.col("asn"))).alias("asns"),
     )
+
+
+def toplist_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ranking lines rejected by the loader, with list date, line number and reason."""
+    return RK.ranking_rejects(Tables(spark, tables_dir).read("toplist_lines"))
+
+
+def rir_delegations_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per registry file: lines read, delegations kept and whether it loaded."""
+    return RG.delegation_load_report(Tables(spark, tables_dir).read("rir_lines"))
