@@ -20,13 +20,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from zonelens.functions.names import strip_unicode_ws
+
 MAX_BROADCAST_TOKENS = 1_000_000
 
 
 def clean_tokens(brands: DataFrame) -> DataFrame:
     """``brand, token`` with tokens trimmed and lower-cased, blanks dropped."""
     return (
-        brands.select("brand", F.lower(F.trim("token")).alias("token"))
+        brands.select("brand", F.lower(strip_unicode_ws("token")).alias("token"))
         .where(F.col("token") != "")
         .distinct()
     )

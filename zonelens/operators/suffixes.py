@@ -70,7 +70,9 @@ class SuffixMatcher:
     the deepest rule and the rule count (for the broadcast size check)."""
 
     def __init__(self, rules: DataFrame, rule_col: str = "rule"):
-        self.lookup = suffix_lookup(rules, rule_col)
+        # The folded rules are small (checked below) and probed once per
+        # depth by every use, so they are cached once rather than rebuilt.
+        self.lookup = suffix_lookup(rules, rule_col).cache()
         stats = self.lookup.agg(F.count("*").alias("n"), F.max("depth").alias("d")).first()
         self.rule_count = int(stats["n"] or 0)
         self.max_depth = int(stats["d"] or 0)

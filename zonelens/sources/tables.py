@@ -17,6 +17,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -90,7 +91,13 @@ def replace_history_slices(
     same load twice leaves the same files' content."""
     for source, day in slices:
         delete_path(spark, history_slice_path(root, source, day))
-    write_clustered(with_month(records), root, HISTORY_PARTITIONS, sort_by)
+    # Range partitioning samples its input before the write; keeping the rows
+    # (memory, spilling to disk) avoids computing them twice.
+    rows = with_month(records).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_clustered(rows, root, HISTORY_PARTITIONS, sort_by)
+    finally:
+        rows.unpersist()
 
 
 def read_history(spark: SparkSession, root: str, schema=None) -> DataFrame:
