@@ -36,6 +36,32 @@ apexes AS (
 )
 """
 
+def registrable_cte(hosts: str, out: str) -> str:
+    """CTEs giving ``out(h, suffix, apex)`` for the hosts ``h`` of relation ``hosts``."""
+    body = REGISTRABLE_CTE
+    for name in ("rules", "hl", "cand", "dep", "apexes"):
+        body = body.replace(f"{name} AS (", f"{out}_{name} AS (")
+    body = (body.replace("FROM hosts WHERE", f"FROM {hosts} WHERE")
+            .replace("FROM hl, range", f"FROM {out}_hl, range")
+            .replace("FROM cand c LEFT JOIN rules r", f"FROM {out}_cand c LEFT JOIN {out}_rules r")
+            .replace("FROM hl JOIN (", f"FROM {out}_hl hl JOIN (")
+            .replace("FROM dep\n", f"FROM {out}_dep\n"))
+    return body.replace(f"{out}_apexes AS (", f"{out} AS (")
+
+
+# The loaded value of a raw measurement row, by its response type.
+VALUE_EXPR = """CASE response_type
+      WHEN 'A' THEN ip4_address WHEN 'AAAA' THEN ip6_address WHEN 'TXT' THEN txt_text
+      WHEN 'NS' THEN regexp_replace(ns_address, '\\.+$', '')
+      WHEN 'MX' THEN regexp_replace(mx_address, '\\.+$', '')
+      WHEN 'CNAME' THEN regexp_replace(cname_name, '\\.+$', '')
+      WHEN 'DNAME' THEN regexp_replace(dname_name, '\\.+$', '')
+      WHEN 'SOA' THEN regexp_replace(soa_mname, '\\.+$', '')
+      WHEN 'DS' THEN coalesce(CAST(ds_key_tag AS VARCHAR), '0')
+      WHEN 'DNSKEY' THEN coalesce(CAST(dnskey_algorithm AS VARCHAR), '0')
+    END"""
+LOADED_TYPES = "('A','AAAA','NS','MX','CNAME','DNAME','TXT','SOA','DS','DNSKEY')"
+
 # The normalised record history (one row per usable raw row).
 RECORDS_CTE = """
 norm AS (
@@ -329,6 +355,196 @@ WHERE observed_date = (SELECT max(observed_date) FROM ranking)
 ORDER BY rank, domain LIMIT 1000
 """
 
+
+MEASUREMENT_QUALITY_REPORT_SQL = """
+WITH r AS (SELECT *, make_date(year, month, day) AS od FROM dns_measurements),
+v AS (
+  SELECT basis, source, od,
+    response_type IS NULL AS failed,
+    response_type IS NOT NULL AND response_type NOT IN """ + LOADED_TYPES + """ AS unsupported,
+    response_type IN """ + LOADED_TYPES + """ AND coalesce(""" + VALUE_EXPR + """, '') = '' AS empty,
+    CAST(measured_at AS DATE) < od AS late
+  FROM r
+),
+d AS (SELECT basis, source, od, count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM r) GROUP BY 1, 2, 3),
+c AS (
+  SELECT basis, source, od, count(*) AS raw_rows, count(*) FILTER (WHERE failed) AS failed,
+    count(*) FILTER (WHERE unsupported) AS unsupported, count(*) FILTER (WHERE empty) AS empty_value,
+    count(*) FILTER (WHERE late) AS late
+  FROM v GROUP BY 1, 2, 3
+)
+SELECT c.basis, c.source, c.od AS observed_date, raw_rows, failed, unsupported, empty_value,
+  raw_rows - failed - unsupported - empty_value AS loaded, raw_rows - distinct_rows AS repeated, late
+FROM c JOIN d USING (basis, source, od)
+"""
+
+_ZONE_RECORDS = """
+zl AS (
+  SELECT tld, snapshot_date, line,
+    regexp_extract(line, '^([^ \\t]*)[ \\t]+([^ \\t]*)[ \\t]+([^ \\t]*)[ \\t]+([^ \\t]*)[ \\t]+(.*?)\\s*$',
+                   ['owner', 'ttl', 'rclass', 'rtype', 'rdata']) AS f
+  FROM zone_lines
+  WHERE trim(regexp_replace(line, '\\s', ' ', 'g')) <> ''
+    AND NOT starts_with(ltrim(regexp_replace(line, '\\s', ' ', 'g')), ';')
+    AND NOT starts_with(line, '$')
+),
+zrec AS (
+  SELECT tld, snapshot_date, lower(regexp_replace(f.owner, '\\.+$', '')) AS owner, CAST(f.ttl AS BIGINT) AS ttl,
+         upper(f.rclass) AS rclass, upper(f.rtype) AS rtype, f.rdata AS rdata
+  FROM zl
+  WHERE f.rdata IS NOT NULL AND f.rdata <> '' AND regexp_full_match(f.ttl, '[0-9]{1,10}')
+    AND CAST(f.ttl AS BIGINT) < 2147483648
+),
+own AS (
+  SELECT tld, snapshot_date, owner AS apex,
+    list_sort(list_distinct(coalesce(list(lower(regexp_replace(rdata, '\\.+$', ''))) FILTER (WHERE rtype = 'NS'),
+                                     CAST([] AS VARCHAR[])))) AS nameservers,
+    coalesce(min(ttl) FILTER (WHERE rtype = 'NS'), 0) AS ns_ttl,
+    bool_or(rtype = 'DS') AS has_dnssec, count(*) AS record_count, bool_or(rtype IN ('NS', 'DS')) AS deleg
+  FROM zrec GROUP BY 1, 2, 3
+),
+deleg AS (SELECT * FROM own WHERE deleg AND apex <> tld),
+glue AS (
+  SELECT p.tld, p.snapshot_date, p.apex, list_sort(list_distinct(list(a.rdata))) AS glue
+  FROM (SELECT tld, snapshot_date, apex, unnest(nameservers) AS ns FROM deleg) p
+  JOIN zrec a ON a.tld = p.tld AND a.snapshot_date = p.snapshot_date AND a.owner = p.ns AND a.rtype = 'A'
+  GROUP BY 1, 2, 3
+),
+rollup AS (
+  SELECT d.tld, d.snapshot_date, d.apex, d.nameservers, d.ns_ttl,
+         coalesce(g.glue, CAST([] AS VARCHAR[])) AS glue, d.has_dnssec, d.record_count
+  FROM deleg d LEFT JOIN glue g USING (tld, snapshot_date, apex)
+)
+"""
+
+ZONE_APEX_ROLLUP_SQL = "WITH " + _ZONE_RECORDS + "SELECT * FROM rollup"
+
+SNAPSHOT_DIFF_SQL = "WITH " + _ZONE_RECORDS + """,
+pairs AS (
+  SELECT * FROM (
+    SELECT tld, snapshot_date, lag(snapshot_date) OVER (PARTITION BY tld ORDER BY snapshot_date) AS prev_date
+    FROM (SELECT DISTINCT tld, snapshot_date FROM rollup)
+  ) WHERE prev_date IS NOT NULL
+),
+cur AS (SELECT r.tld, r.snapshot_date, r.apex, r.nameservers FROM rollup r JOIN pairs USING (tld, snapshot_date)),
+prev AS (
+  SELECT p.tld, p.snapshot_date, r.apex, r.nameservers
+  FROM rollup r JOIN pairs p ON r.tld = p.tld AND r.snapshot_date = p.prev_date
+)
+SELECT coalesce(c.tld, p.tld) AS tld, coalesce(c.snapshot_date, p.snapshot_date) AS snapshot_date,
+  coalesce(c.apex, p.apex) AS apex,
+  CASE WHEN p.apex IS NULL THEN 'added' WHEN c.apex IS NULL THEN 'removed' ELSE 'changed' END AS change,
+  p.nameservers AS old_nameservers, c.nameservers AS new_nameservers
+FROM cur c FULL OUTER JOIN prev p ON c.tld = p.tld AND c.snapshot_date = p.snapshot_date AND c.apex = p.apex
+WHERE p.apex IS NULL OR c.apex IS NULL OR c.nameservers <> p.nameservers
+"""
+
+RANKING_MOVERS_SQL = _RANKING + """,
+best AS (SELECT observed_date, domain, min(rank) AS rank FROM ranking GROUP BY 1, 2),
+days AS (
+  SELECT * FROM (SELECT observed_date, lag(observed_date) OVER (ORDER BY observed_date) AS prev_date
+                 FROM (SELECT DISTINCT observed_date FROM ranking)) WHERE prev_date IS NOT NULL
+)
+SELECT b.observed_date, b.domain, b.rank, p.rank AS prev_rank, p.rank - b.rank AS change
+FROM best b JOIN days d USING (observed_date)
+LEFT JOIN best p ON p.observed_date = d.prev_date AND p.domain = b.domain
+"""
+
+DNS_RECORD_RUNS_SQL = _with_records(""",
+kd AS (SELECT DISTINCT apex, query_type, response, observed_date FROM records),
+ad AS (
+  SELECT apex, observed_date, row_number() OVER (PARTITION BY apex ORDER BY observed_date) AS i
+  FROM (SELECT DISTINCT apex, observed_date FROM records)
+),
+g AS (
+  SELECT kd.*, ad.i - row_number() OVER (PARTITION BY kd.apex, kd.query_type, kd.response
+                                         ORDER BY kd.observed_date) AS grp
+  FROM kd JOIN ad USING (apex, observed_date)
+)
+SELECT apex, query_type, response, min(observed_date) AS run_start, max(observed_date) AS run_end,
+       count(*) AS days
+FROM g GROUP BY apex, query_type, response, grp
+""")
+
+DNS_DAILY_CHANGES_SQL = _with_records(""",
+h AS (SELECT apex, query_type, response, min(observed_date) AS f, max(observed_date) AS l
+      FROM records GROUP BY 1, 2, 3),
+grid AS (SELECT d.observed_date, t.query_type FROM (SELECT DISTINCT observed_date FROM records) d,
+                                                 (SELECT DISTINCT query_type FROM records) t)
+SELECT g.observed_date, g.query_type,
+  (SELECT count(*) FROM h WHERE h.f = g.observed_date AND h.query_type = g.query_type) AS first_seen_keys,
+  (SELECT count(*) FROM h WHERE h.l = g.observed_date AND h.query_type = g.query_type) AS last_seen_keys
+FROM grid g
+""")
+
+A_RECORD_CHANGES_SQL = _with_records(_PROFILES + """,
+z AS (SELECT apex, observed_date, a_records,
+             lag(a_records) OVER (PARTITION BY apex ORDER BY observed_date) AS prev
+      FROM profiles2 WHERE basis = 'zonefile'),
+per AS (SELECT apex, count(*) AS days,
+               count(*) FILTER (WHERE prev IS NOT NULL AND prev <> a_records) AS changes FROM z GROUP BY apex),
+da AS (SELECT apex, count(DISTINCT a) AS distinct_a
+       FROM (SELECT apex, unnest(a_records) AS a FROM profiles2 WHERE basis = 'zonefile') GROUP BY apex)
+SELECT per.apex, days, changes, coalesce(distinct_a, 0) AS distinct_a FROM per LEFT JOIN da USING (apex)
+""")
+
+MAIL_PROVIDER_REACH_SQL = _with_records(_PROFILES + """,
+mx AS (SELECT apex, unnest(mx_records) AS mx FROM profiles2
+       WHERE basis = 'zonefile' AND observed_date = DATE '2026-05-31'),
+mxh AS (SELECT DISTINCT lower(regexp_replace(mx, '\\.+$', '')) AS h FROM mx),
+""" + registrable_cte("mxh", "mxa") + """
+SELECT a.apex AS mx_apex, count(DISTINCT mx.apex) AS domains, count(DISTINCT mx.mx) AS hosts,
+       count(DISTINCT mx.apex) FILTER (WHERE mx.apex = a.apex) AS self_hosted
+FROM mx JOIN mxa a ON a.h = lower(regexp_replace(mx.mx, '\\.+$', ''))
+WHERE a.apex <> '' GROUP BY a.apex
+""")
+
+INFRASTRUCTURE_INDEX_SQL = _with_records(""",
+hosts_r AS (SELECT response AS host, query_type AS role, count(DISTINCT apex) AS domains
+            FROM records WHERE query_type IN ('NS', 'MX') GROUP BY 1, 2),
+addrs AS (SELECT lower(query_name) AS n, list_sort(list_distinct(list(response))) AS addresses
+          FROM records WHERE query_type = 'A' GROUP BY 1),
+ih AS (SELECT DISTINCT lower(regexp_replace(host, '\\.+$', '')) AS h FROM hosts_r),
+""" + registrable_cte("ih", "iha") + """
+SELECT host, role, coalesce(a.apex, '') AS host_apex, domains,
+       coalesce(ad.addresses, CAST([] AS VARCHAR[])) AS addresses
+FROM hosts_r LEFT JOIN addrs ad ON ad.n = lower(host)
+LEFT JOIN iha a ON a.h = lower(regexp_replace(host, '\\.+$', ''))
+""")
+
+_ANSWERS = """
+ans AS (
+  SELECT lower(regexp_replace(fqdn, '\\.+$', '')) AS fqdn, record_type, unnest(list_distinct(answers)) AS value,
+         coalesce(ttl, 0) AS ttl, observed_at, CAST(observed_at AS DATE) AS observed_date
+  FROM dns_answers WHERE answers IS NOT NULL
+),
+best AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY fqdn, record_type, value, observed_date
+                                              ORDER BY observed_at DESC, ttl DESC) AS rn FROM ans) WHERE rn = 1
+),
+fh AS (SELECT DISTINCT fqdn AS h FROM best),
+""" + registrable_cte("fh", "fha") + """,
+obs AS (
+  SELECT b.fqdn, coalesce(a.apex, '') AS apex, b.record_type, b.value, b.ttl, b.observed_at, b.observed_date
+  FROM best b LEFT JOIN fha a ON a.h = b.fqdn
+)
+"""
+
+ACTIVE_RESOLUTION_LOAD_SQL = "WITH " + _ANSWERS + "SELECT * FROM obs"
+
+PTR_TARGETS_SQL = "WITH " + _ANSWERS + """
+SELECT ip, ip4 FROM (
+  SELECT DISTINCT value AS ip,
+    CAST(split_part(value, '.', 1) AS BIGINT) * 16777216 + CAST(split_part(value, '.', 2) AS BIGINT) * 65536
+    + CAST(split_part(value, '.', 3) AS BIGINT) * 256 + CAST(split_part(value, '.', 4) AS BIGINT) AS ip4
+  FROM obs
+  WHERE record_type = 'A' AND observed_date = (SELECT max(observed_date) FROM obs)
+    AND regexp_full_match(value, '[0-9]{1,3}\\.[0-9]{1,3}\\.[0-9]{1,3}\\.[0-9]{1,3}')
+    AND CAST(split_part(value, '.', 1) AS INT) <= 255 AND CAST(split_part(value, '.', 2) AS INT) <= 255
+    AND CAST(split_part(value, '.', 3) AS INT) <= 255 AND CAST(split_part(value, '.', 4) AS INT) <= 255
+) ORDER BY ip4 LIMIT 10000
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "fdns_daily_load": FDNS_DAILY_LOAD_SQL,
     "top_shared_ips": TOP_SHARED_IPS_SQL,
@@ -355,4 +571,15 @@ ORACLE_SQL: dict[str, str] = {
     "zone_file_load": ZONE_FILE_LOAD_SQL,
     "toplist_load": TOPLIST_LOAD_SQL,
     "top_ranked_targets": TOP_RANKED_TARGETS_SQL,
+    "measurement_quality_report": MEASUREMENT_QUALITY_REPORT_SQL,
+    "zone_apex_rollup": ZONE_APEX_ROLLUP_SQL,
+    "snapshot_diff": SNAPSHOT_DIFF_SQL,
+    "ranking_movers": RANKING_MOVERS_SQL,
+    "dns_record_runs": DNS_RECORD_RUNS_SQL,
+    "dns_daily_changes": DNS_DAILY_CHANGES_SQL,
+    "a_record_changes": A_RECORD_CHANGES_SQL,
+    "mail_provider_reach": MAIL_PROVIDER_REACH_SQL,
+    "infrastructure_index": INFRASTRUCTURE_INDEX_SQL,
+    "active_resolution_load": ACTIVE_RESOLUTION_LOAD_SQL,
+    "ptr_targets": PTR_TARGETS_SQL,
 }
