@@ -47,8 +47,29 @@ def cctld_corpus_publish(spark: SparkSession, tables_dir: str, target: dt.date =
     publish_snapshot(spark, cctld_documents(t, target, look_back), root)
     if not ST.path_exists(spark, root):
         return cctld_documents(t, target, look_back).limit(0)
-    current = C.current_snapshots(read_documents(spark, root))
-    return current.select(*C.DOCUMENT_COLUMNS)
+    current = C.current_snapshots(read_documents(spark, root)).select(*C.DOCUMENT_COLUMNS)
+    register_views(spark, root)
+    return current
+
+
+def register_views(spark: SparkSession, root: str, prefix: str = "domains") -> list[str]:
+    """Expose published documents as views: ``<prefix>_<tld>`` holds each
+    TLD's current snapshot, ``<prefix>_current`` all TLDs' current snapshots
+    and ``<prefix>_all`` every published snapshot. Re-registering after a
+    publish moves one TLD's view to its new snapshot and leaves the others
+    as they were."""
+    docs = read_documents(spark, root)
+    current = C.current_snapshots(docs)
+    docs.createOrReplaceTempView(f"{prefix}_all")
+    current.createOrReplaceTempView(f"{prefix}_current")
+    names = []
+    for row in docs.select("tld").distinct().collect():  # one row per TLD (about 1,500 at most)
+        tld = row["tld"]
+        if tld and tld.isalnum():
+            name = f"{prefix}_{tld}"
+            current.where(F.col("tld") == tld).createOrReplaceTempView(name)
+            names.append(name)
+    return names
 
 
 def label_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -112,7 +133,10 @@ def all_domains(t: Tables, target: dt.date = P.TARGET_DATE) -> DataFrame:
 
 
 def all_domains_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return all_domains(Tables(spark, tables_dir))
+    """The global current corpus, also registered as the view ``all_domains``."""
+    corpus = all_domains(Tables(spark, tables_dir))
+    corpus.createOrReplaceTempView("all_domains")
+    return corpus
 
 
 # --- search and brands ---------------------------------------------------------

@@ -545,6 +545,285 @@ SELECT ip, ip4 FROM (
 ) ORDER BY ip4 LIMIT 10000
 """
 
+
+# Lexical features of ``feat_in(fqdn, tld, ...)`` rows, kept columns included.
+def _features(src: str) -> str:
+    return f"""
+feat_s AS (
+  SELECT *, CASE WHEN ends_with(fqdn, '.' || tld) THEN fqdn[1:length(fqdn) - length(tld) - 1] ELSE fqdn END AS sld
+  FROM {src}
+),
+feat_l AS (SELECT *, lower(split_part(sld, '.', 1)) AS label FROM feat_s),
+feat_f AS (
+  SELECT *, length(label) AS n,
+    len(regexp_extract_all(label, '[aeiou]')) AS vowels,
+    len(regexp_extract_all(label, '\\p{{Nd}}')) AS digits,
+    regexp_replace(regexp_replace(label, '^\\p{{Nd}}+', ''), '\\p{{Nd}}+$', '') AS stripped
+  FROM feat_l
+),
+feat AS (
+  SELECT feat_f.* EXCLUDE (n, vowels, digits, stripped),
+    array_to_string(list_reverse(string_split(fqdn, '.')), '.') AS fqdn_reversed,
+    CASE WHEN stripped = '' THEN label ELSE stripped END AS collapsed,
+    CAST(n AS INTEGER) AS label_len,
+    CAST(len(regexp_extract_all(label, '-')) AS INTEGER) AS hyphen_count,
+    CAST(digits AS INTEGER) AS digit_count,
+    CAST(len(regexp_extract_all(label, '\\p{{L}}')) AS INTEGER) AS alpha_count,
+    regexp_matches(label, '(19|20)\\p{{Nd}}{{2}}') AS has_year_token,
+    round_even(CAST(vowels AS DOUBLE) / greatest(n, 1), 4) AS vowel_ratio,
+    round_even(CAST(digits AS DOUBLE) / greatest(n, 1), 4) AS digit_ratio
+  FROM feat_f
+)
+"""
+
+
+# Documents of each ccTLD's newest list in [2026-05-25, 2026-05-31].
+_CCTLD_DOCS = f"""
+picks AS (
+  SELECT tld, max(list_date) AS data_date FROM domain_lists
+  WHERE regexp_full_match(tld, '[a-z]{{2,6}}') AND NOT starts_with(tld, 'xn')
+    AND list_date BETWEEN DATE '2026-05-25' AND DATE '2026-05-31'
+  GROUP BY tld
+),
+cc_names AS (
+  SELECT DISTINCT l.tld, {_CLEAN_LINE} AS fqdn, p.data_date
+  FROM domain_lists l JOIN picks p ON l.tld = p.tld AND l.list_date = p.data_date
+),
+cc_in AS (SELECT * FROM cc_names WHERE fqdn <> ''),
+""" + _features("cc_in") + """,
+docs AS (
+  SELECT fqdn, fqdn_reversed, tld, sld, label, collapsed, label_len, hyphen_count, digit_count, alpha_count,
+    has_year_token, vowel_ratio, digit_ratio,
+    CAST([] AS VARCHAR[]) AS nameservers, CAST([] AS VARCHAR[]) AS a_records, CAST([] AS VARCHAR[]) AS aaaa_records,
+    CAST([] AS VARCHAR[]) AS mx_records, '' AS ns_apex, false AS has_dnssec, 0 AS ns_ttl, CAST(0 AS BIGINT) AS record_count,
+    0.0 AS risk_score, 'clean' AS risk_band, MAP {} AS signals, CAST([] AS VARCHAR[]) AS categories,
+    CAST([] AS VARCHAR[]) AS brand_matches, false AS is_new, DATE '2026-05-31' AS snapshot_date, data_date
+  FROM feat
+)
+"""
+
+CCTLD_CORPUS_PUBLISH_SQL = "WITH " + _CCTLD_DOCS + "SELECT * FROM docs"
+
+_ALL_DOMAINS = "WITH " + _CCTLD_DOCS + "," + _ZONE_RECORDS.replace("feat", "zfeat") + """,
+zone_part AS (
+  SELECT apex AS fqdn, tld, snapshot_date, 'zone' AS source FROM rollup r
+  WHERE snapshot_date = (SELECT max(snapshot_date) FROM rollup r2 WHERE r2.tld = r.tld)
+),
+cc_part AS (SELECT fqdn, tld, snapshot_date, 'cctld' AS source FROM docs),
+both_parts AS (SELECT * FROM cc_part UNION ALL SELECT * FROM zone_part),
+part_dates AS (SELECT tld, source, max(snapshot_date) AS d FROM both_parts GROUP BY 1, 2),
+winner AS (
+  SELECT tld, source FROM (
+    SELECT *, row_number() OVER (PARTITION BY tld ORDER BY d DESC, source) AS rn FROM part_dates
+  ) WHERE rn = 1
+),
+corpus_in AS (SELECT b.* FROM both_parts b JOIN winner w USING (tld, source)),
+""".replace("feat_", "cfeat_") + _features("corpus_in").replace("feat", "cfeat") + """,
+corpus AS (
+  SELECT fqdn, tld, source, snapshot_date, label, collapsed, label_len, has_year_token FROM cfeat
+)
+"""
+
+ALL_DOMAINS_CORPUS_SQL = _ALL_DOMAINS + "SELECT * FROM corpus"
+
+DOMAIN_SEARCH_PREFIX_SQL = _ALL_DOMAINS + "SELECT fqdn, tld FROM corpus WHERE starts_with(lower(fqdn), 'secure-')"
+
+DOMAIN_SEARCH_SUBSTRING_SQL = _ALL_DOMAINS + "SELECT fqdn, tld FROM corpus WHERE contains(lower(fqdn), 'norvexa')"
+
+DOMAIN_SEARCH_FUZZY_SQL = _ALL_DOMAINS + """
+SELECT CAST(row_number() OVER (ORDER BY distance, fqdn, tld) AS INTEGER) AS rank, fqdn, tld, distance
+FROM (SELECT fqdn, tld, CAST(levenshtein(label, 'quillpay') AS INTEGER) AS distance FROM corpus)
+WHERE distance <= 2
+ORDER BY distance, fqdn, tld LIMIT 100
+"""
+
+BRAND_MATCHES_SQL = _ALL_DOMAINS + """,
+tokens AS (
+  SELECT DISTINCT brand, lower(""" + _CLEAN_LINE.replace("line", "token") + """) AS token FROM brands
+),
+tok AS (SELECT * FROM tokens WHERE token <> ''),
+pairs AS (
+  SELECT c.fqdn, c.tld, t.brand,
+    bool_or(c.collapsed = t.token) AS ex, bool_or(contains(c.collapsed, t.token)) AS sub,
+    bool_or(levenshtein(c.collapsed, t.token) <= 1) AS ed,
+    min(levenshtein(c.collapsed, t.token)) AS distance
+  FROM corpus c, tok t GROUP BY 1, 2, 3
+)
+SELECT fqdn, tld, brand,
+  CASE WHEN ex THEN 'exact' WHEN sub THEN 'substring' ELSE 'edit' END AS match_kind,
+  CAST(distance AS INTEGER) AS distance
+FROM pairs WHERE ex OR sub OR ed
+"""
+
+FDNS_ENRICH_DOCUMENTS_SQL = "WITH " + RECORDS_CTE + _PROFILES + "," + _CCTLD_DOCS + """
+SELECT d.fqdn, d.tld, d.snapshot_date AS publish_date,
+  CASE WHEN p.apex IS NULL THEN d.snapshot_date ELSE DATE '2026-05-31' END AS snapshot_date,
+  coalesce(p.a_records, d.a_records) AS a_records, coalesce(p.aaaa_records, d.aaaa_records) AS aaaa_records,
+  coalesce(p.nameservers, d.nameservers) AS nameservers, coalesce(p.mx_records, d.mx_records) AS mx_records,
+  coalesce(p.ns_apex, d.ns_apex) AS ns_apex, coalesce(p.has_dnssec, d.has_dnssec) AS has_dnssec,
+  coalesce(p.record_count, d.record_count) AS record_count
+FROM docs d LEFT JOIN profiles2 p
+  ON p.basis = 'zonefile' AND p.observed_date = DATE '2026-05-31' AND p.apex = d.fqdn
+  AND string_split(p.apex, '.')[-1] = d.tld
+"""
+
+
+# Dotted quad test and value in SQL (four decimal parts, each 0-255).
+def _quad_ok(c: str, strict: bool = False) -> str:
+    part = "(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])" if strict else "[0-9]{1,3}"
+    cond = f"regexp_full_match({c}, '{part}\\.{part}\\.{part}\\.{part}')"
+    if not strict:
+        cond += "".join(f" AND TRY_CAST(split_part({c}, '.', {i}) AS INT) <= 255" for i in range(1, 5))
+    return f"coalesce({cond}, false)"
+
+
+def _quad_value(c: str) -> str:
+    return " + ".join(f"TRY_CAST(split_part({c}, '.', {i}) AS BIGINT) * {256 ** (4 - i)}" for i in range(1, 5))
+
+
+# Registry delegations -> CIDR blocks by greedy splitting: from the range
+# start, take the largest aligned block that fits, then continue after it.
+_REGISTRY = """
+RECURSIVE rl AS (SELECT registry, file_date, string_split(line, '|') AS f FROM rir_lines),
+kept AS (
+  SELECT registry, file_date, f[2] AS country, coalesce(f[8], '') AS org,
+    """ + _quad_value("f[4]") + """ AS range_start,
+    """ + _quad_value("f[4]") + """ + TRY_CAST(f[5] AS BIGINT) - 1 AS range_end
+  FROM rl
+  WHERE len(f) >= 7 AND f[3] = 'ipv4' AND f[7] IN ('allocated', 'assigned') AND """ + _quad_ok("f[4]") + """
+    AND regexp_full_match(f[5], '[0-9]{1,11}') AND TRY_CAST(f[5] AS BIGINT) >= 1
+    AND """ + _quad_value("f[4]") + """ + TRY_CAST(f[5] AS BIGINT) <= 4294967296
+    AND regexp_full_match(f[6], '[0-9]{8}') AND try_strptime(f[6], '%Y%m%d') IS NOT NULL
+),
+split(registry, file_date, country, org, cur, e, blk) AS (
+  SELECT registry, file_date, country, org, range_start, range_end,
+    least(CASE WHEN range_start = 0 THEN 4294967296 ELSE range_start & -range_start END,
+          CAST(pow(2, floor(log2(range_end - range_start + 1))) AS BIGINT))
+  FROM kept
+  UNION ALL
+  SELECT registry, file_date, country, org, cur + blk, e,
+    least(CASE WHEN cur + blk = 0 THEN 4294967296 ELSE (cur + blk) & -(cur + blk) END,
+          CAST(pow(2, floor(log2(e - (cur + blk) + 1))) AS BIGINT))
+  FROM split WHERE cur + blk <= e
+),
+blocks AS (
+  SELECT prefix_start, prefix_end, prefix_len, '' AS netname, country, org, registry AS source,
+         file_date AS last_modified
+  FROM (
+    SELECT cur AS prefix_start, cur + blk - 1 AS prefix_end, CAST(32 - round(log2(blk)) AS INTEGER) AS prefix_len,
+           country, org, registry, file_date,
+           row_number() OVER (PARTITION BY cur, cur + blk - 1 ORDER BY file_date DESC, registry) AS rn
+    FROM split
+  ) WHERE rn = 1
+)
+"""
+
+RIR_DELEGATIONS_LOAD_SQL = "WITH " + _REGISTRY + "SELECT * FROM blocks"
+
+IP_REGISTRY_LOOKUP_SQL = "WITH " + _REGISTRY + "," + RECORDS_CTE + """,
+addrs AS (
+  SELECT DISTINCT response AS ip, """ + _quad_value("response") + """ AS ip4
+  FROM records WHERE query_type = 'A' AND """ + _quad_ok("response") + """
+),
+hits AS (
+  SELECT a.ip, a.ip4, b.prefix_start, b.prefix_end, b.prefix_len, b.country, b.source,
+         row_number() OVER (PARTITION BY a.ip ORDER BY b.prefix_len DESC NULLS LAST) AS rn
+  FROM addrs a LEFT JOIN blocks b ON a.ip4 BETWEEN b.prefix_start AND b.prefix_end
+)
+SELECT ip, ip4, prefix_start, prefix_end, prefix_len, country, source FROM hits WHERE rn = 1
+"""
+
+IP_COUNTRY_MISMATCH_SQL = "WITH " + _REGISTRY + "," + RECORDS_CTE + """,
+per AS (
+  SELECT response AS ip, country AS measured_country, count(DISTINCT apex) AS apexes
+  FROM records WHERE query_type = 'A' AND country <> '' GROUP BY 1, 2
+),
+reg AS (
+  SELECT ip, country FROM (
+    SELECT p.ip, b.country, row_number() OVER (PARTITION BY p.ip ORDER BY b.prefix_len DESC) AS rn
+    FROM (SELECT DISTINCT ip FROM per WHERE """ + _quad_ok("ip") + """) p
+    JOIN blocks b ON """ + _quad_value("p.ip") + """ BETWEEN b.prefix_start AND b.prefix_end
+  ) WHERE rn = 1
+)
+SELECT per.ip, measured_country, reg.country AS registry_country, apexes
+FROM per JOIN reg USING (ip)
+WHERE reg.country <> '' AND reg.country <> measured_country
+"""
+
+PREFIX_OVERLAPS_SQL = "WITH " + _REGISTRY + "," + RECORDS_CTE + """,
+pr AS (
+  SELECT ip_prefix, p_len,
+    (a // CAST(pow(2, 32 - p_len) AS BIGINT)) * CAST(pow(2, 32 - p_len) AS BIGINT) AS p_start
+  FROM (
+    SELECT DISTINCT ip_prefix, """ + _quad_value("split_part(ip_prefix, '/', 1)") + """ AS a,
+           TRY_CAST(split_part(ip_prefix, '/', 2) AS INTEGER) AS p_len
+    FROM records
+    WHERE query_type = 'A'
+      AND regexp_full_match(ip_prefix, '[0-9]{1,3}\\.[0-9]{1,3}\\.[0-9]{1,3}\\.[0-9]{1,3}/[0-9]{1,2}')
+      AND """ + _quad_ok("split_part(ip_prefix, '/', 1)") + """
+  ) WHERE p_len <= 32
+)
+SELECT pr.ip_prefix, b.prefix_start, b.prefix_end, b.prefix_len, b.source,
+  CASE WHEN b.prefix_start <= pr.p_start AND pr.p_start + CAST(pow(2, 32 - pr.p_len) AS BIGINT) - 1 <= b.prefix_end
+       THEN 'within' ELSE 'contains' END AS relation
+FROM pr JOIN blocks b
+  ON pr.p_start <= b.prefix_end AND b.prefix_start <= pr.p_start + CAST(pow(2, 32 - pr.p_len) AS BIGINT) - 1
+"""
+
+_TARGET_PICKS = """
+picks AS (
+  SELECT basis, source, max(make_date(year, month, day)) AS data_date FROM dns_measurements
+  WHERE make_date(year, month, day) BETWEEN DATE '2026-05-25' AND DATE '2026-05-31' GROUP BY 1, 2
+),
+chosen AS (
+  SELECT m.* FROM dns_measurements m JOIN picks p
+    ON m.basis = p.basis AND m.source = p.source AND make_date(m.year, m.month, m.day) = p.data_date
+),
+"""
+
+FDNS_TARGET_DAY_RUN_SQL = "WITH " + _TARGET_PICKS + RECORDS_CTE.replace(
+    "basis, source, make_date(year, month, day) AS observed_date\n  FROM dns_measurements",
+    "basis, source, DATE '2026-05-31' AS observed_date, make_date(year, month, day) AS data_date\n  FROM chosen",
+) + """
+SELECT apex, query_name, query_type, response, ttl, country, asn, asn_name, ip_prefix, basis, source,
+       observed_date, data_date
+FROM records
+"""
+
+_PTR = """
+pa AS (
+  SELECT ip, """ + _quad_value("ip") + """ AS ip4, regexp_replace(ptr, '\\.+$', '') AS ptr,
+         CAST(observed_at AS DATE) AS observed_date, observed_at AS last_seen
+  FROM ptr_answers WHERE ptr IS NOT NULL AND """ + _quad_ok("ip", strict=True) + """
+),
+pbest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY ip4, observed_date ORDER BY last_seen DESC, ptr) AS rn
+                 FROM pa) WHERE rn = 1
+),
+ph AS (SELECT DISTINCT lower(regexp_replace(ptr, '\\.+$', '')) AS h FROM pbest),
+""" + registrable_cte("ph", "pha") + """,
+attr AS (
+  SELECT ip, asn, country FROM (
+    SELECT response AS ip, asn, country,
+           row_number() OVER (PARTITION BY response ORDER BY observed_date DESC, asn, country) AS rn
+    FROM records WHERE query_type = 'A'
+  ) WHERE rn = 1
+),
+rdns AS (
+  SELECT b.ip4, b.ptr, coalesce(a.apex, '') AS ptr_apex, coalesce(t.asn, 0) AS asn,
+         coalesce(t.country, '') AS country, b.observed_date, b.last_seen
+  FROM pbest b LEFT JOIN pha a ON a.h = lower(b.ptr) LEFT JOIN attr t ON t.ip = b.ip
+)
+"""
+
+PTR_LOOKUP_LOAD_SQL = _with_records("," + _PTR + "SELECT * FROM rdns")
+
+RDNS_PROVIDER_REACH_SQL = _with_records("," + _PTR + """
+SELECT ptr_apex, count(DISTINCT ip4) AS addresses, count(DISTINCT observed_date) AS days,
+       count(DISTINCT asn) FILTER (WHERE asn <> 0) AS asns
+FROM rdns GROUP BY ptr_apex
+""")
+
 ORACLE_SQL: dict[str, str] = {
     "fdns_daily_load": FDNS_DAILY_LOAD_SQL,
     "top_shared_ips": TOP_SHARED_IPS_SQL,
@@ -582,4 +861,18 @@ ORACLE_SQL: dict[str, str] = {
     "infrastructure_index": INFRASTRUCTURE_INDEX_SQL,
     "active_resolution_load": ACTIVE_RESOLUTION_LOAD_SQL,
     "ptr_targets": PTR_TARGETS_SQL,
+    "cctld_corpus_publish": CCTLD_CORPUS_PUBLISH_SQL,
+    "all_domains_corpus": ALL_DOMAINS_CORPUS_SQL,
+    "domain_search_prefix": DOMAIN_SEARCH_PREFIX_SQL,
+    "domain_search_substring": DOMAIN_SEARCH_SUBSTRING_SQL,
+    "domain_search_fuzzy": DOMAIN_SEARCH_FUZZY_SQL,
+    "brand_matches": BRAND_MATCHES_SQL,
+    "fdns_enrich_documents": FDNS_ENRICH_DOCUMENTS_SQL,
+    "rir_delegations_load": RIR_DELEGATIONS_LOAD_SQL,
+    "ip_registry_lookup": IP_REGISTRY_LOOKUP_SQL,
+    "ip_country_mismatch": IP_COUNTRY_MISMATCH_SQL,
+    "prefix_overlaps": PREFIX_OVERLAPS_SQL,
+    "fdns_target_day_run": FDNS_TARGET_DAY_RUN_SQL,
+    "ptr_lookup_load": PTR_LOOKUP_LOAD_SQL,
+    "rdns_provider_reach": RDNS_PROVIDER_REACH_SQL,
 }
