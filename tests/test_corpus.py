@@ -102,3 +102,16 @@ def test_ranking_lines(spark):
     got = sorted((r.rank, r.domain, r.apex) for r in load_ranking(df, matcher).collect())
     assert got == [(1, "Shop.se.", "shop.se"), (4294967295, "max.se", "max.se")]
     assert ranking_rejects(df).count() == 6
+
+
+def test_search_modes_and_filters(spark):
+    docs = spark.createDataFrame(
+        [("Secure-Pay.se", "se", "se.secure-pay", ["ns1"]), ("pay.secure.li", "li", "li.secure.pay", []),
+         ("mysecure.se", "se", "se.mysecure", ["ns2"])],
+        "fqdn string, tld string, fqdn_reversed string, nameservers array<string>")
+    got = lambda **kw: sorted(r.fqdn for r in C.search_domains(docs, **kw).collect())
+    assert got(text="secure-pay.se", mode="exact") == ["Secure-Pay.se"]
+    assert got(text="secure", mode="prefix") == ["Secure-Pay.se"]
+    assert got(text="secure.li", mode="suffix") == ["pay.secure.li"]
+    assert got(text="secure", mode="substring", filters={"tld": "se"}) == ["Secure-Pay.se", "mysecure.se"]
+    assert got(text="secure", present=["nameservers"], limit=1) == ["Secure-Pay.se"]

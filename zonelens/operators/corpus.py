@@ -237,3 +237,63 @@ def search_fuzzy(docs: DataFrame, word: str, max_distance: int = 2, limit: int =
     w = Window.orderBy("distance", "fqdn", "tld")
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "fqdn", "tld",
                       F.col("distance").cast("int").alias("distance"))
+
+
+def search_exact(docs: DataFrame, text: str) -> DataFrame:
+    return docs.where(F.lower("fqdn") == text.lower()).select("fqdn", "tld")
+
+
+SEARCH_MODES = {
+    "exact": search_exact,
+    "prefix": search_prefix,
+    "suffix": search_suffix,
+    "substring": search_substring,
+}
+
+
+def search_domains(
+    docs: DataFrame,
+    text: str | None = None,
+    mode: str = "substring",
+    filters: dict[str, object] | None = None,
+    present: list[str] | None = None,
+    fields: list[str] | None = None,
+    limit: int | None = None,
+    max_distance: int = 2,
+) -> DataFrame:
+    """Analyst name search over documents.
+
+    ``mode`` is exact, prefix, suffix (a prefix test on the reversed name),
+    substring or fuzzy (label within ``max_distance`` edits, closest first).
+    ``filters`` are term filters (column -> value, or list of values);
+    ``present`` names array or string fields that must be non-empty;
+    ``fields`` projects extra columns; ``limit`` keeps the first rows by
+    (fqdn, tld), or by distance for fuzzy search."""
+    out = docs
+    for col, value in (filters or {}).items():
+        out = out.where(F.col(col).isin(list(value)) if isinstance(value, (list, tuple, set)) else
+                        (F.col(col) == F.lit(value)))
+    for col in present or []:
+        dtype = dict(out.dtypes)[col]
+        out = out.where(F.size(col) > 0 if dtype.startswith("array") else (F.col(col).isNotNull() & (F.col(col) != "")))
+    keep = ["fqdn", "tld", *[f for f in (fields or []) if f not in ("fqdn", "tld")]]
+    if text is None:
+        hits = out.select(*keep)
+    elif mode == "fuzzy":
+        found = search_fuzzy(out, text, max_distance, limit or 2**31 - 1)
+        return found.join(out.select(*keep), ["fqdn", "tld"]).orderBy("rank") if fields else found
+    else:
+        hits = out.join(SEARCH_MODES[mode](out, text), ["fqdn", "tld"], "left_semi").select(*keep)
+    return hits.orderBy("fqdn", "tld").limit(limit) if limit else hits
+
+
+def risk_band_counts(scored: DataFrame) -> DataFrame:
+    """Per TLD and snapshot: documents, new names and documents per risk band."""
+    return scored.groupBy("tld", "snapshot_date").agg(
+        F.count(F.lit(1)).alias("documents"),
+        F.count_if("is_new").alias("new_names"),
+        F.count_if(F.col("risk_band") == "high").alias("high"),
+        F.count_if(F.col("risk_band") == "medium").alias("medium"),
+        F.count_if(F.col("risk_band") == "low").alias("low"),
+        F.count_if(F.col("risk_band") == "clean").alias("clean"),
+    )

@@ -44,7 +44,7 @@ class Tables:
         df = reader.parquet(self.path(name))
         if name in SPREAD_TABLES:
             cores = self.spark.sparkContext.defaultParallelism
-            if df.rdd.getNumPartitions() < cores:
+            if _scan_splits(df) < cores:
                 df = df.repartition(cores)
         return df
 
@@ -54,6 +54,11 @@ class Tables:
         return SuffixMatcher(self.read("suffix_rules"))
 
 
+def _scan_splits(df: DataFrame) -> int:
+    """Number of input splits of a scan (file listing only, no job)."""
+    return df.rdd.getNumPartitions()
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``)."""
     d = spark.conf.get("spark.checkpoint.dir", None)

@@ -222,3 +222,8 @@ def zone_file_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Zone-file lines that look like records but cannot be parsed, with the reason."""
     from zonelens.sources.zonefile import zone_rejects
     return zone_rejects(Tables(spark, tables_dir).read("zone_lines"))
+
+
+def risk_band_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per TLD and snapshot: scored documents, new names and counts per risk band."""
+    return C.risk_band_counts(score_domains(spark, tables_dir))

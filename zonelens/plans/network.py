@@ -120,3 +120,14 @@ def toplist_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rir_delegations_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per registry file: lines read, delegations kept and whether it loaded."""
     return RG.delegation_load_report(Tables(spark, tables_dir).read("rir_lines"))
+
+
+def resolution_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per (fqdn, record type, value) of active resolution: first and last
+    day seen and the number of days, as dns_history does for measurements."""
+    obs = active_resolution_load(spark, tables_dir)
+    return obs.groupBy("fqdn", "apex", "record_type", "value").agg(
+        F.min("observed_date").alias("first_seen"),
+        F.max("observed_date").alias("last_seen"),
+        F.count_distinct("observed_date").alias("days_seen"),
+    )
