@@ -107,30 +107,25 @@ def filter_records(
 KEY = ["apex", "query_type", "response"]
 
 
+def _state_rows(records: DataFrame) -> DataFrame:
+    return records.select(*KEY, "ttl", "source", F.col("observed_date").alias("last_seen"))
+
+
 def daily_current(records: DataFrame, date: dt.date | None = None) -> DataFrame:
-    """One state row per (apex, query_type, response) and day.
+    """One current-state row per (apex, query_type, response).
 
     Per key the newest day wins; among that day's rows the smallest source,
-    then the smallest ttl. With ``date`` only that day is rolled."""
+    then the smallest ttl. With ``date`` only that day is rolled. Planned as
+    a window top-1 (partial top-1 before the shuffle), not a struct minimum,
+    which would force a sort-based aggregation."""
     recs = records if date is None else records.where(F.col("observed_date") == F.lit(date))
-    best = F.min(F.struct(
-        F.datediff(F.lit(dt.date(1970, 1, 1)), F.col("observed_date")).alias("neg_day"),
-        F.col("source"),
-        F.col("ttl"),
-    ))
-    return (
-        recs.groupBy(*KEY)
-        .agg(best.alias("b"))
-        .select(*KEY, F.col("b.ttl").alias("ttl"), F.col("b.source").alias("source"),
-                F.date_sub(F.lit(dt.date(1970, 1, 1)), F.col("b.neg_day")).alias("last_seen"))
-    )
+    return merge_current(None, _state_rows(recs))
 
 
 def daily_states(records: DataFrame) -> DataFrame:
     """One state per (apex, query_type, response, day): ``last_seen`` is the
     day; ttl and source from the smallest source, then smallest ttl."""
-    return records.groupBy(*KEY, "observed_date").agg(F.min(F.struct("source", "ttl")).alias("b")).select(
-        *KEY, F.col("b.ttl").alias("ttl"), F.col("b.source").alias("source"), F.col("observed_date").alias("last_seen"))
+    return latest_version(_state_rows(records), [*KEY, "last_seen"], [F.col("source").asc(), F.col("ttl").asc()])
 
 
 def latest_version(

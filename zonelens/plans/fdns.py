@@ -73,8 +73,7 @@ def fdns_daily_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fdns_current_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each day's state upserted into the current table; the newest day wins."""
-    recs = history(Tables(spark, tables_dir))
-    return R.merge_current(None, R.daily_states(recs))
+    return R.daily_current(history(Tables(spark, tables_dir)))
 
 
 def fdns_load_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
