@@ -320,26 +320,35 @@ def run_target_day(
     from zonelens.operators import corpus as C
 
     raw = t.read("dns_measurements")
-    picks = M.latest_source_day(raw, target, look_back).select("basis", "source", "data_date")
-    chosen = raw.withColumn("data_date", M.file_day()).join(F.broadcast(picks), ["basis", "source", "data_date"],
-                                                             "left_semi")
+    # One pick per (basis, source): a handful of rows. Turned into literal
+    # predicates on the location columns, they prune the scan to the chosen
+    # day directories (or row groups) instead of joining the whole table.
+    picks = [(r["basis"], r["source"], r["data_date"])
+             for r in M.latest_source_day(raw, target, look_back).collect()]
+    chosen_cond = F.lit(False)
+    for basis, source, day in picks:
+        chosen_cond = chosen_cond | (
+            (F.col("basis") == basis) & (F.col("source") == source) & (F.col("year") == day.year)
+            & (F.col("month") == day.month) & (F.col("day") == day.day))
+    chosen = raw.where(chosen_cond).withColumn("data_date", M.file_day())
     recs = R.normalize_records(chosen, t.matcher, observed_date=F.lit(target), keep=["data_date"])
-    slices = [(r["source"], target) for r in picks.select("source").distinct().collect()]
+    slices = sorted({(source, target) for _, source, _ in picks})
+    loaded_sources = [source for source, _ in slices]
     hist = f"{root}/history"
     ST.replace_history_slices(spark, recs, f"{hist}/by_apex", slices, ["apex", "query_type", "response"])
     schema = T.StructType(STORED_RECORDS.fields + [T.StructField("data_date", T.DateType())])
     written = ST.read_history(spark, f"{hist}/by_apex", schema).where(F.col("observed_date") == F.lit(target))
-    ST.replace_history_slices(spark, written.join(picks.select("source").distinct(), "source", "left_semi").drop("month"),
+    ST.replace_history_slices(spark, written.where(F.col("source").isin(loaded_sources)).drop("month"),
                               f"{hist}/by_response", slices, ["response", "query_type", "apex"])
     loaded = ST.read_history(spark, f"{hist}/by_apex", schema).where(F.col("observed_date") == F.lit(target))
-    loaded = loaded.join(picks.select("source").distinct(), "source", "left_semi")
+    loaded = loaded.where(F.col("source").isin(loaded_sources))
 
     version = target.strftime("%Y%m%d")
     cur_root = f"{root}/current"
     prev = ST.latest_version_path(spark, cur_root)
     current = spark.read.parquet(prev) if prev else None
     merged = R.merge_current(current, R.daily_states(loaded))
-    merged.write.mode("overwrite").parquet(ST.new_version(cur_root, version + "_" + str(len(ST.list_dirs(spark, cur_root)))))
+    merged.write.mode("overwrite").parquet(ST.new_version(cur_root, f"{version}_{len(ST.list_dirs(spark, cur_root)):05d}"))
 
     R.load_summary(loaded).write.mode("overwrite").parquet(f"{root}/load_summary/observed_date={target.isoformat()}")
 
