@@ -115,3 +115,27 @@ def test_search_modes_and_filters(spark):
     assert got(text="secure.li", mode="suffix") == ["pay.secure.li"]
     assert got(text="secure", mode="substring", filters={"tld": "se"}) == ["Secure-Pay.se", "mysecure.se"]
     assert got(text="secure", present=["nameservers"], limit=1) == ["Secure-Pay.se"]
+
+
+def test_text_readers(spark, tmp_path):
+    import gzip
+
+    from zonelens.sources.text_files import read_apex_list, read_ranking_lines
+
+    # A made-up list file with a broken byte sequence, blanks and edge white space.
+    p = tmp_path / "list.gz"
+    p.write_bytes(gzip.compress(b"  a.li\r\n\n\tB.li \nbad\xff.li\n   \n"))
+    rows = sorted((r.apex, r.tld) for r in read_apex_list(spark, str(p), "li", T).collect())
+    assert rows == [("B.li", "li"), ("a.li", "li"), ("bad�.li", "li")]
+    r = tmp_path / "rank.csv"
+    r.write_text("1,a.se\n2,b.se\n")
+    got = [(x.line_no, x.line) for x in read_ranking_lines(spark, str(r), T).orderBy("line_no").collect()]
+    assert [g[1] for g in got] == ["1,a.se", "2,b.se"]
+
+
+def test_consolidate_keeps_documents(spark):
+    docs = spark.createDataFrame([("A.li", "li"), ("b.li", "li")], "fqdn string, tld string")
+    ct = spark.createDataFrame([("a.li", 3)], "apex string, ct_fqdns int")
+    rank = spark.createDataFrame([("b.li", 7), ("z.li", 1)], "apex string, best_rank int")
+    out = sorted(tuple(r) for r in C.consolidate(docs, ct, rank).collect())
+    assert out == [("A.li", "li", 3, None), ("b.li", "li", None, 7)]

@@ -297,3 +297,16 @@ def risk_band_counts(scored: DataFrame) -> DataFrame:
         F.count_if(F.col("risk_band") == "low").alias("low"),
         F.count_if(F.col("risk_band") == "clean").alias("clean"),
     )
+
+
+def consolidate(docs: DataFrame, *derived: DataFrame, key: str = "apex") -> DataFrame:
+    """Apply columns derived from other datasets to documents.
+
+    Each derived frame has one row per ``key`` (an apex) plus its columns; it
+    is left-joined on the lower-cased ``fqdn``, so documents are never added
+    or dropped. Derived frames are joined in order; later ones may not repeat
+    earlier columns."""
+    out = docs.withColumn("_key", F.lower("fqdn"))
+    for d in derived:
+        out = out.join(d.withColumnRenamed(key, "_key"), "_key", "left")
+    return out.drop("_key")

@@ -283,3 +283,11 @@ def newest_snapshots(records: DataFrame, keep: int = 7) -> DataFrame:
     per_day = records.groupBy("basis", "source", "observed_date").agg(F.count(F.lit(1)).alias("records"))
     rank = F.row_number().over(Window.partitionBy("basis", "source").orderBy(F.col("observed_date").desc()))
     return per_day.withColumn("_r", rank).where(F.col("_r") <= keep).drop("_r")
+
+
+def union_sources(*frames: DataFrame) -> DataFrame:
+    """Bag union of record frames (parts, sources, bases); duplicates stay."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
