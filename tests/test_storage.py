@@ -95,3 +95,16 @@ def test_target_day_run_is_rerunnable(spark):
     assert first["documents_updated"] == second["documents_updated"]
     picks = PF.latest_source_day(spark, data_dir("sf0.001"), T)
     assert first["slices"] == picks.select("source").distinct().count()
+
+
+def test_slices_from_partitioned_landing(spark):
+    from zonelens.sources.measurements import read_measurements, slices_from_paths
+
+    raw = spark.read.parquet(os.path.join(data_dir("sf0.001"), "dns_measurements.parquet"))
+    landing = work_dir(spark, "test_landing")
+    raw.write.partitionBy("basis", "source", "year", "month", "day").parquet(landing)
+    scan = read_measurements(spark, landing, basis="zonefile")
+    expected = sorted({(r.source, dt.date(r.year, r.month, r.day))
+                       for r in raw.where("basis = 'zonefile'").select("source", "year", "month", "day").collect()})
+    assert PF.raw_slices(scan, basis="zonefile") == expected
+    assert slices_from_paths(["/x/flat.parquet"]) is None

@@ -56,8 +56,18 @@ def read_stored_history(spark: SparkSession, root: str, copy: str = "by_apex") -
     return ST.read_history(spark, f"{root}/{copy}", schema).select(*RECORD_COLUMNS)
 
 
-def raw_slices(raw: DataFrame) -> list[tuple[str, dt.date]]:
-    """The (source, day) slices present in a raw scan (location columns only)."""
+def raw_slices(raw: DataFrame, basis: str | None = None, sources: list[str] | None = None
+               ) -> list[tuple[str, dt.date]]:
+    """The (source, day) slices of a raw scan of ``read_measurements(...,
+    basis, sources)`` (pass the same filters).
+
+    With files laid out under ``basis=/source=/year=/month=/day=`` the slices
+    come from the scan's file listing, which the planner holds already, so no
+    job runs; a flat table falls back to a distinct query on its location
+    columns."""
+    from_paths = M.slices_from_paths(raw.inputFiles(), basis, sources)
+    if from_paths is not None:
+        return from_paths
     rows = raw.select("source", M.file_day().alias("d")).distinct().collect()
     return [(r["source"], r["d"]) for r in rows]
 

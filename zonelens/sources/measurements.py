@@ -10,6 +10,8 @@ Parquet row groups instead).
 from __future__ import annotations
 
 import datetime as dt
+import re
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +34,26 @@ def read_measurements(
     return df
 
 
+_SLICE_PATH = re.compile(r"/basis=([^/]+)/source=([^/]+)/year=(\d+)/month=(\d+)/day=(\d+)/")
+
+
+def slices_from_paths(
+    paths: list[str], basis: str | None = None, sources: list[str] | None = None
+) -> list[tuple[str, dt.date]] | None:
+    """Distinct (source, day) of measurement file paths under the given
+    basis and sources, or None when the paths do not carry the
+    ``basis=/source=/year=/month=/day=`` layout."""
+    out = set()
+    for p in paths:
+        m = _SLICE_PATH.search(p)
+        if not m:
+            return None
+        b, src = unquote(m.group(1)), unquote(m.group(2))
+        if (basis is None or b == basis) and (sources is None or src in sources):
+            out.add((src, dt.date(int(m.group(3)), int(m.group(4)), int(m.group(5)))))
+    return sorted(out) if paths else None
+
+
 def file_day() -> F.Column:
     """The day of a measurement file, from its year/month/day location."""
     return F.make_date(F.col("year"), F.col("month"), F.col("day"))
