@@ -241,7 +241,7 @@ def apply_retention(spark: SparkSession, store: str, as_of: dt.date, days: int)
         hist.select("source", "observed_date").distinct()
         .where(F.date_add(F.col("observed_date"), days) <= F.lit(as_of)).collect()
     )
-    return ST.drop_history_slices(spark, store, [(r["source"], r["observed_date"]) for r in expired])
+    return ST.drop_history_slices(spark, store, [(r["source"], r["observed_date"]) for r in expired], hist)
 
 
 def records_retention(spark: SparkSession, tables_dir: str, as_of: dt.date = P.RETENTION_AS_OF,
@@ -262,7 +262,7 @@ def drop_old_snapshots(spark: SparkSession, store: str, keep: int) -> int:
     still_used = kept.select("source", "observed_date")
     whole = removed.select("source", "observed_date").join(still_used, ["source", "observed_date"], "left_anti")
     return ST.drop_history_slices(
-        spark, store, [(r["source"], r["observed_date"]) for r in whole.distinct().collect()])
+        spark, store, [(r["source"], r["observed_date"]) for r in whole.distinct().collect()], hist)
 
 
 def snapshot_retention(spark: SparkSession, tables_dir: str, keep: int = P.SNAPSHOTS_KEPT) -> DataFrame:
@@ -288,7 +288,7 @@ def archive_history(spark: SparkSession, store: str, archive: str, before: dt.da
         .withColumn("day", F.dayofmonth("observed_date"))
     )
     ST.overwrite_partitions(dated, archive, ["year", "mon", "day", "source"], ["apex"])
-    return ST.drop_history_slices(spark, store, slices)
+    return ST.drop_history_slices(spark, store, slices, hist)
 
 
 def read_with_archive(spark: SparkSession, store: str, archive: str) -> DataFrame:

@@ -3,9 +3,10 @@ writes, partition removal, archive and versioned rewrites.
 
 Plain Parquet has no MERGE or transaction, so:
 
-* a slice (one source and day) is replaced by deleting its directory and
-  appending the new rows, which makes a rerun harmless and lets an empty
-  reload clear the slice;
+* a slice (one source and day) is replaced with Spark's dynamic partition
+  overwrite, and a slice that must end up empty (an empty reload, an expired
+  or archived day) is overwritten with an empty frame, so a rerun is
+  harmless; the library itself never deletes files;
 * an update (current state, enriched documents) writes a new version
   directory and never overwrites the path it reads from;
 * files are clustered (range-partitioned, then sorted within files) so that
@@ -16,6 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -35,12 +37,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def delete_path(spark: SparkSession, path: str) -> bool:
-    """Delete a directory this library wrote (a table partition)."""
-    fs, p = _fs(spark, path)
-    return bool(fs.delete(p, True)) if fs.exists(p) else False
-
-
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     fs, p = _fs(spark, path)
     if not fs.exists(p):
@@ -66,17 +62,26 @@ def write_clustered(
 ) -> None:
     """Write ``df`` partitioned by ``partition_by`` with files clustered on
     ``sort_by``: rows are range-partitioned on the partition columns plus the
-    sort key, then sorted within each file."""
+    sort key, then sorted within each file. ``mode="overwrite"`` replaces
+    only the partitions present in ``df`` (dynamic partition overwrite)."""
     n = files_per_partition or df.sparkSession.sparkContext.defaultParallelism
     (
         df.repartitionByRange(n, *[F.col(c) for c in partition_by + sort_by[:1]])
         .sortWithinPartitions(*partition_by, *sort_by)
         .write.mode(mode)
+        .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(root)
     )
 
 
+def clear_slice(spark: SparkSession, root: str, source: str, day: dt.date, like: DataFrame) -> None:
+    """Replace one (source, day) slice with an empty one (Spark overwrites
+    the slice's folder). ``like`` gives the stored columns."""
+    data_cols = [c for c in like.columns if c not in HISTORY_PARTITIONS]
+    like.select(*data_cols).limit(0).write.mode("overwrite").parquet(history_slice_path(root, source, day))
+
+
 def replace_history_slices(
     spark: SparkSession,
     records: DataFrame,
@@ -86,16 +91,17 @@ def replace_history_slices(
 ) -> None:
     """Replace the (source, observed_date) slices of a month-partitioned history.
 
-    Every named slice is removed first, whatever its basis, and then the new
-    rows are appended; a slice with no new rows stays empty, and running the
-    same load twice leaves the same files' content."""
-    for source, day in slices:
-        delete_path(spark, history_slice_path(root, source, day))
+    Slices with new rows are replaced by a dynamic partition overwrite, for
+    every basis at once; named slices without new rows are overwritten with
+    an empty slice. Running the same load twice leaves the same content."""
     # Range partitioning samples its input before the write; keeping the rows
     # (memory, spilling to disk) avoids computing them twice.
     rows = with_month(records).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        write_clustered(rows, root, HISTORY_PARTITIONS, sort_by)
+        write_clustered(rows, root, HISTORY_PARTITIONS, sort_by, mode="overwrite")
+        written = {(r["source"], r["observed_date"])
+                   for r in rows.select("source", "observed_date").distinct().collect()}
+        drop_history_slices(spark, root, [sd for sd in slices if sd not in written], rows)
     finally:
         rows.unpersist()
 
@@ -107,9 +113,18 @@ def read_history(spark: SparkSession, root: str, schema=None) -> DataFrame:
     return reader.parquet(root)
 
 
-def drop_history_slices(spark: SparkSession, root: str, slices: Iterable[tuple[str, dt.date]]) -> int:
-    """Delete whole (source, day) slices; returns how many existed."""
-    return sum(delete_path(spark, history_slice_path(root, s, d)) for s, d in slices)
+def drop_history_slices(spark: SparkSession, root: str, slices: Iterable[tuple[str, dt.date]],
+                        like: DataFrame) -> int:
+    """Empty whole (source, day) slices; returns how many were emptied.
+
+    Each slice is one small overwrite job; the jobs are submitted from a few
+    driver threads at once, which Spark schedules concurrently."""
+    todo = list(slices)
+    if not todo:
+        return 0
+    with ThreadPoolExecutor(max_workers=min(8, len(todo))) as pool:
+        list(pool.map(lambda sd: clear_slice(spark, root, sd[0], sd[1], like), todo))
+    return len(todo)
 
 
 def overwrite_partitions(df: DataFrame, root: str, partition_by: list[str], sort_by: list[str] | None = None) -> None:
