@@ -125,12 +125,16 @@ def enrich_documents(docs: DataFrame, profiles: DataFrame, enrich_date: dt.date)
     return out.drop(*[c for c in out.columns if c.startswith("_p_")])
 
 
-def current_snapshots(docs: DataFrame, tld_col: str = "tld", date_col: str = "snapshot_date") -> DataFrame:
-    """One current snapshot per TLD: the newest date, other TLDs untouched.
+def current_snapshots(docs: DataFrame, tld_col: str = "tld", date_col: str = "snapshot_date",
+                      as_of: dt.date | None = None) -> DataFrame:
+    """One current snapshot per TLD: the newest date (on or before ``as_of``
+    when given), other TLDs untouched.
 
     The per-TLD newest dates form a table of one row per TLD, joined back
     with a semi join (Catalyst broadcasts it when its measured size is
     small)."""
+    if as_of is not None:
+        docs = docs.where(F.col(date_col) <= F.lit(as_of))
     newest = docs.groupBy(tld_col).agg(F.max(date_col).alias(date_col))
     return docs.join(newest, [tld_col, date_col], "left_semi")
 

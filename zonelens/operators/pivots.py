@@ -33,9 +33,14 @@ def domains_by_response(records: DataFrame, query_type: str, seeds: DataFrame |
     )
 
 
-def top_shared_responses(records: DataFrame, query_type: str = "A", k: int = 5) -> DataFrame:
-    """The ``k`` responses with most rows (ties by response), with distinct domains."""
-    per = records.where(F.col("query_type") == query_type).groupBy("response").agg(
+def top_shared_responses(records: DataFrame, query_type: str = "A", k: int = 5,
+                         source: str | None = None) -> DataFrame:
+    """The ``k`` responses with most rows (ties by response), with distinct
+    domains; ``source`` limits the rows to one measurement source."""
+    rows = records.where(F.col("query_type") == query_type)
+    if source is not None:
+        rows = rows.where(F.col("source") == source)
+    per = rows.groupBy("response").agg(
         F.count(F.lit(1)).alias("records"), F.count_distinct("apex").alias("domains"))
     top = per.orderBy(F.col("records").desc(), F.col("response").asc()).limit(k)
     w = Window.orderBy(F.col("records").desc(), F.col("response").asc())
