@@ -22,7 +22,9 @@ from pyspark.sql import functions as F
 
 from zonelens.functions.names import strip_unicode_ws
 
-MAX_BROADCAST_TOKENS = 1_000_000
+# Each token expands to itself plus one deletion per character (about ten
+# probe strings); at this bound the probe table stays near 20 MB.
+MAX_BROADCAST_TOKENS = 50_000
 
 
 def clean_tokens(brands: DataFrame) -> DataFrame:

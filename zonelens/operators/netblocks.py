@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from zonelens.functions.ipv4 import shl, shr, block_start, ipv4_to_long
 
-# A registry table holds ~3x10^5 blocks; broadcast it up to this many rows.
-MAX_BROADCAST_BLOCKS = 5_000_000
+# A registry table holds about 3x10^5 blocks. Broadcast it up to this many
+# rows (about 60 MB: start, end, length, country, source per block).
+MAX_BROADCAST_BLOCKS = 1_000_000
 
 
 def _pow2(k: Column) -> Column:

@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 
 from zonelens.functions.names import col_of, strip_trailing_dots
 
-# Public-suffix lists hold about 10^4 rules; far below this bound.
-MAX_BROADCAST_RULES = 1_000_000
+# Public-suffix lists hold about 10^4 rules. At this bound the folded lookup
+# is about 10 MB (key plus three flags per row), small enough to broadcast.
+MAX_BROADCAST_RULES = 200_000
 
 
 def clean_rules(rules: DataFrame, rule_col: str = "rule") -> DataFrame:
