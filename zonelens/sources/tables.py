@@ -63,11 +63,15 @@ def write_clustered(
     """Write ``df`` partitioned by ``partition_by`` with files clustered on
     ``sort_by``: rows are range-partitioned on the partition columns plus the
     sort key, then sorted within each file. ``mode="overwrite"`` replaces
-    only the partitions present in ``df`` (dynamic partition overwrite)."""
-    n = files_per_partition or df.sparkSession.sparkContext.defaultParallelism
+    only the partitions present in ``df`` (dynamic partition overwrite).
+
+    Without ``files_per_partition`` the number of ranges follows
+    ``spark.sql.shuffle.partitions`` and adaptive execution merges small
+    ones, so task size follows the data rather than the core count."""
+    cols = [F.col(c) for c in partition_by + sort_by[:1]]
+    ranged = df.repartitionByRange(files_per_partition, *cols) if files_per_partition else df.repartitionByRange(*cols)
     (
-        df.repartitionByRange(n, *[F.col(c) for c in partition_by + sort_by[:1]])
-        .sortWithinPartitions(*partition_by, *sort_by)
+        ranged.sortWithinPartitions(*partition_by, *sort_by)
         .write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
