@@ -200,7 +200,14 @@ def dns_history(records: DataFrame, apexes: DataFrame | None = None) -> DataFram
     sets per key are then bounded by the retention window and the number of
     sources, so ``collect_set`` on them stays small."""
     recs = records if apexes is None else records.join(apexes.select("apex").distinct(), "apex", "left_semi")
-    per_day = recs.groupBy(*KEY, "observed_date", "source").agg(F.count(F.lit(1)).alias("n"))
+    return _history_from_per_day(_per_day(recs))
+
+
+def _per_day(records: DataFrame) -> DataFrame:
+    return records.groupBy(*KEY, "observed_date", "source").agg(F.count(F.lit(1)).alias("n"))
+
+
+def _history_from_per_day(per_day: DataFrame) -> DataFrame:
     return per_day.groupBy(*KEY).agg(
         F.min("observed_date").alias("first_seen"),
         F.max("observed_date").alias("last_seen"),
@@ -218,7 +225,9 @@ def record_runs(records: DataFrame) -> DataFrame:
     ``day_index - key_row_number`` is constant within a run (gaps and
     islands). No window ever holds all keys of an apex."""
     key_days = records.select(*KEY, "observed_date").distinct()
-    apex_days = records.select("apex", "observed_date").distinct()
+    # Derived from key_days, so the record history is read once and the
+    # shuffle output of key_days is reused.
+    apex_days = key_days.select("apex", "observed_date").distinct()
     apex_days = apex_days.withColumn(
         "day_index", F.row_number().over(Window.partitionBy("apex").orderBy("observed_date"))
     )
@@ -242,14 +251,17 @@ def daily_changes(records: DataFrame) -> DataFrame:
     The grid of days and types is every measured day crossed with the ten
     supported types, kept where the type occurs at all (a semi join on a
     table of at most ten rows)."""
-    hist = dns_history(records)
+    per_day = _per_day(records)
+    hist = _history_from_per_day(per_day)
     first = hist.groupBy(F.col("first_seen").alias("observed_date"), "query_type").agg(
         F.count(F.lit(1)).alias("first_seen_keys"))
     last = hist.groupBy(F.col("last_seen").alias("observed_date"), "query_type").agg(
         F.count(F.lit(1)).alias("last_seen_keys"))
-    types = records.select("query_type").distinct()
+    # Days and types come from the same per-day rows as the history, so the
+    # record history is read and shuffled once.
+    types = per_day.select("query_type").distinct()
     grid = (
-        records.select("observed_date").distinct()
+        per_day.select("observed_date").distinct()
         .withColumn("query_type", F.explode(F.array(*[F.lit(t) for t in SUPPORTED_TYPES])))
         .join(F.broadcast(types), "query_type", "left_semi")
     )
