@@ -18,6 +18,8 @@ from zonelens.operators.suffixes import SuffixMatcher
 from zonelens.schemas import INPUT_SCHEMAS
 
 
+_MATCHERS: dict[tuple[str, str], SuffixMatcher] = {}
+
 # Tables large enough that every core should share their scan.
 SPREAD_TABLES = {"dns_measurements", "ct_entries", "domain_lists", "zone_lines", "dns_answers", "toplist_lines"}
 
@@ -50,8 +52,14 @@ class Tables:
 
     @cached_property
     def matcher(self) -> SuffixMatcher:
-        """Registrable-domain matcher over this root's ``suffix_rules``."""
-        return SuffixMatcher(self.read("suffix_rules"))
+        """Registrable-domain matcher over this root's ``suffix_rules``.
+
+        One matcher (and one cached copy of the folded rules) is kept per
+        session and rules path, so jobs run one after another share it."""
+        key = (self.spark.sparkContext.applicationId, self.path("suffix_rules"))
+        if key not in _MATCHERS:
+            _MATCHERS[key] = SuffixMatcher(self.read("suffix_rules"))
+        return _MATCHERS[key]
 
 
 def _scan_splits(df: DataFrame) -> int:
