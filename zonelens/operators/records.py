@@ -225,8 +225,6 @@ def record_runs(records: DataFrame) -> DataFrame:
     ``day_index - key_row_number`` is constant within a run (gaps and
     islands). No window ever holds all keys of an apex."""
     key_days = records.select(*KEY, "observed_date").distinct()
-    # Derived from key_days, so the record history is read once and the
-    # shuffle output of key_days is reused.
     apex_days = key_days.select("apex", "observed_date").distinct()
     apex_days = apex_days.withColumn(
         "day_index", F.row_number().over(Window.partitionBy("apex").orderBy("observed_date"))
