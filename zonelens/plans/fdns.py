@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,20 +36,14 @@ def store_history(spark: SparkSession, recs: DataFrame, root: str, slices: list[
     """Replace the given (source, day) slices of the history at ``root``
     (clustered by apex) and of its copy at ``root``_by_response (clustered by
     response, for reverse pivots)."""
-    ST.replace_history_slices(spark, recs, f"{root}/by_apex", slices, ["apex", "query_type", "response"])
-    # The second copy is written from the first, so the raw rows are read
-    # and normalised only once.
-    written = _slice_rows(spark, f"{root}/by_apex", slices)
-    ST.replace_history_slices(spark, written, f"{root}/by_response", slices, ["response", "query_type", "apex"])
-
-
-def _slice_rows(spark: SparkSession, store: str, slices: list[tuple[str, dt.date]]) -> DataFrame:
-    """The stored rows of some (source, day) slices, read with partition pruning."""
-    hist = ST.read_history(spark, store, STORED_RECORDS)
-    if not slices:
-        return hist.limit(0).select(*RECORD_COLUMNS)
-    keys = spark.createDataFrame([(s, d) for s, d in slices], "source string, observed_date date")
-    return hist.join(F.broadcast(keys), ["source", "observed_date"], "left_semi").select(*RECORD_COLUMNS)
+    # Both copies are written from the same kept rows, so the raw rows are
+    # read and normalised once.
+    rows = ST.with_month(recs).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        ST.replace_history_slices(spark, rows, f"{root}/by_apex", slices, ["apex", "query_type", "response"])
+        ST.replace_history_slices(spark, rows, f"{root}/by_response", slices, ["response", "query_type", "apex"])
+    finally:
+        rows.unpersist()
 
 
 def read_stored_history(spark: SparkSession, root: str, copy: str = "by_apex") -> DataFrame:

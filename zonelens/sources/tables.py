@@ -99,15 +99,18 @@ def replace_history_slices(
     every basis at once; named slices without new rows are overwritten with
     an empty slice. Running the same load twice leaves the same content."""
     # Range partitioning samples its input before the write; keeping the rows
-    # (memory, spilling to disk) avoids computing them twice.
-    rows = with_month(records).persist(StorageLevel.MEMORY_AND_DISK)
+    # (memory, spilling to disk) avoids computing them twice. Rows the caller
+    # already keeps are used as they are.
+    kept = records.storageLevel != StorageLevel.NONE and "month" in records.columns
+    rows = records if kept else with_month(records).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         write_clustered(rows, root, HISTORY_PARTITIONS, sort_by, mode="overwrite")
         written = {(r["source"], r["observed_date"])
                    for r in rows.select("source", "observed_date").distinct().collect()}
         drop_history_slices(spark, root, [sd for sd in slices if sd not in written], rows)
     finally:
-        rows.unpersist()
+        if not kept:
+            rows.unpersist()
 
 
 def read_history(spark: SparkSession, root: str, schema=None) -> DataFrame:
