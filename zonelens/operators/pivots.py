@@ -47,14 +47,28 @@ def top_shared_responses(records: DataFrame, query_type: str = "A", k: int = 5,
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "response", "records", "domains")
 
 
+def _smallest_per_key(df: DataFrame, key: str | list[str], value: str) -> DataFrame:
+    """Smallest ``value`` per key, as a window top-1 over distinct pairs (a
+    hash aggregate, then a partial top-1 before the shuffle) rather than a
+    string minimum, which Spark can only aggregate by sorting."""
+    keys = [key] if isinstance(key, str) else key
+    pairs = df.select(*keys, value).distinct()
+    w = Window.partitionBy(*keys).orderBy(F.col(value).asc())
+    return pairs.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r")
+
+
 def hosting_by_asn(records: DataFrame) -> DataFrame:
+    """Per ASN (0 = unknown): distinct domains and addresses, rows, and the
+    smallest non-empty network name."""
     a = records.where(F.col("query_type").isin("A", "AAAA"))
-    return a.groupBy("asn").agg(
-        F.coalesce(F.min(F.when(F.col("asn_name") != "", F.col("asn_name"))), F.lit("")).alias("asn_name"),
+    counts = a.groupBy("asn").agg(
         F.count_distinct("apex").alias("domains"),
         F.count_distinct("response").alias("addresses"),
         F.count(F.lit(1)).alias("records"),
     )
+    names = _smallest_per_key(a.where(F.col("asn_name") != ""), "asn", "asn_name")
+    return counts.join(names, "asn", "left").select(
+        "asn", F.coalesce("asn_name", F.lit("")).alias("asn_name"), "domains", "addresses", "records")
 
 
 def hosting_by_country(records: DataFrame) -> DataFrame:
@@ -68,9 +82,12 @@ def hosting_by_country(records: DataFrame) -> DataFrame:
 
 
 def ns_cohorts(profiles: DataFrame) -> DataFrame:
-    """Domains sharing exactly the same (sorted) nameserver set."""
+    """Domains sharing exactly the same (sorted) nameserver set: how many,
+    and the smallest apex."""
     p = profiles.where(F.size("nameservers") > 0)
-    return p.groupBy("nameservers").agg(F.count(F.lit(1)).alias("domains"), F.min("apex").alias("first_apex"))
+    counts = p.groupBy("nameservers").agg(F.count(F.lit(1)).alias("domains"))
+    first = _smallest_per_key(p, "nameservers", "apex").withColumnRenamed("apex", "first_apex")
+    return counts.join(first, "nameservers").select("nameservers", "domains", "first_apex")
 
 
 def ns_apex_cohorts(profiles: DataFrame) -> DataFrame:
