@@ -4,9 +4,10 @@ The graph is bipartite: apexes on one side, shared values (record type,
 response) on the other. Values held by more than ``max_degree`` apexes are
 dropped first, so no group ever grows past that bound. Connected components
 come from min-label propagation: each round, a value takes the smallest
-label of its apexes and each apex the smallest label of its values. Rounds
-run until no label changes, and each round's labels are checkpointed to the
-shared checkpoint folder to keep the lineage short.
+label of its apexes, each apex the smallest label of its values, and then
+the label of its label (pointer jumping), so labels travel along long chains
+in few rounds. Rounds run until no label changes, and each round's labels
+are checkpointed to the shared checkpoint folder to keep the lineage short.
 """
 
 from __future__ import annotations
@@ -35,10 +36,17 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     while True:
         value_label = edges.join(labels, "apex").groupBy("value").agg(F.min("label").alias("vlabel"))
         offer = edges.join(value_label, "value").groupBy("apex").agg(F.min("vlabel").alias("offer"))
+        step = labels.join(offer, "apex", "left").select(
+            "apex", F.least("label", F.coalesce("offer", "label")).alias("label"))
+        # Pointer jumping: a label's own label (from the checkpointed labels of
+        # the previous round) is in the same component and no larger. Many
+        # apexes share one label; adaptive skew handling splits that side.
+        parent = labels.select(F.col("apex").alias("_p"), F.col("label").alias("_pl"))
+        jumped = step.join(parent, F.col("label") == F.col("_p"), "left").select(
+            "apex", F.least("label", F.coalesce("_pl", "label")).alias("label"))
         new = (
-            labels.join(offer, "apex", "left")
-            .select("apex", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                    (F.coalesce("offer", "label") < F.col("label")).alias("_changed"))
+            jumped.join(labels.withColumnRenamed("label", "_old"), "apex")
+            .select("apex", "label", (F.col("label") < F.col("_old")).alias("_changed"))
             .checkpoint()
         )
         changed = new.where("_changed").limit(1).count()
