@@ -139,3 +139,24 @@ def test_consolidate_keeps_documents(spark):
     rank = spark.createDataFrame([("b.li", 7), ("z.li", 1)], "apex string, best_rank int")
     out = sorted(tuple(r) for r in C.consolidate(docs, ct, rank).collect())
     assert out == [("A.li", "li", 3, None), ("b.li", "li", None, 7)]
+
+
+def test_scoring_rules_and_bands(spark):
+    docs = spark.createDataFrame(
+        [("a.se", ["exact"], True, 0, 0.0, ["ns1"], "", True, False),
+         ("b.se", [], False, 3, 0.6, [], "", False, True),
+         ("c.se", [], False, 0, 0.0, ["ns1"], "", True, False)],
+        "fqdn string, brand_kinds array<string>, has_year_token boolean, hyphen_count int, digit_ratio double, "
+        "nameservers array<string>, ns_apex string, has_dnssec boolean, is_new boolean")
+    rules = [("brand_exact", "impersonation", "array_contains(brand_kinds, 'exact')", 0.6),
+             ("year_token", "lexical", "has_year_token", 0.1),
+             ("many_hyphens", "lexical", "hyphen_count >= 2", 0.1),
+             ("digit_heavy", "lexical", "digit_ratio >= 0.5", 0.1),
+             ("new_name", "lifecycle", "is_new", 0.2)]
+    out = {r.fqdn: r for r in BR.score_domains(docs, rules, [(0.7, "high"), (0.3, "medium")]).collect()}
+    assert out["a.se"].signals == {"brand_exact": 0.6, "year_token": 0.1}
+    assert (out["a.se"].risk_score, out["a.se"].risk_band) == (0.7, "high")
+    assert out["a.se"].categories == ["impersonation", "lexical"]
+    assert (out["b.se"].risk_score, out["b.se"].risk_band) == (0.4, "medium")
+    assert (out["c.se"].signals, out["c.se"].risk_score, out["c.se"].risk_band, out["c.se"].categories) == (
+        {}, 0.0, "clean", [])
