@@ -824,6 +824,44 @@ SELECT ptr_apex, count(DISTINCT ip4) AS addresses, count(DISTINCT observed_date)
 FROM rdns GROUP BY ptr_apex
 """)
 
+
+# Well-formed zone events (payload a complete JSON object), one per
+# (topic, name, event_time), with the name's features.
+ZONE_EVENTS_CTE = """
+ev AS (
+  SELECT DISTINCT topic, name, event_time FROM zone_events
+  WHERE CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' ELSE false END
+),
+ev_in AS (SELECT topic, name AS fqdn, event_time, string_split(name, '.')[-1] AS tld FROM ev),
+""" + _features("ev_in").replace("feat", "efeat") + """,
+events AS (
+  SELECT topic, fqdn AS name, event_time, CAST(event_time AS DATE) AS event_date, tld, label, collapsed,
+         has_year_token
+  FROM efeat
+)
+"""
+
+NEW_DOMAINS_BRAND_ALERT_SQL = "WITH " + ZONE_EVENTS_CTE + """,
+nd AS (
+  SELECT name, min(event_time) AS first_event, min(collapsed) AS collapsed
+  FROM events WHERE topic = 'newly_registered_domain' GROUP BY name
+),
+tok AS (
+  SELECT * FROM (SELECT DISTINCT brand, lower(""" + _CLEAN_LINE.replace("line", "token") + """) AS token FROM brands)
+  WHERE token <> ''
+),
+pairs AS (
+  SELECT nd.name, nd.first_event, t.brand,
+    bool_or(nd.collapsed = t.token) AS ex, bool_or(contains(nd.collapsed, t.token)) AS sub,
+    bool_or(levenshtein(nd.collapsed, t.token) <= 1) AS ed, min(levenshtein(nd.collapsed, t.token)) AS distance
+  FROM nd, tok t GROUP BY 1, 2, 3
+)
+SELECT name, brand, first_event,
+  CASE WHEN ex THEN 'exact' WHEN sub THEN 'substring' ELSE 'edit' END AS match_kind,
+  CAST(distance AS INTEGER) AS distance
+FROM pairs WHERE ex OR sub OR ed
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "fdns_daily_load": FDNS_DAILY_LOAD_SQL,
     "top_shared_ips": TOP_SHARED_IPS_SQL,
@@ -875,4 +913,5 @@ ORACLE_SQL: dict[str, str] = {
     "fdns_target_day_run": FDNS_TARGET_DAY_RUN_SQL,
     "ptr_lookup_load": PTR_LOOKUP_LOAD_SQL,
     "rdns_provider_reach": RDNS_PROVIDER_REACH_SQL,
+    "new_domains_brand_alert": NEW_DOMAINS_BRAND_ALERT_SQL,
 }
