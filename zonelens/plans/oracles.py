@@ -862,6 +862,25 @@ SELECT name, brand, first_event,
 FROM pairs WHERE ex OR sub OR ed
 """
 
+
+_RECORD_COLS = "apex, query_name, query_type, response, ttl, country, asn, asn_name, ip_prefix, basis, source, observed_date"
+
+RECORDS_RETENTION_SQL = _with_records(f"""
+SELECT {_RECORD_COLS} FROM records WHERE observed_date + INTERVAL 180 DAY > DATE '2026-11-20'
+""")
+
+RECORDS_ARCHIVE_SQL = _with_records(f"""
+SELECT {_RECORD_COLS}, observed_date < DATE '2026-05-25' AS archived FROM records
+""")
+
+SNAPSHOT_RETENTION_SQL = _with_records("""
+SELECT basis, source, observed_date, records FROM (
+  SELECT basis, source, observed_date, count(*) AS records,
+         row_number() OVER (PARTITION BY basis, source ORDER BY observed_date DESC) AS r
+  FROM records GROUP BY basis, source, observed_date
+) WHERE r <= 7
+""")
+
 ORACLE_SQL: dict[str, str] = {
     "fdns_daily_load": FDNS_DAILY_LOAD_SQL,
     "top_shared_ips": TOP_SHARED_IPS_SQL,
@@ -914,4 +933,7 @@ ORACLE_SQL: dict[str, str] = {
     "ptr_lookup_load": PTR_LOOKUP_LOAD_SQL,
     "rdns_provider_reach": RDNS_PROVIDER_REACH_SQL,
     "new_domains_brand_alert": NEW_DOMAINS_BRAND_ALERT_SQL,
+    "records_retention": RECORDS_RETENTION_SQL,
+    "records_archive": RECORDS_ARCHIVE_SQL,
+    "snapshot_retention": SNAPSHOT_RETENTION_SQL,
 }
