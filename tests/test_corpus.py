@@ -160,3 +160,33 @@ def test_scoring_rules_and_bands(spark):
     assert (out["b.se"].risk_score, out["b.se"].risk_band) == (0.4, "medium")
     assert (out["c.se"].signals, out["c.se"].risk_score, out["c.se"].risk_band, out["c.se"].categories) == (
         {}, 0.0, "clean", [])
+
+
+def test_consolidated_documents_match_plain_join(spark):
+    from conftest import data_dir
+    from zonelens.plans import corpus as PC
+    from zonelens.plans import ct as PCT
+    from zonelens.plans.catalog import Tables
+    from zonelens.sources.rankings import load_ranking
+
+    sf = data_dir("sf0.01")
+    t = Tables(spark, sf)
+    docs = [(r.fqdn, r.tld) for r in PC.all_domains(t).collect()]
+    ct = {}
+    for r in PCT.observations(t).collect():
+        c = ct.setdefault(r.apex, [set(), r.observed_date, r.observed_date])
+        c[0].add(r.fqdn)
+        c[1], c[2] = min(c[1], r.observed_date), max(c[2], r.observed_date)
+    ranks = load_ranking(t.read("toplist_lines"), t.matcher).collect()
+    newest = max(r.observed_date for r in ranks)
+    best = {}
+    for r in ranks:
+        if r.observed_date == newest:
+            best[r.apex] = min(best.get(r.apex, r.rank), r.rank)
+    expected = sorted(
+        (f, tld, len(ct[f.lower()][0]) if f.lower() in ct else 0,
+         ct[f.lower()][1] if f.lower() in ct else None, ct[f.lower()][2] if f.lower() in ct else None,
+         best.get(f.lower()))
+        for f, tld in docs)
+    got = sorted(tuple(r) for r in PC.consolidate_documents(spark, sf).collect())
+    assert got == expected
