@@ -13,10 +13,10 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonelens.llm.lexicon import Lexicon, compile_lexicon
-from zonelens.llm.tokens import REMEMBERED, pre_tokens, tokenizer
+from zonelens.llm.tokens import REMEMBERED, byte_spelling, merger, pre_tokens, tokenizer
 
 LEXICON_WORDS = 65_536
 
@@ -75,34 +75,30 @@ def encode(docs: DataFrame, vocabulary: str, words: int = LEXICON_WORDS) -> Data
 
     @F.arrow_udf("array<int>")
     def ids_of(texts: pa.Array) -> pa.Array:
-        lexicon = Lexicon(np.load(SparkFiles.get(name), mmap_mode="r"))
-        merge = tokenizer(vocabulary).encode_batch
-        ids: dict[str, np.ndarray] = {}
-        ends, values = [0], []
+        lexicon, merge = Lexicon(np.load(SparkFiles.get(name), mmap_mode="r")), merger(vocabulary).ids
+        ids: dict[str, bytes] = {}  # four bytes each
+        encoded = []
         for text in texts.to_pylist():
             parts = pre_tokens(text) if text else []
             unseen = [p for p in dict.fromkeys(parts) if p not in ids]
             if len(ids) + len(unseen) > REMEMBERED:
                 ids.clear()
                 unseen = list(dict.fromkeys(parts))
-            found = lexicon.find([p.encode() for p in unseen])
-            ids.update(zip(unseen, found))
-            rest = [p for p, known in zip(unseen, found) if known is None]
-            ids.update((p, e.ids) for p, e in zip(rest, merge(rest, add_special_tokens=False)))
-            values.append(np.fromiter(chain.from_iterable(map(ids.__getitem__, parts)), np.int32))
-            ends.append(ends[-1] + len(values[-1]))
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([*values, []]).astype(np.int32)))
+            for part, rank in zip(unseen, lexicon.find([p.encode() for p in unseen]).tolist()):
+                ids[part] = array("i", merge(part) if rank < 0 else lexicon.ids_at(rank).tolist()).tobytes()
+            encoded.append(b"".join(map(ids.__getitem__, parts)))
+        ends = np.cumsum([0, *map(len, encoded)]) // 4
+        return pa.ListArray.from_arrays(
+            pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(encoded), np.int32))
+        )
 
     return docs.select("doc_id", ids_of("text").alias("ids"))
 
 
 @lru_cache(maxsize=2)
 def _bytes_by_id(vocabulary: str) -> list[bytes]:
-    """What each id stands for. Vocabulary files spell a byte as a printable
-    character: itself if it is one, else the next free code point from 256."""
-    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [b for b in range(256) if b not in plain]
-    byte_of = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
+    """What each id stands for."""
+    byte_of = {c: b for b, c in enumerate(byte_spelling())}
     entries = tokenizer(vocabulary).get_vocab(with_added_tokens=True)
     table = [b""] * (max(entries.values()) + 1)
     for spelled, i in entries.items():

@@ -65,9 +65,9 @@ class Lexicon:
         parts = np.split(flat[7:], np.cumsum(sizes)[:-1])
         self.keys, self.targets, self.ranks, self.finals, self.ends, self.ids = parts
 
-    def find(self, words: list[bytes]) -> list[list[int] | None]:
-        """Each word's ids, or None where the lexicon lacks it."""
-        found: list[list[int] | None] = [None] * len(words)
+    def find(self, words: list[bytes]) -> np.ndarray:
+        """Each word's rank, or -1 where the lexicon lacks it."""
+        found = np.full(len(words), -1)
         lengths = np.fromiter(map(len, words), np.int64, len(words))
         starts = np.cumsum(lengths) - lengths
         letters = np.frombuffer(b"".join(words), np.uint8)
@@ -81,7 +81,10 @@ class Lexicon:
             state, rank, depth = self.targets[arc], rank[goes] + self.ranks[arc], depth + 1
             over = lengths[at] == depth
             known = over & (self.finals[state] == 1)
-            for word, place in zip(at[known].tolist(), rank[known].tolist()):
-                found[word] = self.ids[self.ends[place] : self.ends[place + 1]].tolist()
+            found[at[known]] = rank[known]
             at, state, rank = at[~over], state[~over], rank[~over]
         return found
+
+    def ids_at(self, rank: int) -> np.ndarray:
+        """The ids of the word of this rank."""
+        return self.ids[self.ends[rank] : self.ends[rank + 1]]

@@ -10,6 +10,7 @@ and never holds the ids of a text.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from collections import Counter
@@ -18,13 +19,14 @@ from operator import mul
 from pathlib import Path
 
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 VOCABULARY = "byte_bpe_50k.json"
 #: Distinct pre-tokens a task remembers before it starts afresh.
-REMEMBERED = 1_000_000
+REMEMBERED = 400_000
 
 _CUT = re.compile(r" (?<=\S )(?=\S)")
 
@@ -50,6 +52,50 @@ def pre_tokens(text: str) -> list[str]:
     return [first, *(" " + part for part in rest)]
 
 
+def byte_spelling() -> list[str]:
+    """How vocabulary files spell each byte: as itself if it is a printable
+    character, else as the next free code point from 256."""
+    plain = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    free = iter(range(256, 512))
+    return [chr(b if b in plain else next(free)) for b in range(256)]
+
+
+class Merger:
+    """Token ids of single pre-tokens, by the vocabulary's merge rules.
+
+    tiktoken merges a short part several times faster than the tokenizers
+    library, by the same rules: the pair whose token has the lowest id comes
+    first. Parts with characters beyond common Latin ones, whose classes
+    differ between Unicode versions, and special tokens go to the library, as
+    does everything if the vocabulary's ids don't follow its merge rules."""
+
+    _USUAL = re.compile(r"[\t-\r -~\u00a1-\u024f]+")
+    _SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
+    def __init__(self, vocabulary: str):
+        self.library = tokenizer(vocabulary)
+        self.special = [t.content for t in self.library.get_added_tokens_decoder().values()]
+        model = json.loads(vocabulary)["model"]
+        rules = [rule.replace(" ", "") if isinstance(rule, str) else "".join(rule) for rule in model["merges"]]
+        self.in_order = [model["vocab"][made] for made in rules] == list(range(256, 256 + len(rules)))
+        if self.in_order:
+            byte_of = {c: b for b, c in enumerate(byte_spelling())}
+            ranks = {bytes(map(byte_of.__getitem__, token)): i for token, i in model["vocab"].items() if i < 256 + len(rules)}
+            self.merge = tiktoken.Encoding(
+                "merge rules", pat_str=self._SPLIT, mergeable_ranks=ranks, special_tokens={}
+            ).encode_ordinary
+
+    def ids(self, part: str) -> list[int]:
+        if self.in_order and self._USUAL.fullmatch(part) and not any(token in part for token in self.special):
+            return self.merge(part)
+        return self.library.encode(part, add_special_tokens=False).ids
+
+
+@lru_cache(maxsize=2)
+def merger(vocabulary: str) -> Merger:
+    return Merger(vocabulary)
+
+
 def count_tokens(docs: DataFrame, vocabulary: str, limit: int = 1024) -> DataFrame:
     """``doc_id, n_bytes, n_tokens, over_limit`` for every row.
 
@@ -59,7 +105,7 @@ def count_tokens(docs: DataFrame, vocabulary: str, limit: int = 1024) -> DataFra
 
     @F.arrow_udf("long")
     def pieces(texts: pa.Array) -> pa.Array:
-        encode, size = tokenizer(vocabulary).encode_batch_fast, {}
+        ids, size = merger(vocabulary).ids, {}
         out = []
         for text in texts.to_pylist():
             frequency = Counter(pre_tokens(text)) if text else {}
@@ -67,7 +113,7 @@ def count_tokens(docs: DataFrame, vocabulary: str, limit: int = 1024) -> DataFra
             if len(size) + len(unseen) > REMEMBERED:
                 size.clear()
                 unseen = list(frequency)
-            size.update(zip(unseen, map(len, encode(unseen, add_special_tokens=False))))
+            size.update(zip(unseen, map(len, map(ids, unseen))))
             out.append(sum(map(mul, frequency.values(), map(size.__getitem__, frequency))))
         return pa.array(out, pa.int64())
 
