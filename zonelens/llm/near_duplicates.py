@@ -108,10 +108,6 @@ def _similar(shared: Column, size_a: Column, size_b: Column) -> Column:
     return shared * 100 >= (size_a + size_b - shared) * SIMILAR_PERCENT
 
 
-def _sizes_fit(size_a: Column, size_b: Column) -> Column:
-    return F.least(size_a, size_b) * 100 >= F.greatest(size_a, size_b) * SIMILAR_PERCENT
-
-
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs whose full shingle sets are similar enough."""
     a = sets.select(F.col("node").alias("a"), F.col("shingles").alias("set_a"))
@@ -124,7 +120,9 @@ def _hidden_pairs(sets: DataFrame, found: DataFrame) -> DataFrame:
     """Pairs of different components that share one of their rarest shingles.
 
     A set of n shingles can only be similar to one that holds any of its
-    n - ceil(0.85 n) + 1 rarest, in one common order of rarity."""
+    n - ceil(0.85 n) + 1 rarest, in one common order of rarity. The rarest
+    that both hold must also leave enough more common ones behind it, in
+    either set, for the overlap that the two sizes ask for."""
     size = F.size("shingles")
     prefix = size - F.ceil(size * SIMILAR_PERCENT / 100) + 1
     listed = sets.select("node", size.alias("size"), prefix.alias("prefix"), F.explode("shingles").alias("shingle"))
@@ -135,14 +133,15 @@ def _hidden_pairs(sets: DataFrame, found: DataFrame) -> DataFrame:
     shared = listed.join(rarity, "shingle").withColumn("place", place)
     kept = shared.where(F.col("place") > F.col("size") - F.col("prefix"))
     labelled = kept.join(found, "node", "left").select(
-        "shingle", "node", "size", F.coalesce("component", "node").alias("component")
+        "shingle", "node", "size", "place", F.coalesce("component", "node").alias("component")
     )
     mixed = labelled.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     labelled = labelled.join(mixed.where("low < high").select("shingle"), "shingle", "left_semi")
     a, b = labelled.alias("a"), labelled.alias("b")
     return (
         a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.component") < F.col("b.component"))
-               & _sizes_fit(F.col("a.size"), F.col("b.size")))
+               & (F.least("a.place", "b.place") * (100 + SIMILAR_PERCENT)
+                  >= (F.col("a.size") + F.col("b.size")) * SIMILAR_PERCENT))
         .select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
     )
 
