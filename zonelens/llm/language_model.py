@@ -37,7 +37,7 @@ FIRST_RATE, RATE = 5e-3, 2e-3
 #: What word counts alone add to the network's probabilities; new words need it.
 COUNT_SHARE = 0.1
 #: Distinct words a task remembers before it starts afresh.
-REMEMBERED = 1_000_000
+REMEMBERED = 400_000
 
 _END = b"\n"  # closes every text; no word can be equal to it
 _WORD_ROW = "word binary, class int, n long"
@@ -214,7 +214,7 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     def other_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = as_bytes(batch.column("text"))
-            words = [Counter(word for word in folded_words(text) if word not in known) for text in texts]
+            words = [{word: n for word, n in Counter(folded_words(text)).items() if word not in known} for text in texts]
             sizes = np.fromiter(map(len, words), np.int64, len(words))
             crcs = np.fromiter((zlib.crc32(text or b"") for text in texts), np.int64, len(texts))
             every = list(chain.from_iterable(words))
