@@ -48,15 +48,15 @@ def test_retention_and_archive(spark):
     root = work_dir(spark, "test_retention")
     rows = recs(spark, [("1.1.1.1", "li", dt.date(2026, 5, 24)), ("2.2.2.2", "li", dt.date(2026, 5, 25))])
     PF.store_history(spark, rows, root, [])
-    store = f"{root}/by_apex"
-    assert PF.apply_retention(spark, store, dt.date(2026, 11, 20), 180) == 1
+    assert PF.apply_retention(spark, root, dt.date(2026, 11, 20), 180) == 1
     assert [r.response for r in PF.read_stored_history(spark, root).collect()] == ["2.2.2.2"]
+    assert [r.response for r in PF.read_stored_history(spark, root, "by_response").collect()] == ["2.2.2.2"]
 
     root2 = work_dir(spark, "test_archive")
     PF.store_history(spark, rows, root2, [])
     store2, archive = f"{root2}/by_apex", f"{root2}/archive"
-    assert PF.archive_history(spark, store2, archive, dt.date(2026, 5, 25)) == 1
-    assert PF.archive_history(spark, store2, archive, dt.date(2026, 5, 25)) == 0  # nothing moves twice
+    assert PF.archive_history(spark, root2, archive, dt.date(2026, 5, 25)) == 1
+    assert PF.archive_history(spark, root2, archive, dt.date(2026, 5, 25)) == 0  # nothing moves twice
     both = sorted((r.response, r.archived) for r in PF.read_with_archive(spark, store2, archive).collect())
     assert both == [("1.1.1.1", True), ("2.2.2.2", False)]
 
@@ -65,11 +65,22 @@ def test_snapshot_retention_keeps_newest(spark):
     root = work_dir(spark, "test_snapshots")
     days = [dt.date(2026, 5, d) for d in range(18, 28)]
     PF.store_history(spark, recs(spark, [("1.1.1.1", "li", d) for d in days]), root, [])
-    PF.drop_old_snapshots(spark, f"{root}/by_apex", 7)
+    PF.drop_old_snapshots(spark, root, 7)
     kept = sorted(r.observed_date for r in PF.read_stored_history(spark, root).collect())
     assert kept == days[-7:]
 
 
+def test_snapshot_retention_tells_bases_of_one_source_apart(spark):
+    root = work_dir(spark, "test_two_bases")
+    days = [dt.date(2026, 5, d) for d in range(18, 22)]
+    lists = recs(spark, [("1.1.1.1", "li", d) for d in days[:2]]).withColumn("basis", F.lit("toplist"))
+    PF.store_history(spark, recs(spark, [("2.2.2.2", "li", d) for d in days]).union(lists), root, [])
+    assert PF.drop_old_snapshots(spark, root, 2) == 2
+    for copy in ("by_apex", "by_response"):
+        kept = sorted((r.basis, r.observed_date) for r in PF.read_stored_history(spark, root, copy).collect())
+        assert kept == [("toplist", d) for d in days[:2]] + [("zonefile", d) for d in days[2:]]
+
+
 def test_publication_replaces_partition(spark):
     root = work_dir(spark, "test_docs")
     tables = Tables(spark, data_dir("sf0.001"))
@@ -92,11 +103,28 @@ def test_target_day_run_is_rerunnable(spark):
     h1, c1 = hist(), cur()
     second = PF.run_target_day(spark, tables, root, T, 7, documents=docs)
     assert hist() == h1 and cur() == c1
-    assert first["documents_updated"] == second["documents_updated"]
+    documents = spark.read.parquet(ST.latest_version_path(spark, f"{root}/documents"))
+    profiles = R.apex_profiles(R.filter_records(spark.createDataFrame(
+        ST.read_history(spark, f"{root}/history/by_apex").collect()), basis="zonefile"))
+    known = {r.apex for r in profiles.select("apex").collect()}
+    updated = sum(r.fqdn in known and r.fqdn.endswith("." + r.tld) for r in documents.select("fqdn", "tld").collect())
+    assert first["documents_updated"] == second["documents_updated"] == updated > 0
     picks = PF.latest_source_day(spark, data_dir("sf0.001"), T)
     assert first["slices"] == picks.select("source").distinct().count()
 
 
+def test_current_state_is_the_same_in_any_order_of_days(spark):
+    tables = Tables(spark, data_dir("sf0.001"))
+    days, results = [dt.date(2026, 5, 22), dt.date(2026, 5, 31)], []
+    for order in (days, days[::-1]):
+        root = work_dir(spark, "test_day_order")
+        for day in order:
+            PF.run_target_day(spark, tables, root, day)
+        current = spark.read.parquet(ST.latest_version_path(spark, f"{root}/current"))
+        results.append(sorted(tuple(r) for r in current.collect()))
+    assert results[0] == results[1] != []
+
+
 def test_slices_from_partitioned_landing(spark):
     from zonelens.sources.measurements import read_measurements, slices_from_paths
 

@@ -46,8 +46,8 @@ def response_value() -> Column:
 
 def unsigned32_or_zero(c: Column) -> Column:
     """Decimal digits with a value below 2^32, else 0 (AS sets, text, overflow)."""
-    ok = c.rlike("^[0-9]{1,10}$")
-    v = F.when(ok, c.cast("decimal(10,0)").cast("long"))
+    ok = c.rlike("^0*[0-9]{1,10}$")
+    v = F.when(ok, c.cast("long"))
     return F.when(v < F.lit(4294967296), v).otherwise(F.lit(0).cast("long"))
 
 
@@ -293,11 +293,3 @@ def newest_snapshots(records: DataFrame, keep: int = 7) -> DataFrame:
     per_day = records.groupBy("basis", "source", "observed_date").agg(F.count(F.lit(1)).alias("records"))
     rank = F.row_number().over(Window.partitionBy("basis", "source").orderBy(F.col("observed_date").desc()))
     return per_day.withColumn("_r", rank).where(F.col("_r") <= keep).drop("_r")
-
-
-def union_sources(*frames: DataFrame) -> DataFrame:
-    """Bag union of record frames (parts, sources, bases); duplicates stay."""
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
-    return out

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonelens.functions.names import col_of, strip_trailing_dots
+from zonelens.functions.names import col_of, strip_trailing_dots, strip_unicode_ws
 
 # Public-suffix lists hold about 10^4 rules. At this bound the folded lookup
 # is about 10 MB (key plus three flags per row), small enough to broadcast.
@@ -27,7 +27,7 @@ MAX_BROADCAST_RULES = 200_000
 
 def clean_rules(rules: DataFrame, rule_col: str = "rule") -> DataFrame:
     """Rules trimmed and lower-cased; blank rows and ``//`` comments skipped."""
-    r = F.lower(F.trim(F.col(rule_col)))
+    r = F.lower(strip_unicode_ws(rule_col))
     return (
         rules.select(r.alias("rule"))
         .where((F.col("rule") != "") & ~F.col("rule").startswith("//"))

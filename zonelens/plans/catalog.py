@@ -18,12 +18,6 @@ from zonelens.operators.suffixes import SuffixMatcher
 from zonelens.schemas import INPUT_SCHEMAS
 
 
-_MATCHERS: dict[tuple[str, str], SuffixMatcher] = {}
-
-# Tables large enough that every core should share their scan.
-SPREAD_TABLES = {"dns_measurements", "ct_entries", "domain_lists", "zone_lines", "dns_answers", "toplist_lines"}
-
-
 class Tables:
     def __init__(self, spark: SparkSession, root: str, paths: dict[str, str] | None = None):
         self.spark = spark
@@ -34,37 +28,17 @@ class Tables:
         return self.paths.get(name, f"{self.root}/{name}.parquet")
 
     def read(self, name: str) -> DataFrame:
-        """Scan a table with its explicit schema.
-
-        A large table whose scan has fewer splits than the session has cores
-        (for example one file holding a single row group) is spread
-        round-robin so that later stages use every core. Scans of many files
-        or row groups, the normal case at scale, are left as they are."""
+        """Scan a table with its explicit schema."""
         reader = self.spark.read
         if name in INPUT_SCHEMAS:
             reader = reader.schema(INPUT_SCHEMAS[name])
-        df = reader.parquet(self.path(name))
-        if name in SPREAD_TABLES:
-            cores = self.spark.sparkContext.defaultParallelism
-            if _scan_splits(df) < cores:
-                df = df.repartition(cores)
-        return df
+        return reader.parquet(self.path(name))
 
     @cached_property
     def matcher(self) -> SuffixMatcher:
-        """Registrable-domain matcher over this root's ``suffix_rules``.
-
-        One matcher (and one cached copy of the folded rules) is kept per
-        session and rules path, so jobs run one after another share it."""
-        key = (self.spark.sparkContext.applicationId, self.path("suffix_rules"))
-        if key not in _MATCHERS:
-            _MATCHERS[key] = SuffixMatcher(self.read("suffix_rules"))
-        return _MATCHERS[key]
-
-
-def _scan_splits(df: DataFrame) -> int:
-    """Number of input splits of a scan (file listing only, no job)."""
-    return df.rdd.getNumPartitions()
+        """Registrable-domain matcher over this root's ``suffix_rules``, as
+        they are when the job first needs them."""
+        return SuffixMatcher(self.read("suffix_rules"))
 
 
 def shared_dir(spark: SparkSession) -> str:

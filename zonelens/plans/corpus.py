@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from zonelens.operators import brands as BR
@@ -92,22 +92,21 @@ def fdns_enrich_documents(spark: SparkSession, tables_dir: str, target: dt.date
     t = Tables(spark, tables_dir)
     docs = cctld_documents(t, target)
     profiles = R.apex_profiles(R.filter_records(history(t), basis="zonefile", date=target))
-    enriched = C.enrich_documents(docs, profiles, target)
     root = work_dir(spark, "documents_enriched")
-    ST.overwrite_partitions(enriched.drop("enriched"), ST.new_version(root, target.strftime("%Y%m%d")),
-                            ["tld", "publish_date"], ["fqdn"])
+    write_enriched(spark, docs, profiles, target, root)
     stored = read_documents(spark, ST.latest_version_path(spark, root))
     return stored.select("fqdn", "tld", "publish_date", "snapshot_date", *C.PROFILE_FIELDS)
 
 
-def enrich_and_count(spark: SparkSession, docs: DataFrame, profiles: DataFrame, enrich_date: dt.date,
-                     root: str) -> int:
+def write_enriched(spark: SparkSession, docs: DataFrame, profiles: DataFrame, enrich_date: dt.date,
+                   root: str) -> int:
     """Write enriched documents as a new version under ``root`` and return
     the number of documents updated."""
-    enriched = C.enrich_documents(docs, profiles, enrich_date)
-    path = ST.new_version(root, enrich_date.strftime("%Y%m%d"))
-    ST.overwrite_partitions(enriched.drop("enriched"), path, ["tld", "publish_date"], ["fqdn"])
-    return read_documents(spark, path).where(F.col("snapshot_date") != F.col("publish_date")).count()
+    updates = Observation()
+    enriched = C.enrich_documents(docs, profiles, enrich_date).observe(
+        updates, F.count_if("enriched").alias("updated"))
+    ST.overwrite_partitions(enriched.drop("enriched"), ST.new_version(spark, root), ["tld", "publish_date"], ["fqdn"])
+    return updates.get["updated"]
 
 
 # --- zones --------------------------------------------------------------------

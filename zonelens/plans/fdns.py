@@ -20,6 +20,13 @@ from zonelens.sources import measurements as M
 from zonelens.sources import tables as ST
 
 
+#: The stored copies of the history, and what each is clustered by.
+HISTORY_COPIES = {
+    "by_apex": ["apex", "query_type", "response"],
+    "by_response": ["response", "query_type", "apex"],
+}
+
+
 def history(t: Tables) -> DataFrame:
     """The normalised record history of every raw measurement."""
     return R.normalize_records(t.read("dns_measurements"), t.matcher)
@@ -187,7 +194,8 @@ def measurement_quality_report(spark: SparkSession, tables_dir: str) -> DataFram
     independent 64-bit hashes), so the shuffle carries fingerprints rather
     than full rows."""
     _, raw = _raw(spark, tables_dir)
-    cols = [F.col(c) for c in raw.columns]
+    # Hashes pass over nulls, so where they stand is hashed as well.
+    cols = [h for c in raw.columns for h in (F.col(c), F.col(c).isNull())]
     day = M.file_day()
     rt = F.col("response_type")
     value = R.response_value()
@@ -229,49 +237,75 @@ def _stored(spark: SparkSession, tables_dir: str, job: str) -> tuple[str, DataFr
     return store, ST.read_history(spark, store, STORED_RECORDS)
 
 
-def apply_retention(spark: SparkSession, store: str, as_of: dt.date, days: int) -> int:
+def _root(store: str) -> str:
+    return store.rsplit("/", 1)[0]
+
+
+def _drop_slices(spark: SparkSession, root: str, slices: list[tuple[str, dt.date]]) -> int:
+    """Empty the slices in every stored copy of the history; returns how many."""
+    for copy in _copies(spark, root):
+        ST.drop_history_slices(spark, copy, slices, ST.read_history(spark, copy, STORED_RECORDS))
+    return len(slices)
+
+
+def _copies(spark: SparkSession, root: str) -> list[str]:
+    return [f"{root}/{copy}" for copy in HISTORY_COPIES if ST.path_exists(spark, f"{root}/{copy}")]
+
+
+def apply_retention(spark: SparkSession, root: str, as_of: dt.date, days: int) -> int:
     """Delete the history slices whose day has expired; returns how many."""
-    hist = ST.read_history(spark, store, STORED_RECORDS)
+    hist = ST.read_history(spark, f"{root}/by_apex", STORED_RECORDS)
     expired = (
         hist.select("source", "observed_date").distinct()
         .where(F.date_add(F.col("observed_date"), days) <= F.lit(as_of)).collect()
     )
-    return ST.drop_history_slices(spark, store, [(r["source"], r["observed_date"]) for r in expired], hist)
+    return _drop_slices(spark, root, [(r["source"], r["observed_date"]) for r in expired])
 
 
 def records_retention(spark: SparkSession, tables_dir: str, as_of: dt.date = P.RETENTION_AS_OF,
                       days: int = P.RETENTION_DAYS) -> DataFrame:
     """Drop expired slices from the stored history and return what is kept."""
     store, _ = _stored(spark, tables_dir, "records_retention")
-    apply_retention(spark, store, as_of, days)
+    apply_retention(spark, _root(store), as_of, days)
     return ST.read_history(spark, store, STORED_RECORDS).select(*RECORD_COLUMNS)
 
 
-def drop_old_snapshots(spark: SparkSession, store: str, keep: int) -> int:
-    """Keep each (basis, source)'s ``keep`` newest days and delete the
-    slices of the others; returns how many slices were deleted."""
-    hist = ST.read_history(spark, store, STORED_RECORDS)
-    kept = R.newest_snapshots(hist, keep)
-    present = hist.select("basis", "source", "observed_date").distinct()
-    removed = present.join(kept, ["basis", "source", "observed_date"], "left_anti")
-    still_used = kept.select("source", "observed_date")
-    whole = removed.select("source", "observed_date").join(still_used, ["source", "observed_date"], "left_anti")
-    return ST.drop_history_slices(
-        spark, store, [(r["source"], r["observed_date"]) for r in whole.distinct().collect()], hist)
+def drop_old_snapshots(spark: SparkSession, root: str, keep: int) -> int:
+    """Keep each (basis, source)'s ``keep`` newest days and remove the others
+    from every copy; returns how many were removed.
+
+    A slice that another basis of the same source name still needs is written
+    again without the expired basis."""
+    hist = ST.read_history(spark, f"{root}/by_apex", STORED_RECORDS)
+    place = ["basis", "source", "observed_date"]
+    kept = R.newest_snapshots(hist, keep).select(*place)
+    removed = [tuple(r) for r in hist.select(*place).distinct().join(kept, place, "left_anti").collect()]
+    used = {(r["source"], r["observed_date"]) for r in kept.collect()}
+    expired = {(source, day) for _, source, day in removed}
+    _drop_slices(spark, root, sorted(expired - used))
+    if shared := sorted(expired & used):
+        slices = spark.createDataFrame(shared, "source string, observed_date date")
+        staged = work_dir(spark, "kept_snapshots")
+        hist.join(F.broadcast(slices), ["source", "observed_date"], "left_semi").join(
+            F.broadcast(kept), place, "left_semi").write.parquet(staged)
+        for copy in _copies(spark, root):
+            ST.write_clustered(spark.read.parquet(staged), copy, ST.HISTORY_PARTITIONS,
+                               HISTORY_COPIES[copy.rsplit("/", 1)[1]], mode="overwrite")
+    return len(removed)
 
 
 def snapshot_retention(spark: SparkSession, tables_dir: str, keep: int = P.SNAPSHOTS_KEPT) -> DataFrame:
     store, _ = _stored(spark, tables_dir, "snapshot_retention")
-    drop_old_snapshots(spark, store, keep)
+    drop_old_snapshots(spark, _root(store), keep)
     hist = ST.read_history(spark, store, STORED_RECORDS)
     return hist.groupBy("basis", "source", "observed_date").agg(F.count(F.lit(1)).alias("records"))
 
 
-def archive_history(spark: SparkSession, store: str, archive: str, before: dt.date) -> int:
+def archive_history(spark: SparkSession, root: str, archive: str, before: dt.date) -> int:
     """Move history days before ``before`` into ``archive`` laid out by
     year/month/day; the live slices are removed once the archive write
     succeeded. A rerun finds nothing left to move."""
-    hist = ST.read_history(spark, store, STORED_RECORDS)
+    hist = ST.read_history(spark, f"{root}/by_apex", STORED_RECORDS)
     old = hist.where(F.col("observed_date") < F.lit(before))
     slices = [(r["source"], r["observed_date"]) for r in old.select("source", "observed_date").distinct().collect()]
     if not slices:
@@ -283,7 +317,7 @@ def archive_history(spark: SparkSession, store: str, archive: str, before: dt.da
         .withColumn("day", F.dayofmonth("observed_date"))
     )
     ST.overwrite_partitions(dated, archive, ["year", "mon", "day", "source"], ["apex"])
-    return ST.drop_history_slices(spark, store, slices, hist)
+    return _drop_slices(spark, root, slices)
 
 
 def read_with_archive(spark: SparkSession, store: str, archive: str) -> DataFrame:
@@ -299,8 +333,8 @@ def read_with_archive(spark: SparkSession, store: str, archive: str) -> DataFram
 
 def records_archive(spark: SparkSession, tables_dir: str, before: dt.date = P.ARCHIVE_BEFORE) -> DataFrame:
     store, _ = _stored(spark, tables_dir, "records_archive")
-    archive = store.rsplit("/", 1)[0] + "/archive"
-    archive_history(spark, store, archive, before)
+    archive = f"{_root(store)}/archive"
+    archive_history(spark, _root(store), archive, before)
     return read_with_archive(spark, store, archive)
 
 
@@ -322,7 +356,7 @@ def run_target_day(
     current-state table (a new version), write the load summary and, when
     ``documents`` are given, enrich them (a new version). Every write fails
     the run on error; a rerun rebuilds the same tables."""
-    from zonelens.operators import corpus as C
+    from zonelens.plans.corpus import write_enriched
 
     raw = t.read("dns_measurements")
     # One pick per (basis, source): a handful of rows. Turned into literal
@@ -348,22 +382,18 @@ def run_target_day(
     loaded = ST.read_history(spark, f"{hist}/by_apex", schema).where(F.col("observed_date") == F.lit(target))
     loaded = loaded.where(F.col("source").isin(loaded_sources))
 
-    version = target.strftime("%Y%m%d")
     cur_root = f"{root}/current"
     prev = ST.latest_version_path(spark, cur_root)
     current = spark.read.parquet(prev) if prev else None
     merged = R.merge_current(current, R.daily_states(loaded))
-    merged.write.mode("overwrite").parquet(ST.new_version(cur_root, f"{version}_{len(ST.list_dirs(spark, cur_root)):05d}"))
+    merged.write.mode("overwrite").parquet(ST.new_version(spark, cur_root))
 
     R.load_summary(loaded).write.mode("overwrite").parquet(f"{root}/load_summary/observed_date={target.isoformat()}")
 
     updated = None
     if documents is not None:
         profiles = R.apex_profiles(R.filter_records(loaded, basis="zonefile"))
-        enriched = C.enrich_documents(documents, profiles, target)
-        path = ST.new_version(f"{root}/documents", version)
-        ST.overwrite_partitions(enriched.drop("enriched"), path, ["tld", "publish_date"], ["fqdn"])
-        updated = spark.read.parquet(path).where(F.col("snapshot_date") != F.col("publish_date")).count()
+        updated = write_enriched(spark, documents, profiles, target, f"{root}/documents")
     return {"history": hist, "slices": len(slices), "documents_updated": updated}
 
 

@@ -25,7 +25,7 @@ def parse_delegations(lines: DataFrame) -> DataFrame:
 
     start = ipv4_to_long(fld(4))
     count_s = fld(5)
-    count = F.when(count_s.rlike("^[0-9]{1,11}$"), count_s.cast("long"))
+    count = F.when(count_s.rlike("^0*[0-9]{1,11}$"), count_s.cast("long"))
     day_s = fld(6)
     day_ok = day_s.rlike("^[0-9]{8}$") & F.try_to_date(day_s, "yyyyMMdd").isNotNull()
     keep = (

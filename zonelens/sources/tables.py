@@ -149,12 +149,17 @@ def overwrite_partitions(df: DataFrame, root: str, partition_by: list[str], sort
     )
 
 
-def new_version(root: str, version: str) -> str:
-    """Path of a new version of a table: ``<root>/v=<version>``."""
-    return f"{root}/v={version}"
+def _versions(spark: SparkSession, root: str) -> list[int]:
+    return sorted(int(d[2:]) for d in list_dirs(spark, root) if d.startswith("v=") and d[2:].isdigit())
+
+
+def new_version(spark: SparkSession, root: str) -> str:
+    """Path of the next version of a table. Versions are numbered in the order
+    they are written, whatever days they hold."""
+    return f"{root}/v={max(_versions(spark, root), default=0) + 1}"
 
 
 def latest_version_path(spark: SparkSession, root: str) -> str | None:
-    """The newest ``v=`` directory under ``root`` (versions sort as text)."""
-    versions = sorted(d for d in list_dirs(spark, root) if d.startswith("v="))
-    return f"{root}/{versions[-1]}" if versions else None
+    """The version under ``root`` that was written last."""
+    versions = _versions(spark, root)
+    return f"{root}/v={versions[-1]}" if versions else None

@@ -27,7 +27,7 @@ def parse_zone_lines(lines: DataFrame) -> DataFrame:
     )
     matched = line.rlike(_FIELDS)
     g = [F.regexp_extract(line, _FIELDS, i) for i in range(1, 6)]
-    ttl_ok = g[1].rlike("^[0-9]{1,10}$") & (F.when(g[1].rlike("^[0-9]{1,10}$"), g[1].cast("long")) < F.lit(2**31))
+    ttl_ok = g[1].rlike("^0*[0-9]{1,10}$") & (F.when(g[1].rlike("^0*[0-9]{1,10}$"), g[1].cast("long")) < F.lit(2**31))
     reason = (
         F.when(skip, F.lit("skip"))
         .when(~matched | (g[4] == ""), F.lit("fewer than five fields"))
