@@ -73,26 +73,28 @@ def encode(docs: DataFrame, vocabulary: str, words: int = LEXICON_WORDS) -> Data
     are kept as they are."""
     name = share_lexicon(docs.sparkSession, frequent_pre_tokens(docs, words), vocabulary)
 
-    @F.arrow_udf("array<int>")
-    def ids_of(texts: pa.Array) -> pa.Array:
+    def ids_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lexicon, merge = Lexicon(np.load(SparkFiles.get(name), mmap_mode="r")), merger(vocabulary).ids
         ids: dict[str, bytes] = {}  # four bytes each
-        encoded = []
-        for text in texts.to_pylist():
-            parts = pre_tokens(text) if text else []
-            unseen = [p for p in dict.fromkeys(parts) if p not in ids]
-            if len(ids) + len(unseen) > REMEMBERED:
-                ids.clear()
-                unseen = list(dict.fromkeys(parts))
-            for part, rank in zip(unseen, lexicon.find([p.encode() for p in unseen]).tolist()):
-                ids[part] = array("i", merge(part) if rank < 0 else lexicon.ids_at(rank).tolist()).tobytes()
-            encoded.append(b"".join(map(ids.__getitem__, parts)))
-        ends = np.cumsum([0, *map(len, encoded)]) // 4
-        return pa.ListArray.from_arrays(
-            pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(encoded), np.int32))
-        )
-
-    return docs.select("doc_id", ids_of("text").alias("ids"))
+        for batch in batches:
+            encoded = []
+            for text in batch.column("text").to_pylist():
+                parts = pre_tokens(text) if text else []
+                unseen = [p for p in dict.fromkeys(parts) if p not in ids]
+                if len(ids) + len(unseen) > REMEMBERED:
+                    ids.clear()
+                    unseen = list(dict.fromkeys(parts))
+                for part, rank in zip(unseen, lexicon.find([p.encode() for p in unseen]).tolist()):
+                    ids[part] = array("i", merge(part) if rank < 0 else lexicon.ids_at(rank).tolist()).tobytes()
+                encoded.append(b"".join(map(ids.__getitem__, parts)))
+            ends = np.cumsum([0, *map(len, encoded)]) // 4
+            arrays = pa.ListArray.from_arrays(
+                pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(encoded), np.int32))
+            )
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), arrays], names=["doc_id", "ids"])
+
+    # Not a column function: Spark would run it again for every use of the ids.
+    return docs.select("doc_id", "text").mapInArrow(ids_of, "doc_id long, ids array<int>")
 
 
 @lru_cache(maxsize=2)
