@@ -17,6 +17,7 @@ from array import array
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,8 @@ from zonelens.llm.lexicon import Lexicon, compile_lexicon
 from zonelens.llm.tokens import REMEMBERED, byte_spelling, merger, pre_tokens, tokenizer
 
 LEXICON_WORDS = 65_536
+#: Characters of text whose words are looked up in one go.
+LOOKED_UP_TOGETHER = 500_000
 
 
 def frequent_pre_tokens(docs: DataFrame, count: int = LEXICON_WORDS) -> list[str]:
@@ -65,6 +68,18 @@ def share_lexicon(spark: SparkSession, words: list[str], vocabulary: str) -> str
     return name
 
 
+def _grouped(texts: list[str | None]) -> Iterator[list[str | None]]:
+    """The texts in order, in groups of about ``LOOKED_UP_TOGETHER`` characters."""
+    group, size = [], 0
+    for text in texts:
+        group.append(text)
+        size += len(text or "")
+        if size >= LOOKED_UP_TOGETHER:
+            yield group
+            group, size = [], 0
+    yield group
+
+
 def encode(docs: DataFrame, vocabulary: str, words: int = LEXICON_WORDS) -> DataFrame:
     """``doc_id`` and the ``ids`` (array of int) of every row's text.
 
@@ -78,15 +93,16 @@ def encode(docs: DataFrame, vocabulary: str, words: int = LEXICON_WORDS) -> Data
         ids: dict[str, bytes] = {}  # four bytes each
         for batch in batches:
             encoded = []
-            for text in batch.column("text").to_pylist():
-                parts = pre_tokens(text) if text else []
-                unseen = [p for p in dict.fromkeys(parts) if p not in ids]
+            for texts in _grouped(batch.column("text").to_pylist()):
+                split = [pre_tokens(text) if text else [] for text in texts]
+                parts = dict.fromkeys(chain.from_iterable(split))
+                unseen = [p for p in parts if p not in ids]
                 if len(ids) + len(unseen) > REMEMBERED:
                     ids.clear()
-                    unseen = list(dict.fromkeys(parts))
+                    unseen = list(parts)
                 for part, rank in zip(unseen, lexicon.find([p.encode() for p in unseen]).tolist()):
                     ids[part] = array("i", merge(part) if rank < 0 else lexicon.ids_at(rank).tolist()).tobytes()
-                encoded.append(b"".join(map(ids.__getitem__, parts)))
+                encoded += [b"".join(map(ids.__getitem__, own)) for own in split]
             ends = np.cumsum([0, *map(len, encoded)]) // 4
             arrays = pa.ListArray.from_arrays(
                 pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(encoded), np.int32))

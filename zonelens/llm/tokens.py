@@ -1,9 +1,8 @@
 """Token counts of documents under a byte-level BPE vocabulary file.
 
-The text is cut where one space stands between two visible characters: no
-token of a byte-level vocabulary crosses such a place, so every pre-token
-(a word with the space before it) has the same number of pieces wherever it
-occurs. A task therefore counts the pieces of each distinct pre-token once,
+The text is cut where white space follows a visible character: no token of a
+byte-level vocabulary crosses such a place, so every pre-token (a word with
+the white space before it) has the same number of pieces wherever it occurs. A task therefore counts the pieces of each distinct pre-token once,
 joins these counts to the pre-token frequencies of its documents and sums,
 and never holds the ids of a text.
 """
@@ -28,7 +27,8 @@ VOCABULARY = "byte_bpe_50k.json"
 #: Distinct pre-tokens a task remembers before it starts afresh.
 REMEMBERED = 400_000
 
-_CUT = re.compile(r" (?<=\S )(?=\S)")
+# The separators U+001C to U+001F are white space to Python, not to vocabularies.
+_PARTS = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|\s+")
 
 
 def vocabulary_text(folder: str | None = None, name: str = VOCABULARY) -> str:
@@ -48,8 +48,7 @@ def tokenizer(vocabulary: str) -> Tokenizer:
 
 def pre_tokens(text: str) -> list[str]:
     """The text in parts that are encoded independently; joined, they give it back."""
-    first, *rest = _CUT.split(text)
-    return [first, *(" " + part for part in rest)]
+    return _PARTS.findall(text)
 
 
 def byte_spelling() -> list[str]:
@@ -69,12 +68,13 @@ class Merger:
     differ between Unicode versions, and special tokens go to the library, as
     does everything if the vocabulary's ids don't follow its merge rules."""
 
-    _USUAL = re.compile(r"[\t-\r -~\u00a1-\u024f]+")
+    _UNUSUAL = r"[^\t-\r -~\u00a1-\u024f]"
     _SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
     def __init__(self, vocabulary: str):
         self.library = tokenizer(vocabulary)
-        self.special = [t.content for t in self.library.get_added_tokens_decoder().values()]
+        special = [re.escape(t.content) for t in self.library.get_added_tokens_decoder().values()]
+        self.for_library = re.compile("|".join([self._UNUSUAL, *special])).search
         model = json.loads(vocabulary)["model"]
         rules = [rule.replace(" ", "") if isinstance(rule, str) else "".join(rule) for rule in model["merges"]]
         self.in_order = [model["vocab"][made] for made in rules] == list(range(256, 256 + len(rules)))
@@ -86,7 +86,7 @@ class Merger:
             ).encode_ordinary
 
     def ids(self, part: str) -> list[int]:
-        if self.in_order and self._USUAL.fullmatch(part) and not any(token in part for token in self.special):
+        if self.in_order and not self.for_library(part):
             return self.merge(part)
         return self.library.encode(part, add_special_tokens=False).ids
 
