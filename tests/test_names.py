@@ -48,7 +48,7 @@ def _py_features(fqdn, tld):
             round(vowels / max(n, 1), 4), round(digits / max(n, 1), 4), stripped or label)
 
 
-@settings(max_examples=1, deadline=None)
+@settings(max_examples=20, deadline=None)
 @given(st.lists(st.text(alphabet="abcxyz019-Ü.", min_size=1, max_size=24), min_size=20, max_size=60))
 def test_features_match_plain_python(spark, names):
     rows = [(n + ".se", "se") for n in names]
@@ -78,3 +78,16 @@ def test_registrable_domains_rules(spark):
         "blogs.cdn.net": ("blogs.cdn.net", ""),
         "deep.a.example.com": ("com", "example.com"),
     }
+
+
+def test_wildcards_at_any_label_and_stray_white_space(spark):
+    rules = spark.createDataFrame([(r,) for r in ["com", "co.uk\r", "\ta.*.jp", "*.*.zz", "!b.q.zz"]], "rule string")
+    hosts = spark.createDataFrame([(h,) for h in ["x.a.b.jp", "a.b.jp", "y.x.co.uk", "k.l.m.zz", "m.b.q.zz"]], "host string")
+    got = {r.host: (r.suffix, r.apex) for r in registrable_domains(hosts, rules).collect()}
+    assert got == {
+        "x.a.b.jp": ("a.b.jp", "x.a.b.jp"),
+        "a.b.jp": ("a.b.jp", ""),
+        "y.x.co.uk": ("co.uk", "x.co.uk"),
+        "k.l.m.zz": ("l.m.zz", "k.l.m.zz"),
+        "m.b.q.zz": ("q.zz", "b.q.zz"),
+    }

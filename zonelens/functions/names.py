@@ -27,7 +27,7 @@ def strip_unicode_ws(c: Column | str) -> Column:
 
 def strip_trailing_dots(c: Column | str) -> Column:
     """Remove every trailing '.' of a host name (``a.b..`` -> ``a.b``)."""
-    return F.regexp_replace(col_of(c), r"\.+$", "")
+    return F.rtrim(col_of(c), F.lit("."))
 
 
 def last_label(c: Column | str) -> Column:

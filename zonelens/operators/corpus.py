@@ -216,18 +216,25 @@ def list_quality(lists: DataFrame) -> DataFrame:
 
 # --- search ---------------------------------------------------------------
 
-def search_prefix(docs: DataFrame, text: str) -> DataFrame:
-    return docs.where(F.lower("fqdn").startswith(text.lower())).select("fqdn", "tld")
+def _ends_with(text: str) -> Column:
+    """Names ending with ``text``, as a prefix test on the reversed name."""
+    return F.lower("fqdn_reversed").startswith(".".join(reversed(text.lower().split("."))))
 
 
-def search_substring(docs: DataFrame, text: str) -> DataFrame:
-    return docs.where(F.lower("fqdn").contains(text.lower())).select("fqdn", "tld")
+SEARCH_MODES = {
+    "exact": lambda text: F.lower("fqdn") == text.lower(),
+    "prefix": lambda text: F.lower("fqdn").startswith(text.lower()),
+    "suffix": _ends_with,
+    "substring": lambda text: F.lower("fqdn").contains(text.lower()),
+}
 
 
-def search_suffix(docs: DataFrame, text: str) -> DataFrame:
-    """Names ending with ``text``, as a prefix test on the reversed name."""
-    rev = ".".join(reversed(text.lower().split(".")))
-    return docs.where(F.lower("fqdn_reversed").startswith(rev)).select("fqdn", "tld")
+def search_prefix(docs: DataFrame, text: str) -> DataFrame:
+    return docs.where(SEARCH_MODES["prefix"](text)).select("fqdn", "tld")
+
+
+def search_substring(docs: DataFrame, text: str) -> DataFrame:
+    return docs.where(SEARCH_MODES["substring"](text)).select("fqdn", "tld")
 
 
 def search_fuzzy(docs: DataFrame, word: str, max_distance: int = 2, limit: int = 100) -> DataFrame:
@@ -243,18 +250,6 @@ def search_fuzzy(docs: DataFrame, word: str, max_distance: int = 2, limit: int =
                       F.col("distance").cast("int").alias("distance"))
 
 
-def search_exact(docs: DataFrame, text: str) -> DataFrame:
-    return docs.where(F.lower("fqdn") == text.lower()).select("fqdn", "tld")
-
-
-SEARCH_MODES = {
-    "exact": search_exact,
-    "prefix": search_prefix,
-    "suffix": search_suffix,
-    "substring": search_substring,
-}
-
-
 def search_domains(
     docs: DataFrame,
     text: str | None = None,
@@ -287,7 +282,7 @@ def search_domains(
         found = search_fuzzy(out, text, max_distance, limit or 2**31 - 1)
         return found.join(out.select(*keep), ["fqdn", "tld"]).orderBy("rank") if fields else found
     else:
-        hits = out.join(SEARCH_MODES[mode](out, text), ["fqdn", "tld"], "left_semi").select(*keep)
+        hits = out.where(SEARCH_MODES[mode](text)).select(*keep)
     return hits.orderBy("fqdn", "tld").limit(limit) if limit else hits
 
 

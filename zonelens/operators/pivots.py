@@ -11,6 +11,9 @@ host over many tasks.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,6 +36,41 @@ def domains_by_response(records: DataFrame, query_type: str, seeds: DataFrame |
     )
 
 
+def domains_of_hosts(records: DataFrame, hosts: list[tuple[str, str]]) -> DataFrame:
+    """One row per given (record type, response) and domain that ever had it.
+
+    The pairs are literals, so they reach the scan of a stored history."""
+    given = reduce(or_, [(F.col("response") == host) & (F.col("query_type") == kind) for kind, host in hosts], F.lit(False))
+    return records.where(given).groupBy("query_type", "response", "apex").agg(
+        F.count("*").alias("records"),
+        F.min("observed_date").alias("first_seen"),
+        F.max("observed_date").alias("last_seen"),
+    )
+
+
+def ns_change_alerts(profiles: DataFrame, matcher: SuffixMatcher, parking: str) -> DataFrame:
+    """Providers that serve a domain but did not on its previous measured day,
+    if they are the ``parking`` provider or were never seen on an earlier day.
+
+    A nameserver's provider is its registrable domain, or the host itself
+    where it has none."""
+    served = profiles.where((F.col("apex") != "") & (F.size("nameservers") > 0)).select(
+        "apex", "observed_date", "nameservers", F.explode("nameservers").alias("host"))
+    served = matcher.annotate(served, "host", suffix_col=None, apex_col="provider").withColumn(
+        "provider", F.when(F.col("provider") != "", F.col("provider")).otherwise(F.lower("host")))
+    first = served.groupBy("provider").agg(F.min("observed_date").alias("first_day"))
+    days = served.groupBy("apex", "observed_date", "nameservers").agg(F.collect_set("provider").alias("providers"))
+    before = Window.partitionBy("apex").orderBy("observed_date")
+    added = days.select(
+        "apex", "observed_date", F.lag("observed_date").over(before).alias("previous_date"),
+        F.lag("nameservers").over(before).alias("old_nameservers"), F.col("nameservers").alias("new_nameservers"),
+        F.array_except("providers", F.lag("providers").over(before)).alias("added"),
+    ).withColumn("provider", F.explode("added"))
+    reason = F.when(F.col("provider") == parking, "parking").when(F.col("first_day") == F.col("observed_date"), "new_provider")
+    return added.join(first, "provider").withColumn("reason", reason).where(F.col("reason").isNotNull()).select(
+        "apex", "observed_date", "provider", "reason", "previous_date", "old_nameservers", "new_nameservers")
+
+
 def top_shared_responses(records: DataFrame, query_type: str = "A", k: int = 5,
                          source: str | None = None) -> DataFrame:
     """The ``k`` responses with most rows (ties by response), with distinct

@@ -1,16 +1,17 @@
 """Registrable domains under public-suffix style rules.
 
-A rule table holds plain rules (``co.uk``), wildcard rules (``*.qv``) and
-exception rules (``!www.qv``). The registrable domain (apex) of a host is its
-public suffix plus one more label.
+A rule table holds plain rules (``co.uk``), wildcard rules (``*.qv``,
+``a.*.jp``) and exception rules (``!www.qv``). The registrable domain (apex)
+of a host is its public suffix plus one more label.
 
 Plan shape: the rules are folded into one small lookup keyed by a suffix
 string, with three flags (plain rule, wildcard below it, exception). A host is
 probed once per possible suffix depth with an equi-join on the host's last
 ``k`` labels, so the work per row is ``depth`` hash probes and no shuffle of
-the (large) side carrying the hosts. The lookup is broadcast only after its
-row count has been checked against ``MAX_BROADCAST_RULES``; a larger table
-falls back to a regular shuffled join chosen by Catalyst.
+the (large) side carrying the hosts. Rules with a wildcard between other
+labels add one probe per place of the wildcard. The lookup is broadcast only
+after its row count has been checked against ``MAX_BROADCAST_RULES``; a larger
+table falls back to a regular shuffled join chosen by Catalyst.
 """
 
 from __future__ import annotations
@@ -35,11 +36,12 @@ def clean_rules(rules: DataFrame, rule_col: str = "rule") -> DataFrame:
 
 
 def suffix_lookup(rules: DataFrame, rule_col: str = "rule") -> DataFrame:
-    """One row per suffix key: ``key, plain, wild, exc, depth``.
+    """One row per suffix key: ``key, plain, wild, exc, shape``.
 
     ``plain``: the key is a rule. ``wild``: ``*.key`` is a rule, so any one
     label below ``key`` is a suffix. ``exc``: ``!key`` is a rule, so ``key``
-    minus its first label is the suffix."""
+    minus its first label is the suffix. ``shape`` has one character per label
+    of the key: ``*`` where any label fits, else ``x``."""
     r = clean_rules(rules, rule_col)
     kind = (
         F.when(F.col("rule").startswith("!"), F.lit("exc"))
@@ -51,6 +53,7 @@ def suffix_lookup(rules: DataFrame, rule_col: str = "rule") -> DataFrame:
         .when(kind == "wild", F.expr("substring(rule, 3)"))
         .otherwise(F.col("rule"))
     )
+    labels = F.transform(F.split("key", r"\.", -1), lambda label: F.when(label == "*", "*").otherwise("x"))
     return (
         r.select(key.alias("key"), kind.alias("kind"))
         .where(F.col("key") != "")
@@ -60,31 +63,40 @@ def suffix_lookup(rules: DataFrame, rule_col: str = "rule") -> DataFrame:
             F.max(F.col("kind") == "wild").alias("wild"),
             F.max(F.col("kind") == "exc").alias("exc"),
         )
-        .withColumn("depth", F.size(F.split("key", r"\.", -1)))
+        .withColumn("shape", F.array_join(labels, ""))
     )
 
 
+def _last_labels(host: Column, shape: str) -> Column:
+    """The host's last labels, as many as ``shape`` has, with ``*`` where it has one."""
+    last = F.substring_index(host, ".", -len(shape))
+    if "*" not in shape:
+        return last
+    labels = F.split(last, r"\.", -1)
+    return F.concat_ws(".", *[F.lit("*") if c == "*" else F.get(labels, F.lit(i)) for i, c in enumerate(shape)])
+
+
 class SuffixMatcher:
     """Adds ``suffix`` and ``apex`` columns for a host column.
 
     Build once per rules table; the constructor runs one small action to learn
-    the deepest rule and the rule count (for the broadcast size check)."""
+    the shapes of the rules and their count (for the broadcast size check)."""
 
     def __init__(self, rules: DataFrame, rule_col: str = "rule"):
         # The folded rules are small (checked below) and probed once per
-        # depth by every use, so they are cached once rather than rebuilt.
+        # shape by every use, so they are cached once rather than rebuilt.
         self.lookup = suffix_lookup(rules, rule_col).cache()
-        stats = self.lookup.agg(F.count("*").alias("n"), F.max("depth").alias("d")).first()
-        self.rule_count = int(stats["n"] or 0)
-        self.max_depth = int(stats["d"] or 0)
+        counts = {r["shape"]: r["count"] for r in self.lookup.groupBy("shape").count().collect()}
+        self.shapes = sorted(counts, key=lambda shape: (len(shape), shape))
+        self.rule_count = sum(counts.values())
         self.broadcastable = self.rule_count <= MAX_BROADCAST_RULES
 
-    def _probe_side(self, k: int) -> DataFrame:
-        side = self.lookup.where(F.col("depth") == k).select(
-            F.col("key").alias(f"_sfx_key{k}"),
-            F.col("plain").alias(f"_sfx_plain{k}"),
-            F.col("wild").alias(f"_sfx_wild{k}"),
-            F.col("exc").alias(f"_sfx_exc{k}"),
+    def _probe_side(self, i: int) -> DataFrame:
+        side = self.lookup.where(F.col("shape") == self.shapes[i]).select(
+            F.col("key").alias(f"_sfx_key{i}"),
+            F.col("plain").alias(f"_sfx_plain{i}"),
+            F.col("wild").alias(f"_sfx_wild{i}"),
+            F.col("exc").alias(f"_sfx_exc{i}"),
         )
         return F.broadcast(side) if self.broadcastable else side
 
@@ -109,13 +121,13 @@ class SuffixMatcher:
         )
         n = F.col(ncol)
         depths, excs = [], []
-        for k in range(1, self.max_depth + 1):
-            cand = f"_sfx_cand{k}"
-            out = out.withColumn(cand, F.when(n >= k, F.substring_index(F.col(hcol), ".", -k)))
-            out = out.join(self._probe_side(k), F.col(cand) == F.col(f"_sfx_key{k}"), "left")
-            depths.append(F.when(F.col(f"_sfx_plain{k}"), F.lit(k)))
-            depths.append(F.when(F.col(f"_sfx_wild{k}") & (n >= k + 1), F.lit(k + 1)))
-            excs.append(F.when(F.col(f"_sfx_exc{k}"), F.lit(k - 1)))
+        for i, shape in enumerate(self.shapes):
+            cand, k = f"_sfx_cand{i}", len(shape)
+            out = out.withColumn(cand, F.when(n >= k, _last_labels(F.col(hcol), shape)))
+            out = out.join(self._probe_side(i), F.col(cand) == F.col(f"_sfx_key{i}"), "left")
+            depths.append(F.when(F.col(f"_sfx_plain{i}"), F.lit(k)))
+            depths.append(F.when(F.col(f"_sfx_wild{i}") & (n >= k + 1), F.lit(k + 1)))
+            excs.append(F.when(F.col(f"_sfx_exc{i}"), F.lit(k - 1)))
         exc_depth = F.greatest(*excs, F.lit(None).cast("int")) if excs else F.lit(None).cast("int")
         rule_depth = F.greatest(*depths, F.lit(1)) if depths else F.lit(1)
         depth = F.greatest(F.coalesce(exc_depth, rule_depth), F.lit(1))

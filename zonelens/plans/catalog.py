@@ -10,6 +10,8 @@ folder, read from the session setting ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,3 +56,17 @@ def shared_dir(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared checkpoint folder."""
     return f"{shared_dir(spark)}/zonelens/{job}/{uuid.uuid4().hex}"
+
+
+@contextmanager
+def staged(df: DataFrame, job: str) -> Iterator[DataFrame]:
+    """``df`` written once to shared storage, for steps that read it more than
+    once or replace what it was read from. Its folder goes with the block."""
+    spark = df.sparkSession
+    folder = work_dir(spark, job)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    try:
+        df.write.parquet(folder)
+        yield spark.read.parquet(folder)
+    finally:
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)

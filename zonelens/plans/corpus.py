@@ -154,6 +154,23 @@ def domain_search_fuzzy(spark: SparkSession, tables_dir: str, word: str = P.SEAR
     return C.search_fuzzy(all_domains(Tables(spark, tables_dir)), word, max_distance, limit)
 
 
+def domain_search_filtered(spark: SparkSession, tables_dir: str, day: dt.date = P.TARGET_DATE) -> DataFrame:
+    """Three analyst searches in one pass over the corpus: an exact name, a
+    name ending, and signed, hosted names with a hyphen under some TLDs."""
+    t = Tables(spark, tables_dir)
+    profiles = R.apex_profiles(R.filter_records(history(t), basis="zonefile", date=day)).select(
+        F.col("apex").alias("fqdn"), "a_records", "ns_apex", "has_dnssec")
+    docs = all_domains(t).select("fqdn", "tld").join(profiles, "fqdn", "left").select(
+        "fqdn", "tld", F.coalesce("a_records", F.array().cast("array<string>")).alias("a_records"),
+        F.coalesce("ns_apex", F.lit("")).alias("ns_apex"), F.coalesce("has_dnssec", F.lit(False)).alias("has_dnssec"))
+    name = F.lower("fqdn")
+    signed = F.col("tld").isin(*P.SEARCH_TLDS) & name.contains("-") & F.col("has_dnssec") & (F.size("a_records") > 0)
+    found = F.array_compact(F.array(
+        F.when(name == P.SEARCH_EXACT, "exact"), F.when(name.endswith(P.SEARCH_ENDING), "suffix"),
+        F.when(signed, "filtered")))
+    return docs.select(F.explode(found).alias("search"), "*")
+
+
 def brand_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     corpus = all_domains(t)

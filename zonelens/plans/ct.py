@@ -84,3 +84,21 @@ def new_domains_brand_alert(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ct_log_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log entries that could not be decoded, with log, index and reason."""
     return CT.ct_rejects(CT.decode_entries(Tables(spark, tables_dir).read("ct_entries")))
+
+
+def ct_fqdn_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Certificate names with their measured addresses, network, country and
+    DNSSEC validation, stored by month."""
+    t = Tables(spark, tables_dir)
+    rows = CTO.enrich_observations(observations(t), history(t), t.read("dnssec_checks"))
+    root = work_dir(spark, "ct_enriched")
+    rows.withColumn("month", F.date_format("observed_date", "yyyyMM").cast("int")).write.partitionBy("month").parquet(root)
+    return spark.read.parquet(root).select(*rows.columns)
+
+
+def ct_network_daily_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per domain and day: estimated names, networks, countries and addresses,
+    and the share validated by DNSSEC, read from stored mergeable states."""
+    root = work_dir(spark, "ct_network_states")
+    CTO.network_state_rows(ct_fqdn_enrichment(spark, tables_dir)).write.parquet(root)
+    return CTO.merged_network_states(spark.read.parquet(root), ["apex", "observed_date"])

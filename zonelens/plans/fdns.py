@@ -5,8 +5,8 @@ holding the input tables and returns a DataFrame."""
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from zonelens.operators import pivots, records as R
 from zonelens.operators.clusters import shared_infrastructure_clusters as clusters
 from zonelens.plans import params as P
-from zonelens.plans.catalog import Tables, work_dir
+from zonelens.plans.catalog import Tables, staged, work_dir
 from zonelens.schemas import DNS_RECORDS, RECORD_COLUMNS, STORED_RECORDS
 from zonelens.sources import measurements as M
 from zonelens.sources import tables as ST
@@ -39,18 +39,16 @@ def _raw(spark: SparkSession, tables_dir: str) -> tuple[Tables, DataFrame]:
 
 # --- load -----------------------------------------------------------------
 
-def store_history(spark: SparkSession, recs: DataFrame, root: str, slices: list[tuple[str, dt.date]]) -> None:
-    """Replace the given (source, day) slices of the history at ``root``
-    (clustered by apex) and of its copy at ``root``_by_response (clustered by
-    response, for reverse pivots)."""
-    # Both copies are written from the same kept rows, so the raw rows are
-    # read and normalised once.
-    rows = ST.with_month(recs).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        ST.replace_history_slices(spark, rows, f"{root}/by_apex", slices, ["apex", "query_type", "response"])
-        ST.replace_history_slices(spark, rows, f"{root}/by_response", slices, ["response", "query_type", "apex"])
-    finally:
-        rows.unpersist()
+def store_history(spark: SparkSession, recs: DataFrame, root: str, slices: list[tuple[str, dt.date]],
+                  copies: Iterable[str] = tuple(HISTORY_COPIES)) -> None:
+    """Replace the given (source, day) slices in the copies of the history
+    under ``root``: one clustered by apex, one by response for reverse pivots.
+
+    All copies are written from the same stored rows, so the raw rows are read
+    and normalised once."""
+    with staged(recs, "normalised_records") as rows:
+        for copy in copies:
+            ST.replace_history_slices(spark, rows, f"{root}/{copy}", slices, HISTORY_COPIES[copy])
 
 
 def read_stored_history(spark: SparkSession, root: str, copy: str = "by_apex") -> DataFrame:
@@ -84,8 +82,42 @@ def fdns_daily_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fdns_current_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each day's state upserted into the current table; the newest day wins."""
-    return R.daily_current(history(Tables(spark, tables_dir)))
+    """All days' states upserted into a stored current table; the newest day wins."""
+    table = f"{work_dir(spark, 'current_state')}/current"
+    upsert_current(spark, R.daily_states(history(Tables(spark, tables_dir))), table)
+    return spark.read.parquet(ST.latest_version_path(spark, table))
+
+
+def upsert_current(spark: SparkSession, states: DataFrame, table: str) -> None:
+    """Merge daily states into the current-state table as its next version."""
+    before = ST.latest_version_path(spark, table)
+    merged = R.merge_current(spark.read.parquet(before) if before else None, states)
+    merged.write.parquet(ST.new_version(spark, table))
+
+
+def current_state_upsert(spark: SparkSession, tables_dir: str, since: dt.date = P.ARCHIVE_BEFORE) -> DataFrame:
+    """Maintain the current-state table day by day and report each run.
+
+    The days from ``since`` on come first, then the earlier ones as a
+    backfill, then the newest once more as a replay."""
+    store, hist = _stored(spark, tables_dir, "current_state_upsert")
+    table = f"{_root(store)}/current"
+    days = sorted(r["observed_date"] for r in hist.select("observed_date").distinct().collect())
+    order = [d for d in days if d >= since] + [d for d in days if d < since] + days[-1:]
+    runs = []
+    for run, day in enumerate(order, 1):
+        states = R.daily_states(hist.where(F.col("observed_date") == F.lit(day)))
+        before = ST.latest_version_path(spark, table)
+        known = spark.read.parquet(before).select(*R.KEY, F.col("last_seen").alias("_known")) if before else \
+            states.select(*R.KEY, F.col("last_seen").alias("_known")).limit(0)
+        change = states.join(known, R.KEY, "left").agg(
+            F.count("*").alias("day_keys"), F.count_if(F.col("_known").isNull()).alias("inserted"),
+            F.count_if(F.col("_known") < F.col("last_seen")).alias("raised")).first()
+        upsert_current(spark, states, table)
+        keys = spark.read.parquet(ST.latest_version_path(spark, table)).count()
+        runs.append((run, day, *change, keys))
+    return spark.createDataFrame(
+        runs, "run int, observed_date date, day_keys long, inserted long, raised long, table_keys long")
 
 
 def fdns_load_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -150,6 +182,23 @@ def domains_by_mail_host(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pivots.domains_by_response(history(Tables(spark, tables_dir)), "MX")
 
 
+def pivot_from_hosts(spark: SparkSession, tables_dir: str,
+                     hosts: list[tuple[str, str]] = P.PIVOT_HOSTS) -> DataFrame:
+    """All domains that ever used one of the given (record type, host) pairs,
+    from the history copy in response order, where a filter on the response
+    skips most row groups."""
+    t, raw = _raw(spark, tables_dir)
+    root = work_dir(spark, "pivot_from_hosts")
+    store_history(spark, R.normalize_records(raw, t.matcher), root, raw_slices(raw), ["by_response"])
+    return pivots.domains_of_hosts(read_stored_history(spark, root, "by_response"), hosts)
+
+
+def ns_change_alerts(spark: SparkSession, tables_dir: str, parking: str = P.PARKING_PROVIDER) -> DataFrame:
+    """Domains whose nameservers moved to a parking provider or to a provider never seen before."""
+    t = Tables(spark, tables_dir)
+    return pivots.ns_change_alerts(_zonefile_profiles(t), t.matcher, parking)
+
+
 def top_shared_ips(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pivots.top_shared_responses(history(Tables(spark, tables_dir)), "A", 5)
 
@@ -232,8 +281,7 @@ def _stored(spark: SparkSession, tables_dir: str, job: str) -> tuple[str, DataFr
     t, raw = _raw(spark, tables_dir)
     root = work_dir(spark, job)
     store = f"{root}/by_apex"
-    ST.replace_history_slices(spark, R.normalize_records(raw, t.matcher), store, raw_slices(raw),
-                              ["apex", "query_type", "response"])
+    store_history(spark, R.normalize_records(raw, t.matcher), root, raw_slices(raw), ["by_apex"])
     return store, ST.read_history(spark, store, STORED_RECORDS)
 
 
@@ -374,19 +422,12 @@ def run_target_day(
     slices = sorted({(source, target) for _, source, _ in picks})
     loaded_sources = [source for source, _ in slices]
     hist = f"{root}/history"
-    ST.replace_history_slices(spark, recs, f"{hist}/by_apex", slices, ["apex", "query_type", "response"])
+    store_history(spark, recs, hist, slices)
     schema = T.StructType(STORED_RECORDS.fields + [T.StructField("data_date", T.DateType())])
-    written = ST.read_history(spark, f"{hist}/by_apex", schema).where(F.col("observed_date") == F.lit(target))
-    ST.replace_history_slices(spark, written.where(F.col("source").isin(loaded_sources)).drop("month"),
-                              f"{hist}/by_response", slices, ["response", "query_type", "apex"])
     loaded = ST.read_history(spark, f"{hist}/by_apex", schema).where(F.col("observed_date") == F.lit(target))
     loaded = loaded.where(F.col("source").isin(loaded_sources))
 
-    cur_root = f"{root}/current"
-    prev = ST.latest_version_path(spark, cur_root)
-    current = spark.read.parquet(prev) if prev else None
-    merged = R.merge_current(current, R.daily_states(loaded))
-    merged.write.mode("overwrite").parquet(ST.new_version(spark, cur_root))
+    upsert_current(spark, R.daily_states(loaded), f"{root}/current")
 
     R.load_summary(loaded).write.mode("overwrite").parquet(f"{root}/load_summary/observed_date={target.isoformat()}")
 

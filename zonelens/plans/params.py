@@ -28,3 +28,10 @@ SEARCH_SUBSTRING = "norvexa"
 SEARCH_FUZZY_WORD = "quillpay"
 SEARCH_FUZZY_MAX_DISTANCE = 2
 SEARCH_FUZZY_LIMIT = 100
+SEARCH_EXACT = "norvexa-login.com"
+SEARCH_ENDING = ".co.uk"
+SEARCH_TLDS = ("com", "se", "ch")
+# Hosts an investigator pivots from: record type and response.
+PIVOT_HOSTS = [("A", "212.40.7.10"), ("NS", "ns1.parkwyse.net"), ("MX", "mx1.mailwyre.net")]
+# Provider whose nameservers mean that a domain is parked.
+PARKING_PROVIDER = "parkwyse.net"

@@ -6,7 +6,7 @@ Plain Parquet has no MERGE or transaction, so:
 * a slice (one source and day) is replaced with Spark's dynamic partition
   overwrite, and a slice that must end up empty (an empty reload, an expired
   or archived day) is overwritten with an empty frame, so a rerun is
-  harmless; the library itself never deletes files;
+  harmless;
 * an update (current state, enriched documents) writes a new version
   directory and never overwrites the path it reads from;
 * files are clustered (range-partitioned, then sorted within files) so that
@@ -19,7 +19,6 @@ import datetime as dt
 from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,13 +61,14 @@ def write_clustered(
 ) -> None:
     """Write ``df`` partitioned by ``partition_by`` with files clustered on
     ``sort_by``: rows are range-partitioned on the partition columns plus the
-    sort key, then sorted within each file. ``mode="overwrite"`` replaces
+    whole sort key, so that one busy first key spreads over several tasks,
+    then sorted within each file. ``mode="overwrite"`` replaces
     only the partitions present in ``df`` (dynamic partition overwrite).
 
     Without ``files_per_partition`` the number of ranges follows
     ``spark.sql.shuffle.partitions`` and adaptive execution merges small
     ones, so task size follows the data rather than the core count."""
-    cols = [F.col(c) for c in partition_by + sort_by[:1]]
+    cols = [F.col(c) for c in partition_by + sort_by]
     ranged = df.repartitionByRange(files_per_partition, *cols) if files_per_partition else df.repartitionByRange(*cols)
     (
         ranged.sortWithinPartitions(*partition_by, *sort_by)
@@ -97,20 +97,15 @@ def replace_history_slices(
 
     Slices with new rows are replaced by a dynamic partition overwrite, for
     every basis at once; named slices without new rows are overwritten with
-    an empty slice. Running the same load twice leaves the same content."""
-    # Range partitioning samples its input before the write; keeping the rows
-    # (memory, spilling to disk) avoids computing them twice. Rows the caller
-    # already keeps are used as they are.
-    kept = records.storageLevel != StorageLevel.NONE and "month" in records.columns
-    rows = records if kept else with_month(records).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_clustered(rows, root, HISTORY_PARTITIONS, sort_by, mode="overwrite")
-        written = {(r["source"], r["observed_date"])
-                   for r in rows.select("source", "observed_date").distinct().collect()}
-        drop_history_slices(spark, root, [sd for sd in slices if sd not in written], rows)
-    finally:
-        if not kept:
-            rows.unpersist()
+    an empty slice. Running the same load twice leaves the same content.
+
+    ``records`` are read more than once (range partitioning samples them
+    first), so they should come from storage."""
+    rows = with_month(records)
+    write_clustered(rows, root, HISTORY_PARTITIONS, sort_by, mode="overwrite")
+    written = {(r["source"], r["observed_date"])
+               for r in rows.select("source", "observed_date").distinct().collect()}
+    drop_history_slices(spark, root, [sd for sd in slices if sd not in written], rows)
 
 
 def read_history(spark: SparkSession, root: str, schema=None) -> DataFrame:
@@ -137,10 +132,12 @@ def drop_history_slices(spark: SparkSession, root: str, slices: Iterable[tuple[s
 def overwrite_partitions(df: DataFrame, root: str, partition_by: list[str], sort_by: list[str] | None = None) -> None:
     """Replace exactly the partitions present in ``df`` (dynamic overwrite).
 
-    An empty ``df`` replaces nothing."""
+    An empty ``df`` replaces nothing. With ``sort_by``, rows are first brought
+    together by partition, large partitions split and small ones joined, so
+    the number of files doesn't multiply with the number of tasks."""
     out = df
     if sort_by:
-        out = out.sortWithinPartitions(*partition_by, *sort_by)
+        out = out.hint("rebalance", *map(F.col, partition_by)).sortWithinPartitions(*partition_by, *sort_by)
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
