@@ -20,8 +20,8 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
-    return near_duplicates.drop_near_duplicates(docs)
+    """One document of each group whose texts are linked by 80 % or more of common shingles."""
+    return near_duplicates.drop_near_duplicates(docs, percent=80)
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+import corpus_pipeline
 from llm_rows import ODD_ROWS
 from zonelens.llm.decontamination import drop_contaminated, find_items
 from zonelens.llm.near_duplicates import drop_near_duplicates, near_duplicates
@@ -30,10 +31,10 @@ def made_up_texts(seed, groups=12, copies=12):
     return texts
 
 
-def smallest_reachable(sets):
+def smallest_reachable(sets, percent=85):
     label = {i: i for i in sets}
     links = [(i, j) for i in sets for j in sets if i < j and sets[i]
-             and 100 * len(sets[i] & sets[j]) >= 85 * len(sets[i] | sets[j])]
+             and 100 * len(sets[i] & sets[j]) >= percent * len(sets[i] | sets[j])]
     for _ in sets:
         for i, j in links:
             label[i] = label[j] = min(label[i], label[j])
@@ -53,6 +54,23 @@ def test_components_match_all_pairs(documents, groups, copies):
     assert kept.columns == documents([]).columns
 
 
+@pytest.mark.parametrize("groups, copies", [(12, 12), (2, 90)])
+def test_similarity_can_be_chosen(documents, groups, copies):
+    texts = dict(enumerate(made_up_texts(groups + 20, groups, copies), 100))
+    sets = {i: shingles(t) for i, t in texts.items()}
+    expected = smallest_reachable(sets, 80)
+    assert expected != smallest_reachable(sets)
+    kept = drop_near_duplicates(documents(texts.items()), percent=80)
+    assert sorted(r.doc_id for r in kept.collect()) == sorted(set(expected.values()))
+
+
+def test_pipeline_drops_from_four_fifths(spark, documents):
+    words = [f"w{i}" for i in range(94)]
+    # 90 shingles each, 81 of them common: 81 of 99 is between 80 and 85 %.
+    docs = documents([(1, " ".join(words)), (2, " ".join([*words[:85], *(f"v{i}" for i in range(9))]))])
+    assert [r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()] == [1]
+
+
 def test_odd_rows_are_linked_with_nothing(documents):
     rows = near_duplicates(documents(ODD_ROWS)).collect()
     assert len(rows) == len(ODD_ROWS)

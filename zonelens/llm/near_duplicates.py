@@ -28,11 +28,11 @@ from zonelens.llm.components import components
 from zonelens.llm.text import as_bytes, mix, shingle_hashes
 from zonelens.plans.catalog import work_dir
 
-SIMILAR_PERCENT = 85
 TREES = 20
 DEPTH = 10
-MIN_DEPTH = 4
 NEIGHBOURS = 4
+#: How likely a pair of just the wanted similarity may lack a common prefix in every tree.
+MISSED = 1e-6
 
 _FACTORS = (mix(np.arange(1, TREES * DEPTH + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 _CHUNK = 4_096
@@ -79,9 +79,15 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _shortest_prefix(percent: int) -> int:
+    """The most values that a pair of this similarity still shares in some tree."""
+    fitting = [d for d in range(1, DEPTH + 1) if (1 - (percent / 100) ** d) ** TREES <= MISSED]
+    return max(fitting, default=1)
+
+
+def _neighbours(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[pa.RecordBatch]:
     """Pairs of nodes that follow each other within ``NEIGHBOURS`` places and
-    share ``MIN_DEPTH`` values; a node without partner marks a dense region."""
+    share ``depth`` values; a node without partner marks a dense region."""
     keys, nodes = np.empty((0, _KEY_BYTES), np.uint8), np.empty(0, object)
     for batch in batches:
         own = b"".join(batch.column("key").to_pylist())
@@ -90,7 +96,7 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         nodes = np.concatenate((nodes[-NEIGHBOURS - 1 :], fresh))
         a, b = [], []
         for step in range(1, NEIGHBOURS + 2):
-            prefix = 1 + 4 * MIN_DEPTH
+            prefix = 1 + 4 * depth
             near = (keys[:-step, :prefix] == keys[step:, :prefix]).all(axis=1)
             near[: max(0, len(near) - len(fresh))] = False  # paired with the batch before
             at = np.flatnonzero(near)
@@ -104,27 +110,28 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(a, pa.binary()), pa.array(b, pa.binary())], names=["a", "b"])
 
 
-def _similar(shared: Column, size_a: Column, size_b: Column) -> Column:
-    return shared * 100 >= (size_a + size_b - shared) * SIMILAR_PERCENT
+def _similar(shared: Column, size_a: Column, size_b: Column, percent: int) -> Column:
+    return shared * 100 >= (size_a + size_b - shared) * percent
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full shingle sets are similar enough."""
     a = sets.select(F.col("node").alias("a"), F.col("shingles").alias("set_a"))
     b = sets.select(F.col("node").alias("b"), F.col("shingles").alias("set_b"))
     shared = F.size(F.array_intersect("set_a", "set_b"))
-    return pairs.join(b, "b").join(a, "a").where(_similar(shared, F.size("set_a"), F.size("set_b"))).select("a", "b")
+    similar = _similar(shared, F.size("set_a"), F.size("set_b"), percent)
+    return pairs.join(b, "b").join(a, "a").where(similar).select("a", "b")
 
 
-def _hidden_pairs(sets: DataFrame, found: DataFrame) -> DataFrame:
+def _hidden_pairs(sets: DataFrame, found: DataFrame, percent: int) -> DataFrame:
     """Pairs of different components that share one of their rarest shingles.
 
     A set of n shingles can only be similar to one that holds any of its
-    n - ceil(0.85 n) + 1 rarest, in one common order of rarity. The rarest
+    n - ceil(n * percent / 100) + 1 rarest, in one common order of rarity. The rarest
     that both hold must also leave enough more common ones behind it, in
     either set, for the overlap that the two sizes ask for."""
     size = F.size("shingles")
-    prefix = size - F.ceil(size * SIMILAR_PERCENT / 100) + 1
+    prefix = size - F.ceil(size * percent / 100) + 1
     listed = sets.select("node", size.alias("size"), prefix.alias("prefix"), F.explode("shingles").alias("shingle"))
     rarity = listed.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
     place = F.row_number().over(W.partitionBy("node").orderBy(F.desc("holders"), "shingle"))
@@ -140,17 +147,17 @@ def _hidden_pairs(sets: DataFrame, found: DataFrame) -> DataFrame:
     a, b = labelled.alias("a"), labelled.alias("b")
     return (
         a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.component") < F.col("b.component"))
-               & (F.least("a.place", "b.place") * (100 + SIMILAR_PERCENT)
-                  >= (F.col("a.size") + F.col("b.size")) * SIMILAR_PERCENT))
+               & (F.least("a.place", "b.place") * (100 + percent)
+                  >= (F.col("a.size") + F.col("b.size")) * percent))
         .select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
     )
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every row.
 
     Documents are linked when their sets of five-word shingles (A-Z folded)
-    overlap by at least 85 %; a component's id is the smallest doc_id that
+    overlap by at least ``percent`` %; a component's id is the smallest doc_id that
     links lead to, and the document of that id is kept. A text of fewer than
     five words is one shingle. A null, empty or blank text is linked with
     nothing. A row with a null doc_id has no component and is kept; rows that
@@ -158,6 +165,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     is. An empty table gives no rows."""
     spark = docs.sparkSession
     path = work_dir(spark, "near_duplicates")
+    depth = _shortest_prefix(percent)
     rows = docs.select("doc_id", "text")
     rows.mapInArrow(_sketch, "doc_id long, n_shingles long, node binary, signature binary").write.parquet(path)
     sketches = spark.read.parquet(path)
@@ -175,7 +183,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     )
     near = (
         order.repartitionByRange("key", "node").sortWithinPartitions("key", "node")
-        .mapInArrow(_neighbours, "a binary, b binary")
+        .mapInArrow(lambda batches: _neighbours(batches, depth), "a binary, b binary")
         .select(F.when(F.col("b") < F.col("a"), F.col("b")).otherwise(F.col("a")).alias("a"),
                 F.greatest("a", "b").alias("b"), F.col("b").isNull().alias("dense"))
         .distinct().checkpoint()
@@ -186,11 +194,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     wanted = used.join(firsts, "node").select(F.col("first_id").alias("doc_id")).distinct()
     sets = rows.join(wanted, "doc_id", "left_semi").mapInArrow(_sets, "node binary, shingles array<long>").checkpoint()
 
-    links = _confirmed(pairs, sets).checkpoint()
+    links = _confirmed(pairs, sets, percent).checkpoint()
     dense = near.where("dense").select(F.col("a").alias("node"))
     if not dense.isEmpty():
-        hidden = _hidden_pairs(sets.join(dense, "node", "left_semi"), components(links))
-        links = links.union(_confirmed(hidden, sets)).checkpoint()
+        hidden = _hidden_pairs(sets.join(dense, "node", "left_semi"), components(links), percent)
+        links = links.union(_confirmed(hidden, sets, percent)).checkpoint()
     found = components(links).join(firsts, "node")
     ids = found.groupBy("component").agg(F.min("first_id").alias("linked_id"))
     linked = found.join(ids, "component").select("node", "linked_id")
@@ -205,7 +213,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     )
 
 
-def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     """``docs`` with one document of each group of near-duplicates, all columns kept."""
-    dropped = near_duplicates(docs).where(~F.col("kept")).select(F.col("doc_id").alias("_dropped")).distinct()
+    dropped = near_duplicates(docs, percent).where(~F.col("kept")).select(F.col("doc_id").alias("_dropped")).distinct()
     return docs.join(dropped, docs["doc_id"] == dropped["_dropped"], "left_anti")

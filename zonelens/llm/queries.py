@@ -104,7 +104,7 @@ def judge_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def link_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: its group of near-duplicates and whether it is the one kept."""
-    return near_duplicates.near_duplicates(_table(spark, tables_dir, "documents"))
+    return near_duplicates.near_duplicates(_table(spark, tables_dir, "documents"), percent=85)
 
 
 def encode_and_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
