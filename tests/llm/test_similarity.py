@@ -1,6 +1,7 @@
 """Near-duplicates and benchmark search against brute force over word shingles."""
 
 import random
+from collections import Counter
 
 import pytest
 
@@ -96,11 +97,21 @@ def test_items_match_exact_containment(spark, documents):
     found = find_items(documents(docs.items()), table)
     assert {(r.doc_id, r.item_id) for r in found.collect()} == expected
     left = drop_contaminated(documents([*docs.items(), *ODD_ROWS]), table)
-    assert left.count() == len(docs) + len(ODD_ROWS) - len(documents_held(expected))
+    held = {d for d, _ in expected}
+    clean = [(i, text) for i, text in docs.items() if i not in held]
+    assert Counter((row.doc_id, row.text) for row in left.collect()) == Counter([*clean, *ODD_ROWS])
     assert find_items(documents(docs.items()), table.limit(0)).count() == 0
 
 
-def documents_held(pairs):
-    """How many rows go: documents that hold an item, and odd rows of the same id."""
-    held = {d for d, _ in pairs}
-    return [*held, *(i for i, _ in ODD_ROWS if i in held)]
+def test_rows_are_judged_by_their_own_text(spark, documents):
+    one, two, three = (" ".join(f"{side}{i}" for i in range(40)) for side in "abc")
+    rows = [(5, one), (7, one), (7, two), (None, three), (None, three), (None, one), (9, three + " end"), (8, two),
+            (4, "short"), (4, "short"), (None, None), (None, None)]
+    kept = drop_near_duplicates(documents(rows))
+    assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter(
+        [(5, one), (7, two), (9, three + " end"), (4, "short"), (None, None), (None, None)])
+    nameless = drop_near_duplicates(documents([(None, one), (None, one), (None, one + " end"), (None, two)]))
+    assert sorted(r.text[0] for r in nameless.collect()) == ["a", "b"]
+    items = spark.createDataFrame([(1, one)], "item_id long, text string")
+    clean = drop_contaminated(documents(rows), items)
+    assert Counter((r.doc_id, r.text) for r in clean.collect()) == Counter(row for row in rows if row[1] != one)

@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonelens.llm.text import as_bytes, mix, shingle_hashes
@@ -99,6 +99,19 @@ class ItemIndex:
                 yield text, item, int(np.isin(self.sets[item][1], own, assume_unique=True).sum())
 
 
+def _blocks(items: DataFrame) -> Iterator[list[tuple[int, bytes]]]:
+    """The distinct items in blocks for one pass each; one empty block if there are none."""
+    texts = items.where(F.octet_length("text") > 0).select("item_id", F.col("text").cast("binary").alias("text"))
+    block, size = [], 0
+    for row in texts.distinct().orderBy("item_id", "text").toLocalIterator():
+        block.append((row["item_id"], bytes(row["text"])))
+        size += len(row["text"])
+        if size >= ITEM_BYTES_PER_PASS:
+            yield block
+            block, size = [], 0
+    yield block
+
+
 def find_items(docs: DataFrame, items: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Pairs of ``doc_id`` and ``item_id`` where the document holds the item.
 
@@ -110,18 +123,10 @@ def find_items(docs: DataFrame, items: DataFrame, threshold: float = 0.8) -> Dat
     empty. Items travel to the tasks in blocks of at most
     ``ITEM_BYTES_PER_PASS`` bytes of text, with one pass over the documents
     for each block, so any number of items can be searched."""
-    texts = items.where(F.octet_length("text") > 0).select("item_id", F.col("text").cast("binary").alias("text"))
-    found, block, size = [], [], 0
-    for row in texts.distinct().orderBy("item_id", "text").toLocalIterator():
-        block.append((row["item_id"], bytes(row["text"])))
-        size += len(row["text"])
-        if size >= ITEM_BYTES_PER_PASS:
-            found.append(_find_block(docs, block, threshold))
-            block, size = [], 0
-    found.append(_find_block(docs, block, threshold))
-    out = found[0]
-    for part in found[1:]:
-        out = out.unionByName(part)
+    out = None
+    for block in _blocks(items):
+        found = _find_block(docs, block, threshold)
+        out = found if out is None else out.unionByName(found)
     return out.distinct()
 
 
@@ -143,9 +148,25 @@ def _find_block(docs: DataFrame, items: list[tuple[int, bytes]], threshold: floa
     return docs.select("doc_id", "text").mapInArrow(search, FOUND)
 
 
+def _holds_item(items: list[tuple[int, bytes]], threshold: float) -> Column:
+    """Whether the row's own text holds any of the items."""
+
+    @F.arrow_udf("boolean")
+    def holds(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        index = ItemIndex(items)
+        for texts in batches:
+            held = np.zeros(len(texts), bool)
+            for text, item, shared in index.search(as_bytes(texts)):
+                held[text] |= shared >= threshold * len(index.sets[item][1])
+            yield pa.array(held)
+
+    return holds("text")
+
+
 def drop_contaminated(docs: DataFrame, items: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """``docs`` without the rows whose doc_id holds an item; columns stay as they are.
+    """``docs`` without the rows whose text holds an item; columns stay as they are.
 
-    Rows with a null doc_id can't be told apart and go only together."""
-    holding = find_items(docs, items, threshold).select(F.col("doc_id").alias("_holding")).distinct()
-    return docs.join(holding, docs["doc_id"].eqNullSafe(holding["_holding"]), "left_anti")
+    Every row is judged by its own text, whatever its doc_id."""
+    for block in _blocks(items):
+        docs = docs.where(~_holds_item(block, threshold))
+    return docs

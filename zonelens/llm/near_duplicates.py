@@ -58,11 +58,12 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(
             [
                 batch.column("doc_id"),
+                batch.column("_row_key"),
                 pa.array(map(len, sets), pa.int64()),
                 pa.array([_node(s) if len(s) else None for s in sets], pa.binary()),
                 pa.array([_signature(s) if len(s) else None for s in sets], pa.binary()),
             ],
-            names=["doc_id", "n_shingles", "node", "signature"],
+            names=["doc_id", "_row_key", "n_shingles", "node", "signature"],
         )
 
 
@@ -153,24 +154,36 @@ def _hidden_pairs(sets: DataFrame, found: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
-    """``doc_id, n_shingles, component_id, kept`` for every row.
+def _row_key() -> Column:
+    """A key of a row's id and text, also for a null id; only rows equal in both share it."""
+    return F.unhex(F.md5(F.concat(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.lit(":"), F.col("text"))))
 
-    Documents are linked when their sets of five-word shingles (A-Z folded)
-    overlap by at least ``percent`` %; a component's id is the smallest doc_id that
-    links lead to, and the document of that id is kept. A text of fewer than
-    five words is one shingle. A null, empty or blank text is linked with
-    nothing. A row with a null doc_id has no component and is kept; rows that
-    repeat a doc_id are judged by their own text, and all are kept if the id
-    is. An empty table gives no rows."""
+
+def _one_of_each(rows: DataFrame, repeated: DataFrame) -> DataFrame:
+    """``rows`` with one row of each ``_row_key`` that ``repeated`` lists; only those rows are shuffled."""
+    if repeated.isEmpty():
+        return rows
+    single = rows.join(repeated, "_row_key", "left_anti")
+    return single.unionByName(rows.join(repeated, "_row_key", "left_semi").dropDuplicates(["_row_key"]))
+
+
+def _grouped(docs: DataFrame, percent: int, linkable: Column) -> DataFrame:
+    """``doc_id, _row_key, n_shingles, first`` for every row, where ``first`` is
+    the row (``no_id, doc_id, _row_key``) of smallest doc_id in its group.
+
+    Rows that aren't ``linkable`` lead to no others; ``first`` is null for
+    texts without words."""
     spark = docs.sparkSession
     path = work_dir(spark, "near_duplicates")
     depth = _shortest_prefix(percent)
-    rows = docs.select("doc_id", "text")
-    rows.mapInArrow(_sketch, "doc_id long, n_shingles long, node binary, signature binary").write.parquet(path)
+    rows = docs.select("doc_id", "text", _row_key().alias("_row_key"))
+    rows.mapInArrow(
+        _sketch, "doc_id long, _row_key binary, n_shingles long, node binary, signature binary"
+    ).write.parquet(path)
     sketches = spark.read.parquet(path)
-    nodes = sketches.where(F.col("node").isNotNull() & F.col("doc_id").isNotNull()).groupBy("node").agg(
-        F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("size"), F.first("signature").alias("signature")
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row_key")
+    nodes = sketches.where(F.col("node").isNotNull() & linkable).groupBy("node").agg(
+        F.min(row).alias("first_row"), F.first("signature").alias("signature")
     )
 
     tree = F.explode(F.sequence(F.lit(0), F.lit(TREES - 1)))
@@ -188,11 +201,13 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
                 F.greatest("a", "b").alias("b"), F.col("b").isNull().alias("dense"))
         .distinct().checkpoint()
     )
-    firsts = nodes.select("node", "first_id")
+    firsts = nodes.select("node", "first_row")
     pairs = near.where("not dense").select("a", "b")
     used = near.select(F.col("a").alias("node")).union(near.select(F.col("b").alias("node"))).distinct()
-    wanted = used.join(firsts, "node").select(F.col("first_id").alias("doc_id")).distinct()
-    sets = rows.join(wanted, "doc_id", "left_semi").mapInArrow(_sets, "node binary, shingles array<long>").checkpoint()
+    wanted = used.join(firsts, "node").select(F.col("first_row._row_key").alias("_row_key"))
+    repeated = sketches.join(wanted, "_row_key", "left_semi").groupBy("_row_key").count().where("count > 1")
+    texts = _one_of_each(rows.join(wanted, "_row_key", "left_semi"), repeated.select("_row_key"))
+    sets = texts.mapInArrow(_sets, "node binary, shingles array<long>").checkpoint()
 
     links = _confirmed(pairs, sets, percent).checkpoint()
     dense = near.where("dense").select(F.col("a").alias("node"))
@@ -200,20 +215,42 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
         hidden = _hidden_pairs(sets.join(dense, "node", "left_semi"), components(links), percent)
         links = links.union(_confirmed(hidden, sets, percent)).checkpoint()
     found = components(links).join(firsts, "node")
-    ids = found.groupBy("component").agg(F.min("first_id").alias("linked_id"))
-    linked = found.join(ids, "component").select("node", "linked_id")
-    groups = firsts.join(linked, "node", "left").select(
-        "node", F.coalesce("linked_id", "first_id").alias("group_id")
+    linked = found.join(found.groupBy("component").agg(F.min("first_row").alias("linked_row")), "component")
+    groups = firsts.join(linked.select("node", "linked_row"), "node", "left").select(
+        "node", F.coalesce("linked_row", "first_row").alias("first")
     )
-    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("group_id", "doc_id"))
+    return sketches.select("doc_id", "_row_key", "n_shingles", "node").join(groups, "node", "left").drop("node")
+
+
+def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
+    """``doc_id, n_shingles, component_id, kept`` for every row.
+
+    Documents are linked when their sets of five-word shingles (A-Z folded)
+    overlap by at least ``percent`` %; a component's id is the smallest doc_id that
+    links lead to, and the document of that id is kept. A text of fewer than
+    five words is one shingle. A null, empty or blank text is linked with
+    nothing. A row with a null doc_id has no component and is kept; rows that
+    repeat a doc_id are judged by their own text, and all are kept if the id
+    is. An empty table gives no rows."""
+    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("first.doc_id", "doc_id"))
     return (
-        sketches.select("doc_id", "n_shingles", "node").join(groups, "node", "left")
+        _grouped(docs, percent, linkable=F.col("doc_id").isNotNull())
         .select("doc_id", "n_shingles", component.alias("component_id"))
         .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
     )
 
 
 def drop_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
-    """``docs`` with one document of each group of near-duplicates, all columns kept."""
-    dropped = near_duplicates(docs, percent).where(~F.col("kept")).select(F.col("doc_id").alias("_dropped")).distinct()
-    return docs.join(dropped, docs["doc_id"] == dropped["_dropped"], "left_anti")
+    """``docs`` with one row of each group of near-duplicates, all columns kept.
+
+    Every row is judged by its own text, whether its doc_id is null, repeated
+    or unique. The row of smallest doc_id stays; rows without words all stay."""
+    path = work_dir(docs.sparkSession, "near_duplicate_rows")
+    first = F.col("first._row_key")
+    rows = _grouped(docs, percent, linkable=F.lit(True)).where(first.isNotNull())
+    rows.groupBy("_row_key").agg(F.first(F.col("_row_key") == first).alias("kept"), F.count("*").alias("n")).where(
+        "not kept or n > 1"
+    ).write.parquet(path)
+    marked = docs.sparkSession.read.parquet(path)
+    left = docs.withColumn("_row_key", _row_key()).join(marked.where("not kept"), "_row_key", "left_anti")
+    return _one_of_each(left, marked.where("kept").select("_row_key")).select(*docs.columns)
