@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonelens.llm import (
-    bpe, decontamination, language_model, languages, near_duplicates, quality, secrets, sharding, tokens, urls,
+    bpe, decontamination, language_model, languages, near_duplicates, quality, secrets, sharding, tokens, urls, whitening,
 )
 
 #: Rules on hosts and the start of paths; the longest that fits a url decides.
@@ -124,3 +124,25 @@ def find_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decontamination.find_items(
         _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark")
     )
+
+
+def whiten_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per embedding and leading component: its whitened value and how much the component explains.
+
+    Entries are put on a grid of 1/1024 first, so that counts and sums are exact."""
+    finite = lambda c: F.abs(c) < F.lit(float("inf"))
+    grid = F.transform("embedding", lambda c: F.when(finite(c), F.floor(c.cast("double") * 1024).cast("double") + 100_000))
+    vectors = _table(spark, tables_dir, "embeddings").select("vec_id", grid.alias("embedding"))
+    columns = "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
+    model = whitening.fit(vectors)
+    if model is None:
+        return spark.createDataFrame([], columns)
+    rows = whitening.whiten(vectors, model)
+    error = whitening.identity_error(rows, len(model.variances))
+    explained = F.element_at(F.array(*map(F.lit, model.explained)), F.col("component"))
+    return rows.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).withColumn(
+        "component", F.col("place") + 1
+    ).select(
+        "vec_id", "component", F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
+        explained.alias("explained"), F.lit(error).alias("identity_error"),
+    )
