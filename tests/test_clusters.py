@@ -4,7 +4,7 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from table_folders import data_dir
 from zonelens.operators.clusters import shared_infrastructure_clusters
 from zonelens.plans.catalog import Tables
 from zonelens.plans.fdns import history

@@ -163,7 +163,7 @@ def test_scoring_rules_and_bands(spark):
 
 
 def test_consolidated_documents_match_plain_join(spark):
-    from conftest import data_dir
+    from table_folders import data_dir
     from zonelens.plans import corpus as PC
     from zonelens.plans import ct as PCT
     from zonelens.plans.catalog import Tables

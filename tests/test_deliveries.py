@@ -2,7 +2,7 @@
 
 from collections import Counter
 
-from conftest import data_dir
+from table_folders import data_dir
 from zonelens.plans import deliveries, fdns, network
 
 

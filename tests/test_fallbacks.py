@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from table_folders import data_dir
 from zonelens.functions.ipv4 import ipv4_to_long
 from zonelens.operators import brands as BR
 from zonelens.operators import netblocks as NB

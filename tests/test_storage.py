@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from table_folders import data_dir
 from zonelens.operators import records as R
 from zonelens.plans import corpus as PC
 from zonelens.plans import fdns as PF
