@@ -1,10 +1,11 @@
-"""Whitening of embeddings against numpy's own decomposition."""
+"""Whitening and links of embeddings against numpy and all pairs."""
 
 import numpy as np
 import pytest
 
-from zonelens.llm import queries
+from zonelens.llm import queries, similar_vectors
 from zonelens.llm.eigen import eigenvalues_below, leading_eigenpairs, tridiagonalise
+from zonelens.llm.similar_vectors import link_similar
 from zonelens.llm.whitening import fit, identity_error, whiten
 
 SCHEMA = "vec_id long, embedding array<float>, total string"
@@ -69,3 +70,46 @@ def test_whitened_table(spark, tmp_path):
     grid = np.floor(1024 * made.astype(np.float32).astype(float)).astype(np.int64) + 100_000
     apart = ((60 * grid - grid.sum(axis=0)) ** 2).sum(axis=1)
     assert all(r.deviation == apart[r.vec_id] and r.n == 60 and r.identity_error < 1e-4 for r in rows)
+
+
+def by_all_pairs(vectors, similarity=0.9):
+    """Number of links and smallest reachable id of each vector."""
+    usable = {i for i, v in vectors.items() if v is not None and len(v) == 16 and None not in v
+              and np.isfinite(v).all() and any(v)}
+    ids = sorted(usable)
+    matrix = np.array([vectors[i] for i in ids], np.float32).astype(float)
+    matrix /= np.linalg.norm(matrix, axis=1)[:, None]
+    linked = matrix @ matrix.T >= similarity
+    label = np.array(ids)
+    for _ in ids:
+        label = np.where(linked, label, max(ids)).min(axis=1)
+    found = {i: (int(n) - 1, int(c)) for i, n, c in zip(ids, linked.sum(axis=1), label)}
+    return {i: found.get(i, (0, i)) for i in vectors}
+
+
+@pytest.mark.parametrize("block", [2_000, 50])
+def test_links_match_all_pairs(spark, monkeypatch, block):
+    monkeypatch.setattr(similar_vectors, "BLOCK", block)
+    r = np.random.default_rng(4)
+    vectors = {}
+    for copies, noise in ((300, 0.08), (60, 0.2), (40, 0.33), (2, 0.1), (1, 0)) + ((1, 0),) * 300:
+        centre = r.standard_normal(16)
+        for _ in range(copies):
+            vectors[len(vectors) * 3 - 500] = (centre + noise * r.standard_normal(16)).tolist()
+    copied = vectors[-500]
+    vectors |= {9_000 + i: copied for i in range(30)}
+    vectors |= {1: None, 2: [0.0] * 16, 4: [float("nan")] + copied[1:], 5: [None] + copied[1:], 7: [], 8: copied[:3]}
+    vectors[10] = [1e30 * x for x in copied]
+    table = spark.createDataFrame([(i, v, "x") for i, v in vectors.items()], SCHEMA).repartition(6)
+    found = {r.vec_id: r for r in link_similar(table).collect()}
+    expected = by_all_pairs(vectors)
+    assert {i: (r.n_links, r.component_id) for i, r in found.items()} == expected
+    assert all(r.kept == (r.vec_id == r.component_id) for r in found.values())
+
+
+def test_links_of_odd_tables(spark):
+    table = spark.createDataFrame([(None, [1.0, 2.0], ""), (None, [1.0, 2.0], ""), (3, [2.0, 1.0], ""), (3, [-2.0, 1.0], "")], SCHEMA)
+    rows = sorted((str(r.vec_id), r.n_links, str(r.component_id), r.kept) for r in link_similar(table).collect())
+    assert rows == [("3", 0, "3", True), ("3", 0, "3", True), ("None", 1, "None", True), ("None", 1, "None", True)]
+    assert link_similar(table.limit(0)).count() == 0
+    assert [r.n_links for r in link_similar(spark.createDataFrame([(1, None, "")], SCHEMA)).collect()] == [0]

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonelens.llm import (
-    bpe, decontamination, language_model, languages, near_duplicates, quality, secrets, sharding, tokens, urls, whitening,
+    bpe, decontamination, language_model, languages, near_duplicates, quality, secrets, sharding, similar_vectors,
+    tokens, urls, whitening,
 )
 
 #: Rules on hosts and the start of paths; the longest that fits a url decides.
@@ -146,3 +147,8 @@ def whiten_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
         "vec_id", "component", F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
         explained.alias("explained"), F.lit(error).alias("identity_error"),
     )
+
+
+def link_similar_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per embedding: how many others it links with, its group, and whether it is the one kept."""
+    return similar_vectors.link_similar(_table(spark, tables_dir, "embeddings"), similarity=0.9)
