@@ -58,15 +58,42 @@ def work_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/zonelens/{job}/{uuid.uuid4().hex}"
 
 
+class Scratch:
+    """Intermediate tables of one run, in a fresh folder under the shared
+    checkpoint folder.
+
+    Writing a table cuts its lineage, like a checkpoint, but computes it only
+    once."""
+
+    def __init__(self, spark: SparkSession, job: str):
+        self.spark = spark
+        self.root = work_dir(spark, job)
+        self.written: list[tuple[DataFrame, str]] = []
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        """``df``, written once and read back."""
+        path = f"{self.root}/{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        kept = self.spark.read.schema(df.schema).parquet(path)
+        self.written.append((kept, path))
+        return kept
+
+    def drop(self, *tables: DataFrame) -> None:
+        """Remove tables that this object wrote, by default all of them."""
+        tables = tables or [kept for kept, _ in self.written]
+        for kept, folder in self.written:
+            if any(kept is table for table in tables):
+                path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+                path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 @contextmanager
 def staged(df: DataFrame, job: str) -> Iterator[DataFrame]:
     """``df`` written once to shared storage, for steps that read it more than
     once or replace what it was read from. Its folder goes with the block."""
-    spark = df.sparkSession
-    folder = work_dir(spark, job)
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    scratch = Scratch(df.sparkSession, job)
+    kept = scratch.keep(df)
     try:
-        df.write.parquet(folder)
-        yield spark.read.parquet(folder)
+        yield kept
     finally:
-        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+        scratch.drop(kept)
