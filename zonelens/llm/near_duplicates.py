@@ -2,15 +2,17 @@
 
 Texts with the same set of five-word shingles are one node. Every node has a
 signature of MinHash values in each of several trees; a tree is the sorted
-order of its signatures. Nodes that stand close in a tree and share a long
-enough prefix are candidates. In a sparse region these are all nodes with the
-shortest prefix; the denser a region, the longer the prefix that neighbours
-share, so the depth adapts to the region and candidates stay linear in the
-number of nodes.
+order of its signatures. Candidates are neighbours in a tree with a common
+prefix. In a sparse region the shortest prefix is enough; where more nodes
+share it, it is lengthened until only a few do, so candidates stay linear in
+the number of nodes. Candidates whose set sizes or whole signatures rule out
+the wanted similarity are dropped before any shingle set is moved.
 
 A dense region can hide a similar pair behind closer neighbours. Its nodes are
 therefore compared once more, exactly, across the components found so far: two
 sets similar enough must share one of their rarest shingles (prefix filter).
+That goes in rounds. Each holder of a shingle first meets only the next few of
+other components; what links is merged before holders further away meet.
 """
 
 from __future__ import annotations
@@ -26,13 +28,17 @@ from pyspark.sql import functions as F
 
 from zonelens.llm.components import components
 from zonelens.llm.text import as_bytes, mix, shingle_hashes
-from zonelens.plans.catalog import work_dir
+from zonelens.plans.catalog import Scratch
 
 TREES = 20
 DEPTH = 10
 NEIGHBOURS = 4
 #: How likely a pair of just the wanted similarity may lack a common prefix in every tree.
 MISSED = 1e-6
+#: Standard deviations by which two signatures may agree less than expected of similar sets.
+DEVIATIONS = 7
+#: Holders of a shingle that meet in the first round; each further round covers so many times more.
+FIRST_HOLDERS = 8
 
 _FACTORS = (mix(np.arange(1, TREES * DEPTH + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 _CHUNK = 4_096
@@ -55,15 +61,17 @@ def _signature(shingles: np.ndarray) -> bytes:
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sets = [np.unique(shingle_hashes(t)) for t in as_bytes(batch.column("text"))]
+        signatures = [_signature(s) if len(s) else None for s in sets]
         yield pa.RecordBatch.from_arrays(
             [
                 batch.column("doc_id"),
                 batch.column("_row_key"),
                 pa.array(map(len, sets), pa.int64()),
                 pa.array([_node(s) if len(s) else None for s in sets], pa.binary()),
-                pa.array([_signature(s) if len(s) else None for s in sets], pa.binary()),
+                pa.array(signatures, pa.binary()),
+                pa.array([s and s[3::4] for s in signatures], pa.binary()),  # enough to count equal minima
             ],
-            names=["doc_id", "_row_key", "n_shingles", "node", "signature"],
+            names=["doc_id", "_row_key", "n_shingles", "node", "signature", "brief"],
         )
 
 
@@ -88,18 +96,27 @@ def _shortest_prefix(percent: int) -> int:
 
 def _neighbours(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[pa.RecordBatch]:
     """Pairs of nodes that follow each other within ``NEIGHBOURS`` places and
-    share ``depth`` values; a node without partner marks a dense region."""
+    share the region's prefix; a node without partner marks a dense region.
+
+    The prefix has ``depth`` values, and one more than a node shares with the
+    first one beyond those places. The next node needs only ``depth``."""
     keys, nodes = np.empty((0, _KEY_BYTES), np.uint8), np.empty(0, object)
     for batch in batches:
         own = b"".join(batch.column("key").to_pylist())
         keys = np.concatenate((keys[-NEIGHBOURS - 1 :], np.frombuffer(own, np.uint8).reshape(-1, _KEY_BYTES)))
         fresh = np.array(batch.column("node").to_pylist(), object)
         nodes = np.concatenate((nodes[-NEIGHBOURS - 1 :], fresh))
+        # One place per step and node: how many values it shares with the node so many places on.
+        shared = np.full((NEIGHBOURS + 2, len(keys)), -1)
+        for step in range(1, NEIGHBOURS + 2):
+            same = keys[:-step] == keys[step:]
+            values = same[:, 1:].reshape(-1, DEPTH, 4).all(axis=2)
+            shared[step, : len(same)] = np.where(same[:, 0], np.logical_and.accumulate(values, axis=1).sum(axis=1), -1)
+        wanted = np.maximum(depth, shared[-1] + 1)
         a, b = [], []
         for step in range(1, NEIGHBOURS + 2):
-            prefix = 1 + 4 * depth
-            near = (keys[:-step, :prefix] == keys[step:, :prefix]).all(axis=1)
-            near[: max(0, len(near) - len(fresh))] = False  # paired with the batch before
+            near = shared[step] >= (wanted if 1 < step <= NEIGHBOURS else depth)
+            near[: max(0, len(near) - step - len(fresh))] = False  # paired with the batch before
             at = np.flatnonzero(near)
             if step <= NEIGHBOURS:
                 a += nodes[at].tolist()
@@ -124,13 +141,29 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(b, "b").join(a, "a").where(similar).select("a", "b")
 
 
-def _hidden_pairs(sets: DataFrame, found: DataFrame, percent: int) -> DataFrame:
-    """Pairs of different components that share one of their rarest shingles.
+def _likely(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """The pairs that set sizes and signatures don't rule out."""
+    equal = percent / 100 + (1 - percent / 100) / 256  # one byte of each minimum is compared
+    minima = TREES * DEPTH
+    least = equal * minima - DEVIATIONS * (minima * equal * (1 - equal)) ** 0.5
+
+    @F.arrow_udf("boolean")
+    def agree(a: pa.Array, b: pa.Array) -> pa.Array:
+        a, b = (np.frombuffer(b"".join(side.to_pylist()), np.uint8).reshape(-1, minima) for side in (a, b))
+        return pa.array((a == b).sum(axis=1) >= least)
+
+    a, b = (nodes.select(F.col("node").alias(side), F.col("n_shingles").alias(f"size_{side}"),
+                         F.col("brief").alias(f"brief_{side}")) for side in "ab")
+    fits = F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent
+    return pairs.join(b, "b").join(a, "a").where(fits).where(agree("brief_a", "brief_b")).select("a", "b")
+
+
+def _holders(sets: DataFrame, found: DataFrame, percent: int) -> DataFrame:
+    """The rarest shingles of each set, with their holders numbered by component.
 
     A set of n shingles can only be similar to one that holds any of its
-    n - ceil(n * percent / 100) + 1 rarest, in one common order of rarity. The rarest
-    that both hold must also leave enough more common ones behind it, in
-    either set, for the overlap that the two sizes ask for."""
+    n - ceil(n * percent / 100) + 1 rarest, in one common order of rarity.
+    Shingles that only one component holds are left out."""
     size = F.size("shingles")
     prefix = size - F.ceil(size * percent / 100) + 1
     listed = sets.select("node", size.alias("size"), prefix.alias("prefix"), F.explode("shingles").alias("shingle"))
@@ -145,13 +178,31 @@ def _hidden_pairs(sets: DataFrame, found: DataFrame, percent: int) -> DataFrame:
     )
     mixed = labelled.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     labelled = labelled.join(mixed.where("low < high").select("shingle"), "shingle", "left_semi")
-    a, b = labelled.alias("a"), labelled.alias("b")
-    return (
-        a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.component") < F.col("b.component"))
-               & (F.least("a.place", "b.place") * (100 + percent)
-                  >= (F.col("a.size") + F.col("b.size")) * percent))
-        .select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
+    by_component = W.partitionBy("shingle").orderBy("component")
+    return labelled.withColumn("number", F.row_number().over(W.partitionBy("shingle").orderBy("component", "node"))).withColumn(
+        "behind", F.count("*").over(by_component)  # the last holder of the same component
+    ).withColumn("last", F.count("*").over(W.partitionBy("shingle")))
+
+
+def _meeting(holders: DataFrame, first: int, end: int, percent: int) -> DataFrame:
+    """Pairs of a holder with the ``first`` to ``end``-th one of the components behind its own.
+
+    The rarest shingle that two sets share must leave enough more common ones
+    behind it, in either set, for the overlap that their sizes ask for."""
+    met = F.sequence(F.col("behind") + first, F.least(F.col("behind") + end - 1, "last"))
+    a = holders.where(F.col("behind") + first <= F.col("last")).select(
+        "shingle", F.explode(met).alias("number"), F.col("node").alias("a"),
+        F.col("size").alias("size_a"), F.col("place").alias("place_a"),
     )
+    enough = F.least("place_a", "place") * (100 + percent) >= (F.col("size_a") + F.col("size")) * percent
+    return a.join(holders, ["shingle", "number"]).where(enough).select("a", F.col("node").alias("b")).distinct()
+
+
+def _apart(pairs: DataFrame, found: DataFrame) -> DataFrame:
+    """The pairs whose nodes are in different components."""
+    for side in "ab":
+        pairs = pairs.join(found.select(F.col("node").alias(side), F.col("component").alias(f"component_{side}")), side, "left")
+    return pairs.where(F.coalesce("component_a", "a") != F.coalesce("component_b", "b")).select("a", "b")
 
 
 def _row_key() -> Column:
@@ -167,23 +218,20 @@ def _one_of_each(rows: DataFrame, repeated: DataFrame) -> DataFrame:
     return single.unionByName(rows.join(repeated, "_row_key", "left_semi").dropDuplicates(["_row_key"]))
 
 
-def _grouped(docs: DataFrame, percent: int, linkable: Column) -> DataFrame:
+def _grouped(docs: DataFrame, percent: int, linkable: Column, scratch: Scratch) -> DataFrame:
     """``doc_id, _row_key, n_shingles, first`` for every row, where ``first`` is
     the row (``no_id, doc_id, _row_key``) of smallest doc_id in its group.
 
     Rows that aren't ``linkable`` lead to no others; ``first`` is null for
     texts without words."""
-    spark = docs.sparkSession
-    path = work_dir(spark, "near_duplicates")
     depth = _shortest_prefix(percent)
     rows = docs.select("doc_id", "text", _row_key().alias("_row_key"))
-    rows.mapInArrow(
-        _sketch, "doc_id long, _row_key binary, n_shingles long, node binary, signature binary"
-    ).write.parquet(path)
-    sketches = spark.read.parquet(path)
+    sketches = scratch.keep(rows.mapInArrow(
+        _sketch, "doc_id long, _row_key binary, n_shingles long, node binary, signature binary, brief binary"
+    ))
     row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row_key")
     nodes = sketches.where(F.col("node").isNotNull() & linkable).groupBy("node").agg(
-        F.min(row).alias("first_row"), F.first("signature").alias("signature")
+        F.min(row).alias("first_row"), *(F.first(c).alias(c) for c in ("n_shingles", "signature", "brief"))
     )
 
     tree = F.explode(F.sequence(F.lit(0), F.lit(TREES - 1)))
@@ -194,27 +242,39 @@ def _grouped(docs: DataFrame, percent: int, linkable: Column) -> DataFrame:
         ).alias("key"),
         "node",
     )
-    near = (
+    near = scratch.keep(
         order.repartitionByRange("key", "node").sortWithinPartitions("key", "node")
         .mapInArrow(lambda batches: _neighbours(batches, depth), "a binary, b binary")
         .select(F.when(F.col("b") < F.col("a"), F.col("b")).otherwise(F.col("a")).alias("a"),
                 F.greatest("a", "b").alias("b"), F.col("b").isNull().alias("dense"))
-        .distinct().checkpoint()
+        .distinct()
     )
     firsts = nodes.select("node", "first_row")
-    pairs = near.where("not dense").select("a", "b")
-    used = near.select(F.col("a").alias("node")).union(near.select(F.col("b").alias("node"))).distinct()
+    likely = scratch.keep(_likely(near.where("not dense").select("a", "b"), nodes, percent))
+    dense = near.where("dense").select(F.col("a").alias("node"))
+    used = likely.select(F.explode(F.array("a", "b")).alias("node")).union(dense).distinct()
     wanted = used.join(firsts, "node").select(F.col("first_row._row_key").alias("_row_key"))
     repeated = sketches.join(wanted, "_row_key", "left_semi").groupBy("_row_key").count().where("count > 1")
     texts = _one_of_each(rows.join(wanted, "_row_key", "left_semi"), repeated.select("_row_key"))
-    sets = texts.mapInArrow(_sets, "node binary, shingles array<long>").checkpoint()
+    sets = scratch.keep(texts.mapInArrow(_sets, "node binary, shingles array<long>"))
 
-    links = _confirmed(pairs, sets, percent).checkpoint()
-    dense = near.where("dense").select(F.col("a").alias("node"))
+    links = scratch.keep(_confirmed(likely, sets, percent))
+    found = components(links)
     if not dense.isEmpty():
-        hidden = _hidden_pairs(sets.join(dense, "node", "left_semi"), components(links), percent)
-        links = links.union(_confirmed(hidden, sets, percent)).checkpoint()
-    found = components(links).join(firsts, "node")
+        holders = scratch.keep(_holders(sets.join(dense, "node", "left_semi"), found, percent))
+        most = holders.agg(F.max("last")).first()[0] or 0
+        first, width = 1, FIRST_HOLDERS
+        while first < most:
+            met = _apart(_meeting(holders, first, first + width, percent), found)
+            fresh = scratch.keep(_confirmed(_likely(met, nodes, percent), sets, percent))
+            if not fresh.isEmpty():
+                merged = found.select(F.col("node").alias("a"), F.col("component").alias("b")).union(fresh)
+                found = components(merged)
+            scratch.drop(fresh)
+            first, width = first + width, width * FIRST_HOLDERS
+        scratch.drop(holders)
+    scratch.drop(near, likely, sets, links)
+    found = found.join(firsts, "node")
     linked = found.join(found.groupBy("component").agg(F.min("first_row").alias("linked_row")), "component")
     groups = firsts.join(linked.select("node", "linked_row"), "node", "left").select(
         "node", F.coalesce("linked_row", "first_row").alias("first")
@@ -234,7 +294,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     is. An empty table gives no rows."""
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("first.doc_id", "doc_id"))
     return (
-        _grouped(docs, percent, linkable=F.col("doc_id").isNotNull())
+        _grouped(docs, percent, F.col("doc_id").isNotNull(), Scratch(docs.sparkSession, "near_duplicates"))
         .select("doc_id", "n_shingles", component.alias("component_id"))
         .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
     )
@@ -245,12 +305,12 @@ def drop_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
 
     Every row is judged by its own text, whether its doc_id is null, repeated
     or unique. The row of smallest doc_id stays; rows without words all stay."""
-    path = work_dir(docs.sparkSession, "near_duplicate_rows")
+    scratch = Scratch(docs.sparkSession, "near_duplicates")
     first = F.col("first._row_key")
-    rows = _grouped(docs, percent, linkable=F.lit(True)).where(first.isNotNull())
-    rows.groupBy("_row_key").agg(F.first(F.col("_row_key") == first).alias("kept"), F.count("*").alias("n")).where(
-        "not kept or n > 1"
-    ).write.parquet(path)
-    marked = docs.sparkSession.read.parquet(path)
-    left = docs.withColumn("_row_key", _row_key()).join(marked.where("not kept"), "_row_key", "left_anti")
-    return _one_of_each(left, marked.where("kept").select("_row_key")).select(*docs.columns)
+    rows = _grouped(docs, percent, F.lit(True), scratch).where(first.isNotNull())
+    verdicts = rows.groupBy("_row_key").agg(F.first(F.col("_row_key") == first).alias("kept"), F.count("*").alias("n"))
+    marked = Scratch(docs.sparkSession, "near_duplicates").keep(verdicts.where("not kept or n > 1"))
+    scratch.drop()
+    keyed = docs.select(F.struct(*docs.columns).alias("row"), _row_key().alias("_row_key"))
+    left = keyed.join(marked.where("not kept"), "_row_key", "left_anti")
+    return _one_of_each(left, marked.where("kept").select("_row_key")).select("row.*")
