@@ -26,7 +26,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonelens.llm.lexicon import Lexicon, compile_lexicon
+from zonelens.llm.text import most_frequent
 from zonelens.llm.tokens import REMEMBERED, byte_spelling, merger, pre_tokens, tokenizer
+from zonelens.plans.catalog import staged
 
 LEXICON_WORDS = 65_536
 #: Characters of text whose words are looked up in one go.
@@ -34,7 +36,7 @@ LOOKED_UP_TOGETHER = 500_000
 
 
 def frequent_pre_tokens(docs: DataFrame, count: int = LEXICON_WORDS) -> list[str]:
-    """The ``count`` most frequent pre-tokens of all texts, ties by code point."""
+    """The most frequent pre-tokens of all texts that occur twice or more: about ``count``, never more."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter[str] = Counter()
@@ -47,8 +49,8 @@ def frequent_pre_tokens(docs: DataFrame, count: int = LEXICON_WORDS) -> list[str
         yield _counted(counts)
 
     parts = docs.select("text").mapInArrow(tally, "part string, n long")
-    top = parts.groupBy("part").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "part").limit(count)
-    return [row["part"] for row in top.collect()]
+    with staged(parts.groupBy("part").agg(F.sum("n").alias("n")).where("n > 1"), "pre_tokens") as repeated:
+        return [row["part"] for row in most_frequent(repeated, count).collect()]
 
 
 def _counted(counts: Counter[str]) -> pa.RecordBatch:

@@ -20,23 +20,23 @@ def untrained(features: int) -> Field:
     return Field(np.zeros(features), np.zeros((2, 2)))
 
 
-def fit(sequences: list[tuple[np.ndarray, int]], steps: int = 100, rate: float = 0.1, decay: float = 1e-3) -> Field:
-    """Maximum likelihood by Adam, for sequences that carry one label throughout.
+def fit(sequences: list[tuple[np.ndarray, np.ndarray]], steps: int = 200, rate: float = 0.3, decay: float = 1e-4) -> Field:
+    """Maximum likelihood by Adam.
 
-    Each entry holds a (length, features) array and its label."""
+    Each entry holds a (length, features) array and the label at each place."""
     if not sequences:
         raise ValueError("no sequences to learn from")
     sequences = sorted(sequences, key=lambda s: -len(s[0]))
     lengths = np.array([len(x) for x, _ in sequences])
-    labels = np.array([y for _, y in sequences])
     longest, features = lengths[0], sequences[0][0].shape[1]
     x = np.zeros((longest, len(sequences), features))
-    for i, (rows, _) in enumerate(sequences):
+    labels = np.zeros((longest, len(sequences)), int)
+    for i, (rows, own) in enumerate(sequences):
         x[: len(rows), i] = rows
+        labels[: len(rows), i] = own
     alive = [int(np.searchsorted(-lengths, -t, "left")) for t in range(longest)]  # longer than t
     inside = np.arange(longest)[:, None] < lengths
-    pairs = np.maximum(lengths - 1, 0)
-    seen_moves = np.diag([pairs[labels == 0].sum(), pairs[labels == 1].sum()]).astype(float)
+    seen_moves = np.bincount((labels[:-1] * 2 + labels[1:])[inside[1:]], minlength=4).reshape(2, 2).astype(float)
 
     theta, mean, square = np.zeros(features + 4), 0.0, 0.0
     for step in range(1, steps + 1):

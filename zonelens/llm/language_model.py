@@ -26,7 +26,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from zonelens.llm import gru
-from zonelens.llm.text import as_bytes, folded_words
+from zonelens.llm.text import as_bytes, folded_words, most_frequent
 from zonelens.plans.catalog import work_dir
 
 #: Words whose counts every task holds.
@@ -88,8 +88,9 @@ def count_words(texts: DataFrame) -> Counts:
     parts = texts.select("text").mapInArrow(tally, _WORD_ROW)
     parts.groupBy("word", "class").agg(F.sum("n").alias("n")).write.parquet(path)
     table = texts.sparkSession.read.parquet(path)
-    top = table.orderBy(F.desc("n"), "word").limit(KNOWN_WORDS).collect()
-    known = {bytes(row["word"]): row["n"] for row in top}
+    top = most_frequent(table.where(F.col("word") != F.lit(_END)), KNOWN_WORDS - 1).collect()
+    top += table.where(F.col("word") == F.lit(_END)).collect()  # however frequent other words are
+    known = {bytes(row["word"]): row["n"] for row in sorted(top, key=lambda r: (-r["n"], r["word"]))}
     sums = {row["class"]: Totals(row["tokens"], row["distinct"]) for row in table.groupBy("class").agg(
         F.sum("n").alias("tokens"), F.count("*").alias("distinct")).collect()}
     rare = [sums.get(c, Totals(0, 0)) for c in range(gru.RARE_CLASSES)]
@@ -168,7 +169,9 @@ def symbol_counts(counts: Counts) -> np.ndarray:
 def train_network(texts: DataFrame, counts: Counts) -> np.ndarray:
     """The network's parameters, learned from all ``texts``."""
     known = list(counts.known)
-    first = texts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(FIRST_TEXTS).select("text").coalesce(1)
+    # Ids are chosen before their texts are fetched, so that one task gets only the texts it needs.
+    chosen = texts.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(FIRST_TEXTS)
+    first = texts.join(F.broadcast(chosen), "doc_id", "left_semi").select("text").coalesce(1)
     start = _train(first, gru.starting_point(symbol_counts(counts)), known, FIRST_RATE, FIRST_PASSES)
     return _train(texts, start, known, RATE)
 

@@ -9,8 +9,9 @@ language with the smallest sum wins.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ PROFILE_SIZE = 400
 UNKNOWN = "und"
 _BITS = np.int64(21)  # hold a code point
 _BLANK = 0x110000  # the first number that is none
+_BLOCK = 400_000  # characters whose n-grams are held at a time
 
 
 @cache
@@ -29,21 +31,54 @@ def _letters() -> np.ndarray:
     return np.fromiter((chr(c).isalpha() for c in range(0x110000)), bool, 0x110000)
 
 
-def _grams(text: str) -> np.ndarray:
-    """Codes of all n-grams of a text in lower case. Each run of other
-    characters between letters counts as one blank, as do the text's edges."""
-    points = np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), np.uint32)
-    points = np.concatenate(([_BLANK], np.where(_letters()[points], points, _BLANK), [_BLANK])).astype(np.int64)
-    letter = points != _BLANK
-    kept = letter | np.concatenate(([True], letter[:-1]))
-    points, letter = points[kept], letter[kept]
-    two = points[:-1] << _BITS | points[1:]
-    three = two[:-1] << _BITS | points[2:]
-    return np.concatenate((points[letter], two, three[letter[1:-1]])) if letter.any() else points[:0]
+def _grams(text: str) -> Iterator[np.ndarray]:
+    """Codes of all n-grams of a text in lower case, block by block. Each run of
+    other characters between letters counts as one blank, as do the text's edges."""
+    whole = np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), np.uint32)
+    at = 0
+    while at < len(whole):
+        block = whole[at : at + _BLOCK]
+        if at + _BLOCK < len(whole):  # no n-gram reaches past a blank, so cut there
+            others = np.flatnonzero(~_letters()[block])
+            if len(others):
+                block = block[: others[-1] + 1]
+            else:
+                longer = ~_letters()[whole[at + _BLOCK :]]
+                block = whole[at : at + _BLOCK + (int(longer.argmax()) + 1 if longer.any() else len(longer))]
+        at += len(block)
+        points = np.concatenate(([_BLANK], np.where(_letters()[block], block, _BLANK), [_BLANK])).astype(np.int64)
+        letter = points != _BLANK
+        kept = letter | np.concatenate(([True], letter[:-1]))
+        points, letter = points[kept], letter[kept]
+        if letter.any():
+            two = points[:-1] << _BITS | points[1:]
+            three = two[:-1] << _BITS | points[2:]
+            yield np.concatenate((points[letter], two, three[letter[1:-1]]))
+
+
+def _counted(blocks: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct codes and their counts, over any number of blocks."""
+    codes, counts = np.empty(0, np.int64), np.empty(0, np.int64)
+    waiting, size = [], 0
+
+    def merged() -> tuple[np.ndarray, np.ndarray]:
+        own, times = np.unique(np.concatenate(waiting), return_counts=True)
+        if not len(codes):
+            return own, times
+        every, place = np.unique(np.concatenate((codes, own)), return_inverse=True)
+        return every, np.bincount(place, np.concatenate((counts, times))).astype(np.int64)
+
+    for block in blocks:
+        waiting.append(block)
+        size += len(block)
+        if size >= 3 * _BLOCK:
+            codes, counts = merged()
+            waiting, size = [], 0
+    return merged() if waiting else (codes, counts)
 
 
 def _ranked(text: str | None, size: int) -> np.ndarray:
-    grams, counts = np.unique(_grams(text or ""), return_counts=True)
+    grams, counts = _counted(_grams(text or ""))
     return grams[np.argsort(-counts, kind="stable")[:size]]
 
 
@@ -54,13 +89,14 @@ def language_profiles(docs: DataFrame, size: int = PROFILE_SIZE) -> dict[str, li
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            by_lang: dict[str, list[np.ndarray]] = {}
-            for text, lang in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                by_lang.setdefault(lang, []).append(_grams(text))
-            for lang, grams in by_lang.items():
-                codes, counts = np.unique(np.concatenate(grams), return_counts=True)
+            by_lang: dict[str, list[int]] = {}
+            for row, lang in enumerate(batch.column(1).to_pylist()):
+                by_lang.setdefault(lang, []).append(row)
+            for lang, rows in by_lang.items():
+                texts = batch.column(0)
+                codes, counts = _counted(chain.from_iterable(_grams(texts[row].as_py()) for row in rows))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang] * len(codes), pa.string()), pa.array(codes), pa.array(counts)],
+                    [pa.repeat(pa.scalar(lang, pa.string()), len(codes)), pa.array(codes), pa.array(counts)],
                     names=["lang", "gram", "n"],
                 )
 
@@ -90,8 +126,8 @@ def predict_language(text: Column | str, profiles: dict[str, list[int]]) -> Colu
         for row, name in zip(rank, names):
             row[np.searchsorted(grams, profiles[name])] = np.arange(len(profiles[name]))
         langs, scores = [], []
-        for text in texts.to_pylist():
-            own = _ranked(text, size)
+        for text in texts:
+            own = _ranked(text.as_py(), size)
             if not len(own):
                 langs.append(UNKNOWN)
                 scores.append(0.0)

@@ -3,8 +3,10 @@
 A conditional random field labels the lines of a text as content or
 boilerplate from their shape. It learns from documents with a quality label,
 whose lines all take the document's label; the lines that only poor documents
-hold (listings, shouting, symbol noise) tell the two apart. A text is kept if
-it passes the fixed rules and enough of it is content.
+hold (listings, shouting, symbol noise) tell the two apart. Half of what it
+learns from joins a piece of a good text and one of a poor text, so that it
+also finds where the two meet in a page. A text is kept if it passes the fixed
+rules and enough of it is content.
 """
 
 from __future__ import annotations
@@ -24,9 +26,10 @@ from zonelens.llm.text import as_bytes
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 MIN_CONTENT_SHARE = 0.5
-#: Labelled documents the line model is fitted on, and lines of a training sequence.
+#: Labelled documents the line model is fitted on, lines of a training sequence, and sequences from one text.
 TRAINING_DOCUMENTS = 4_000
 TRAINING_LINES = 64
+TRAINING_PIECES = 8
 
 SYMBOLS = b"#*$%&|<>"
 _UPPER, _DIGITS = bytes(range(65, 91)), b"0123456789"
@@ -86,20 +89,27 @@ def fit_line_model(docs: DataFrame, labels: DataFrame, count: int = TRAINING_DOC
     ids. Without labelled text, it takes every line for content."""
     known = labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull())
     chosen = (
-        known.groupBy("doc_id").agg(F.min("quality").cast("int").alias("_quality"))
+        known.groupBy("doc_id").agg(F.min("quality").cast("int").alias("quality"))
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(count)
-    )
+    ).select(F.col("doc_id").alias("labelled"), "quality")
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        most = TRAINING_LINES * TRAINING_PIECES
         for batch in batches:
-            rows = [np.array(_lines(text)[0], np.float32).tobytes() for text in as_bytes(batch.column(0))]
+            rows = [np.array(_lines(text)[0][:most], np.float32).tobytes() for text in as_bytes(batch.column(0))]
             yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary()), batch.column(1)], names=["lines", "quality"])
 
-    texts = docs.where(F.length("text") > 0).join(F.broadcast(chosen), "doc_id").select("text", "_quality")
-    sequences = []
-    for row in texts.mapInArrow(describe, "lines binary, quality int").collect():
+    texts = docs.where(F.length("text") > 0).select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled"))
+    pieces: tuple[list[np.ndarray], list[np.ndarray]] = [], []  # of poor and of good texts
+    for row in sorted(texts.select("text", "quality").mapInArrow(describe, "lines binary, quality int").collect()):
         lines = np.frombuffer(row["lines"], np.float32).reshape(-1, FEATURES)
-        sequences += [(lines[at : at + TRAINING_LINES], row["quality"]) for at in range(0, len(lines), TRAINING_LINES)]
+        pieces[row["quality"]].extend(lines[at : at + TRAINING_LINES] for at in range(0, len(lines), TRAINING_LINES))
+    sequences = [(piece, np.full(len(piece), label)) for label in (0, 1) for piece in pieces[label]]
+    half = TRAINING_LINES // 2
+    for number in range(max(map(len, pieces)) if all(pieces) else 0):
+        parts, order = [own[number % len(own)] for own in pieces], (0, 1) if number % 2 else (1, 0)
+        joined = [parts[label][:half] for label in order]
+        sequences.append((np.concatenate(joined), np.repeat(order, [*map(len, joined)])))
     return crf.fit(sequences) if sequences else crf.untrained(FEATURES)
 
 

@@ -6,7 +6,7 @@ source code and configuration files (``a = "x"``, ``a: x``, ``"a": "x"``,
 ``a => 'x'``, ``export A=x``, ``a: str = "x"``). A literal may also stand on
 the lines below its name: in triple quotes or backticks, after a line that ends
 in the assignment, or as the ``value`` of a ``name``. A name assigned to another name passes its
-literals on, and a literal counts as a secret when one of the names it reaches
+literals on, also where they follow later, and a literal counts as a secret when one of the names it reaches
 is sensitive and the literal looks random enough for it.
 """
 
@@ -14,8 +14,10 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -34,7 +36,7 @@ _WORD_TYPE = r"""[&*]*(?:'\w+[\x20\t]+)?(?:mut[\x20\t]+)?[A-Za-z_][A-Za-z_.]*(?:
 _ONE_TYPE = rf"""{_WORD_TYPE}(?:[<\[(][^=:;"\n]*[>\])])?[?!]?"""
 #: A name with what may follow it before the sign of assignment, and its type.
 _TARGET = (
-    r"""(?<![A-Za-z_$])([A-Za-z_$][\w.$-]*+)["'\])]*+"""
+    r"""(?<![\w.$-])[\d.-]*+([A-Za-z_$][\w.$-]*+)["'\])]*+"""
     rf"""(?:(?:[?!]?[\x20\t]*:[\x20\t]*|[\x20\t]+(?=string\b))((?>{_ONE_TYPE}(?:[\x20\t]*\|[\x20\t]*{_ONE_TYPE})*))"""
     r"""(?=[\x20\t]*=(?![=>])))?[\x20\t]*(?::=|=>|[:=])[\x20\t]*"""
 )
@@ -135,6 +137,7 @@ def find_secrets(text: str | None) -> list[Span]:
         return []
     spans = [Span(*m.span(), kind, *m.span()) for kind, p in ((1, _ACCESS), (2, _HEX)) for m in p.finditer(text)]
     literals: dict[str, set[tuple[int, int]]] = {}  # of each name seen so far
+    later: dict[str, str] = {}  # names with the name they take a value from that hasn't come yet
     sensitive: set[tuple[int, int]] = set()
     called, called_end = "", 0  # by a pair ``name: X``, for the ``value`` that follows
     for start, end in _lines_with_assignments(text):
@@ -144,6 +147,9 @@ def find_secrets(text: str | None) -> list[Span]:
             reached = literals.get(m[6], set()) if value == 6 else set()
             own = reached or {m.span(value)}
             literals[m[1]] = own
+            later.pop(m[1], None)
+            if value == 6 and not reached:
+                later[m[1]] = m[6]
             score = name_score(m[1])
             if m[2]:  # in ``note: password = x`` the type is a name, too
                 typed[m.start(2)] = m.span(value)
@@ -156,14 +162,29 @@ def find_secrets(text: str | None) -> list[Span]:
             if score:
                 plain = reached or value < 6 or not (text[m.end() : end].strip() or " =" in m[0])
                 sensitive |= {s for s in own if _is_secret(score, text[slice(*s)], plain)}
+        below: dict[str, set[tuple[int, int]]] = {}
         for name, span in _literals_below(text, start, end):
+            below.setdefault(name, set()).add(span)
             if _is_secret(name_score(name), text[slice(*span)], True):
                 sensitive.add(span)
+        literals |= below
+        for name in below:
+            later.pop(name, None)
         for m in _ASSIGN.finditer(text, start, end):
             if len(m[2]) >= 6:
                 spans.append(Span(*m.span(), 0, *typed.get(m.start(2), m.span(2))))
-    hidden = [(s.secret_start, s.secret_end) for s in spans if s.secret_end <= s.end]
-    spans += [Span(a, b, 3, a, b) for a, b in sensitive if not any(s <= a and b <= e for s, e in hidden)]
+    for name, source in later.items():
+        score = name_score(name)
+        passed = {name}
+        while score and source in later and source not in passed:
+            passed.add(source)
+            source = later[source]
+        if score and source not in later:
+            sensitive |= {s for s in literals.get(source, ()) if _is_secret(score, text[slice(*s)], True)}
+    # A literal inside a part that is hidden anyway is not told again.
+    hidden = sorted((s.secret_start, s.secret_end) for s in spans if s.secret_end <= s.end)
+    starts, reach = [s for s, _ in hidden], [0, *accumulate((e for _, e in hidden), max)]
+    spans += [Span(a, b, 3, a, b) for a, b in sensitive if reach[bisect_right(starts, a)] < b]
     return sorted(spans, key=lambda s: (s.start, s.kind, s.end))
 
 

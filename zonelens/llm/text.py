@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 SHINGLE_WORDS = 5
 
@@ -63,3 +65,18 @@ def shingle_hashes(text: bytes | None, width: int = SHINGLE_WORDS) -> np.ndarray
     width = min(width, len(found))
     starts, ends = starts[: len(found) - width + 1], ends[width - 1 :]
     return mix((sums[ends] - sums[starts]) * inverse[starts])
+
+
+def most_frequent(counts: DataFrame, most: int) -> DataFrame:
+    """The rows of ``counts`` with the largest ``n``: about ``most``, never more.
+
+    A histogram over steps of a few percent says from which count on; rows of
+    one step come together or not at all. ``counts`` is read twice."""
+    step = F.floor(F.log2("n") * 16).cast("int")
+    fitting, least = 0, None
+    for row in counts.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect():
+        fitting += row["count"]
+        if fitting > most:
+            break
+        least = row["step"]
+    return counts.where(step >= least) if least is not None else counts.limit(0)
