@@ -92,6 +92,14 @@ def match_brands(names: DataFrame, keys: list[str], collapsed: str, brands: Data
     )
 
 
+def brands_of_names(docs: DataFrame, brands: DataFrame) -> DataFrame:
+    """Per matching (fqdn, tld): its sorted ``brands`` and ``brand_kinds`` (how they match)."""
+    return match_brands(docs, ["fqdn", "tld"], "collapsed", brands).groupBy("fqdn", "tld").agg(
+        F.array_sort(F.collect_set("brand")).alias("brands"),
+        F.array_sort(F.collect_set("match_kind")).alias("brand_kinds"),
+    )
+
+
 # --- scoring -------------------------------------------------------------
 
 # Default signal weights for ``score_domains``; callers pass their own.

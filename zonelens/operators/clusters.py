@@ -61,3 +61,23 @@ def shared_infrastructure_clusters(records: DataFrame, max_degree: int = 500) ->
     comp = connected_components(nodes, edges)
     sizes = comp.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
     return comp.join(sizes, "cluster_id").select("apex", "cluster_id", "cluster_size")
+
+
+def campaigns(suspects: DataFrame, records: DataFrame, max_degree: int = 500) -> DataFrame:
+    """Suspicious domains that share infrastructure, one row per group:
+    ``campaign_id`` (its smallest domain), ``domains``, ``brands``, ``first_seen``.
+
+    ``suspects`` has an ``apex`` in lower case for each ``brand`` it imitates.
+    An A, NS or MX value links the suspects that have it, unless more than
+    ``max_degree`` domains of any kind do; links through other domains don't
+    count. A suspect without links or records is a group of its own."""
+    nodes = suspects.select("apex").distinct()
+    _, edges = shared_value_edges(records, max_degree)
+    own = edges.select(F.lower("apex").alias("apex"), "value").join(nodes, "apex", "left_semi").distinct()
+    measured = records.where(F.col("query_type").isin(LINK_TYPES)).groupBy(F.lower("apex").alias("apex")).agg(
+        F.min("observed_date").alias("first_seen"))
+    members = connected_components(nodes, own).join(measured, "apex", "left")
+    brands = members.join(suspects, "apex").groupBy("cluster_id").agg(F.array_sort(F.collect_set("brand")).alias("brands"))
+    return members.groupBy("cluster_id").agg(
+        F.count("*").alias("domains"), F.min("first_seen").alias("first_seen")
+    ).join(brands, "cluster_id").select(F.col("cluster_id").alias("campaign_id"), "domains", "brands", "first_seen")

@@ -103,6 +103,29 @@ def lookup_ip_registry(addresses: DataFrame, blocks: DataFrame, ip4: str = "ip4"
     return out.select(*addresses.columns, *[F.col(f"_best.{c}").alias(c) for c in fields + payload[:0]])
 
 
+def smallest_networks(addresses: DataFrame, networks: DataFrame, ip4: str = "ip4") -> DataFrame:
+    """Add ``network``, the smallest of any number of overlapping ranges that
+    holds each address: a struct of ``size`` (last minus first address),
+    ``range_start`` and the other columns of ``networks``; null where none does.
+
+    ``networks`` has ``range_start`` and ``range_end``, which need not be CIDR
+    bounds. Ranges are cut into CIDR blocks, and each block keeps its smallest
+    range, for that holds all of the block's addresses. An address then meets
+    at most one block per prefix length, by equality, and the smallest range of
+    these blocks is the smallest of all. Equal sizes go to the lower range."""
+    rest = [c for c in networks.columns if c not in ("range_start", "range_end")]
+    network = F.struct((F.col("range_end") - F.col("range_start")).alias("size"), "range_start", *rest)
+    blocks = (
+        ranges_to_cidrs(networks.select("range_start", "range_end", network.alias("network")), "range_start", "range_end")
+        .groupBy("prefix_len", "prefix_start").agg(F.min("network").alias("network"))
+    )
+    lengths = F.sequence(F.lit(0), F.lit(32))
+    probes = addresses.select(ip4).distinct().select(ip4, F.explode(lengths).alias("prefix_len")).withColumn(
+        "prefix_start", block_start(F.col(ip4), F.col("prefix_len")))
+    found = probes.join(blocks, ["prefix_len", "prefix_start"]).groupBy(ip4).agg(F.min("network").alias("network"))
+    return addresses.join(found, ip4, "left")
+
+
 def prefix_ranges(prefixes: DataFrame, col: str = "ip_prefix") -> DataFrame:
     """Parse ``a.b.c.d/n`` into the aligned block's ``p_start``, ``p_end``, ``p_len``."""
     p = F.col(col)

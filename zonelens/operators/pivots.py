@@ -17,7 +17,9 @@ from operator import or_
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from zonelens.functions.ipv4 import ipv4_to_long, is_dotted_quad
 from zonelens.functions.names import last_label
+from zonelens.operators.netblocks import smallest_networks
 from zonelens.operators.suffixes import SuffixMatcher
 
 
@@ -203,3 +205,20 @@ def prefix_popularity(records: DataFrame, k: int = 10) -> DataFrame:
                                                  F.col("ip_prefix").asc())
     return per.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k).select(
         "week_start", "rank", "ip_prefix", "domains", "records")
+
+
+def hosting_by_owner(records: DataFrame, networks: DataFrame) -> DataFrame:
+    """Per organisation: the ``networks`` (one row per range, with ``org``) that
+    hosting addresses belong to, these addresses, and the domains on them.
+
+    An address belongs to the smallest network that holds it; addresses
+    without one count for the organisation ''."""
+    hosted = records.where((F.col("query_type") == "A") & is_dotted_quad("response")).select("apex", "response").distinct()
+    addresses = hosted.select("response").distinct().withColumn("ip4", ipv4_to_long("response"))
+    owned = smallest_networks(addresses, networks.select("range_start", "range_end", "org")).select(
+        "response", F.coalesce("network.org", F.lit("")).alias("org"),
+        F.when(F.col("network").isNotNull(), F.struct("network.range_start", "network.size")).alias("network"))
+    per_network = owned.groupBy("org", "network").agg(F.count("*").alias("addresses"))
+    sizes = per_network.groupBy("org").agg(F.count("network").alias("networks"), F.sum("addresses").alias("addresses"))
+    domains = hosted.join(owned, "response").select("org", "apex").distinct().groupBy("org").agg(F.count("*").alias("domains"))
+    return sizes.join(domains, "org").select("org", "networks", "addresses", "domains")

@@ -12,9 +12,10 @@ from zonelens.operators import brands as BR
 from zonelens.operators import corpus as C
 from zonelens.operators import records as R
 from zonelens.operators import zones as Z
+from zonelens.operators.clusters import campaigns
 from zonelens.operators.ct import ct_trends_exact as _ct_exact
 from zonelens.plans import params as P
-from zonelens.plans.catalog import Tables, work_dir
+from zonelens.plans.catalog import Scratch, Tables, work_dir
 from zonelens.plans.fdns import history
 from zonelens.sources import ct as CT
 from zonelens.sources import tables as ST
@@ -115,8 +116,10 @@ def zone_file_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_zone_records(Tables(spark, tables_dir).read("zone_lines"))
 
 
-def zone_rollup(t: Tables) -> DataFrame:
-    return Z.zone_rollup(load_zone_records(t.read("zone_lines")))
+def zone_rollup(t: Tables, snapshot: dt.date | None = None) -> DataFrame:
+    """Delegations of every zone file, or of those of one day."""
+    records = load_zone_records(t.read("zone_lines"))
+    return Z.zone_rollup(records if snapshot is None else records.where(F.col("snapshot_date") == F.lit(snapshot)))
 
 
 def zone_apex_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -128,7 +131,8 @@ def snapshot_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def all_domains(t: Tables, target: dt.date = P.TARGET_DATE) -> DataFrame:
-    return C.all_domains(cctld_documents(t, target), zone_rollup(t))
+    newest = Z.newest_delegating(load_zone_records(t.read("zone_lines")))
+    return C.all_domains(cctld_documents(t, target), Z.zone_rollup(newest))
 
 
 def all_domains_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -177,6 +181,15 @@ def brand_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return BR.match_brands(corpus, ["fqdn", "tld"], "collapsed", t.read("brands"))
 
 
+def impersonation_campaigns(spark: SparkSession, tables_dir: str,
+                            max_degree: int = P.CLUSTER_MAX_DEGREE) -> DataFrame:
+    """Brand look-alikes grouped by the addresses, nameservers and mail hosts they share."""
+    t = Tables(spark, tables_dir)
+    matches = BR.match_brands(all_domains(t), ["fqdn", "tld"], "collapsed", t.read("brands"))
+    suspects = Scratch(spark, "campaigns").keep(matches.select(F.lower("fqdn").alias("apex"), "brand").distinct())
+    return campaigns(suspects, history(t), max_degree)
+
+
 def consolidate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Corpus rows with certificate activity and best rank of the newest
     ranking, joined on the lower-cased name as apex."""
@@ -205,11 +218,7 @@ def score_domains(spark: SparkSession, tables_dir: str, target: dt.date = P.TARG
     docs = cctld_documents(t, target)
     profiles = R.apex_profiles(R.filter_records(history(t), basis="zonefile", date=target))
     docs = C.enrich_documents(docs, profiles, target).drop("enriched")
-    matches = BR.match_brands(docs, ["fqdn", "tld"], "collapsed", t.read("brands"))
-    per_doc = matches.groupBy("fqdn", "tld").agg(
-        F.array_sort(F.collect_set("brand")).alias("_brands"),
-        F.array_sort(F.collect_set("match_kind")).alias("brand_kinds"),
-    )
+    per_doc = BR.brands_of_names(docs, t.read("brands"))
     lists = t.read("domain_lists")
     names = C.clean_list_names(lists).select("tld", "list_date", "fqdn")
     # A name is new when the TLD's previous list (before the one published) lacks it.
@@ -226,7 +235,7 @@ def score_domains(spark: SparkSession, tables_dir: str, target: dt.date = P.TARG
         .join(prev_names, ["tld", "fqdn"], "left")
         .join(prev_dates.select("tld", F.lit(True).alias("_has_prev")), "tld", "left")
         .withColumn("brand_kinds", F.coalesce("brand_kinds", F.array().cast("array<string>")))
-        .withColumn("brand_matches", F.coalesce("_brands", F.array().cast("array<string>")))
+        .withColumn("brand_matches", F.coalesce("brands", F.array().cast("array<string>")))
         .withColumn("is_new", F.coalesce(F.col("_has_prev"), F.lit(False)) & F.col("_seen_before").isNull())
     )
     scored = BR.score_domains(scored_in)

@@ -19,15 +19,16 @@ from zonelens.sources import zonefile as ZF
 
 def store_ranking(t: Tables, lines: DataFrame, root: str) -> None:
     """Replace the delivered ranking days; rejected lines go beside them."""
-    ST.overwrite_partitions(RK.load_ranking(lines, t.matcher), f"{root}/ranking", ["observed_date"], ["rank"])
-    ST.overwrite_partitions(RK.ranking_rejects(lines), f"{root}/ranking_rejects", ["list_date"])
+    days = lines.select("list_date", F.col("list_date").alias("observed_date"))
+    ST.replace_partitions(RK.load_ranking(lines, t.matcher), f"{root}/ranking", ["observed_date"], days, ["rank"])
+    ST.replace_partitions(RK.ranking_rejects(lines), f"{root}/ranking_rejects", ["list_date"], days)
 
 
 def store_zone_records(t: Tables, lines: DataFrame, root: str) -> None:
     """Replace the delivered (TLD, day) zone files; rejected lines go beside them."""
     place = ["snapshot_date", "tld"]
-    ST.overwrite_partitions(ZF.load_zone_records(lines), f"{root}/zone_records", place, ["owner"])
-    ST.overwrite_partitions(ZF.zone_rejects(lines), f"{root}/zone_rejects", place)
+    ST.replace_partitions(ZF.load_zone_records(lines), f"{root}/zone_records", place, lines, ["owner"])
+    ST.replace_partitions(ZF.zone_rejects(lines), f"{root}/zone_rejects", place, lines)
 
 
 def store_registry(t: Tables, lines: DataFrame, root: str) -> None:

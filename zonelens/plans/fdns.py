@@ -27,8 +27,16 @@ HISTORY_COPIES = {
 }
 
 
-def history(t: Tables) -> DataFrame:
-    """The normalised record history of every raw measurement."""
+#: Folder of a stored history among the input tables.
+STORED_HISTORY = "dns_history"
+
+
+def history(t: Tables, copy: str = "by_apex") -> DataFrame:
+    """The normalised record history: the stored one if the tables' folder
+    holds it (see ``store_history``), else made from every raw measurement."""
+    stored = f"{t.root}/{STORED_HISTORY}"
+    if ST.path_exists(t.spark, f"{stored}/{copy}"):
+        return read_stored_history(t.spark, stored, copy)
     return R.normalize_records(t.read("dns_measurements"), t.matcher)
 
 
@@ -184,13 +192,11 @@ def domains_by_mail_host(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def pivot_from_hosts(spark: SparkSession, tables_dir: str,
                      hosts: list[tuple[str, str]] = P.PIVOT_HOSTS) -> DataFrame:
-    """All domains that ever used one of the given (record type, host) pairs,
-    from the history copy in response order, where a filter on the response
-    skips most row groups."""
-    t, raw = _raw(spark, tables_dir)
-    root = work_dir(spark, "pivot_from_hosts")
-    store_history(spark, R.normalize_records(raw, t.matcher), root, raw_slices(raw), ["by_response"])
-    return pivots.domains_of_hosts(read_stored_history(spark, root, "by_response"), hosts)
+    """All domains that ever used one of the given (record type, host) pairs.
+
+    A stored history is read in response order, where a filter on the response
+    skips most row groups; without one, the raw measurements are searched."""
+    return pivots.domains_of_hosts(history(Tables(spark, tables_dir), "by_response"), hosts)
 
 
 def ns_change_alerts(spark: SparkSession, tables_dir: str, parking: str = P.PARKING_PROVIDER) -> DataFrame:

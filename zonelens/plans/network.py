@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from zonelens.functions.ipv4 import ipv4_to_long
 from zonelens.operators import netblocks as NB
+from zonelens.operators import pivots
 from zonelens.plans import params as P
-from zonelens.plans.catalog import Tables
+from zonelens.plans.catalog import Tables, work_dir
 from zonelens.plans.fdns import history
 from zonelens.sources import rankings as RK
 from zonelens.sources import registry as RG
@@ -131,3 +132,22 @@ def resolution_history(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.max("observed_date").alias("last_seen"),
         F.count_distinct("observed_date").alias("days_seen"),
     )
+
+
+def rir_whois_json_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bulk WHOIS dumps as a registry table of exact blocks."""
+    return RG.load_rir_whois_json(Tables(spark, tables_dir).read("rir_whois_json"))
+
+
+def rir_whois_json_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of bulk WHOIS dumps that can't be used, with the reason."""
+    return RG.whois_rejects(Tables(spark, tables_dir).read("rir_whois_json"))
+
+
+def hosting_by_owner(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hosted domains and addresses per organisation named in WHOIS dumps; the
+    dumps' broken lines are stored beside, for a look at them."""
+    t = Tables(spark, tables_dir)
+    lines = t.read("rir_whois_json")
+    RG.whois_rejects(lines).write.parquet(f"{work_dir(spark, 'hosting_by_owner')}/rejects")
+    return pivots.hosting_by_owner(history(t), RG.whois_networks(lines))

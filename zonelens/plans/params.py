@@ -35,3 +35,5 @@ SEARCH_TLDS = ("com", "se", "ch")
 PIVOT_HOSTS = [("A", "212.40.7.10"), ("NS", "ns1.parkwyse.net"), ("MX", "mx1.mailwyre.net")]
 # Provider whose nameservers mean that a domain is parked.
 PARKING_PROVIDER = "parkwyse.net"
+# Zone files that later zone changes are applied to.
+ZONE_SNAPSHOT = dt.date(2026, 5, 24)

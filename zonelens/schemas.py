@@ -40,6 +40,7 @@ DOMAIN_LIST_LINES = _struct(("tld", S), ("list_date", D), ("line", S))
 TOPLIST_LINES = _struct(("list_date", D), ("line_no", L), ("line", S))
 ZONE_LINES = _struct(("tld", S), ("snapshot_date", D), ("line", S))
 RIR_LINES = _struct(("registry", S), ("file_date", D), ("line", S))
+RIR_WHOIS_JSON = _struct(("registry", S), ("dump_date", D), ("line", S))
 CT_ENTRIES = _struct(("ct_log_source", S), ("cert_index", L), ("leaf_input", S))
 DNS_ANSWERS = _struct(
     ("fqdn", S), ("record_type", S), ("answers", T.ArrayType(S)), ("ttl", L), ("observed_at", TS_NTZ),
@@ -65,6 +66,7 @@ INPUT_SCHEMAS = {
     "toplist_lines": TOPLIST_LINES,
     "zone_lines": ZONE_LINES,
     "rir_lines": RIR_LINES,
+    "rir_whois_json": RIR_WHOIS_JSON,
     "ct_entries": CT_ENTRIES,
     "dns_answers": DNS_ANSWERS,
     "ptr_answers": PTR_ANSWERS,

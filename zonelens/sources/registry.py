@@ -3,10 +3,11 @@ WHOIS JSON -> the address-registry table of exact CIDR blocks."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonelens.functions.ipv4 import shl, shr, ipv4_to_long
+from zonelens.functions.ipv4 import ipv4_to_long
+from zonelens.functions.names import is_json_object
 from zonelens.operators.netblocks import ranges_to_cidrs
 from zonelens.operators.records import latest_version
 from zonelens.schemas import RIR_WHOIS
@@ -71,38 +72,45 @@ def delegation_load_report(lines: DataFrame) -> DataFrame:
     )
 
 
-WHOIS_JSON_FIELDS = "inetnum string, netname string, country string, org string, source string, last_modified string"
-
-
-def load_rir_whois_json(spark: SparkSession, path: str) -> DataFrame:
-    """Bulk WHOIS JSON Lines (bzip2 or plain) -> registry table.
-
-    Each object names an ``inetnum`` as ``a.b.c.d - e.f.g.h`` or CIDR; ranges
-    are split into exact CIDR blocks and the newest ``last_modified`` wins
-    per block."""
-    raw = spark.read.schema(WHOIS_JSON_FIELDS).json(path)
-    return whois_records_to_blocks(raw)
-
-
-def whois_records_to_blocks(raw: DataFrame) -> DataFrame:
-    inet = F.regexp_replace(F.col("inetnum"), r"\s+", "")
-    is_cidr = inet.rlike(r"^[0-9.]+/[0-9]{1,2}$")
-    lo_s = F.when(is_cidr, F.substring_index(inet, "/", 1)).otherwise(F.substring_index(inet, "-", 1))
-    hi_s = F.substring_index(inet, "-", -1)
-    plen = F.when(is_cidr, F.substring_index(inet, "/", -1).cast("int"))
-    lo = ipv4_to_long(lo_s)
-    hi = F.when(is_cidr & (plen <= 32), lo + shl(F.lit(1).cast("long"), F.lit(32) - plen) - 1).otherwise(
-        ipv4_to_long(hi_s))
-    rows = raw.select(
-        lo.alias("range_start"), hi.alias("range_end"),
-        F.coalesce("netname", F.lit("")).alias("netname"),
-        F.coalesce("country", F.lit("")).alias("country"),
-        F.coalesce("org", F.lit("")).alias("org"),
-        F.coalesce("source", F.lit("")).alias("source"),
-        F.to_date(F.substring("last_modified", 1, 10)).alias("last_modified"),
-    ).where(F.col("range_start").isNotNull() & F.col("range_end").isNotNull()
-            & (F.col("range_start") <= F.col("range_end")))
-    blocks = ranges_to_cidrs(rows, "range_start", "range_end")
-    newest = latest_version(blocks, ["prefix_start", "prefix_end"],
-                            [F.col("last_modified").desc_nulls_last(), F.col("source").asc()])
-    return newest.select(*REGISTRY_COLUMNS)
+_WHOIS_FIELDS = "inetnum string, netname string, country string, org string, last_modified string"
+_RANGE = r"^\s*([0-9.]+)\s*-\s*([0-9.]+)\s*$"
+
+
+def parse_whois(lines: DataFrame) -> DataFrame:
+    """Each line of a bulk WHOIS dump (one JSON object per line) as a network,
+    with the ``reason`` why it can't be used, if any."""
+    o = F.from_json("line", _WHOIS_FIELDS)
+    first, last = (ipv4_to_long(F.regexp_extract(o["inetnum"], _RANGE, side)) for side in (1, 2))
+    day = F.when(o["last_modified"].rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(o["last_modified"], "yyyy-MM-dd"))
+    text = lambda field: F.coalesce(o[field], F.lit(""))
+    reason = (
+        F.when(~is_json_object(F.col("line")), "not a JSON object")
+        .when(o["inetnum"].isNull(), "no IPv4 range")
+        .when(first.isNull() | last.isNull(), "bad address")
+        .when(first > last, "bounds swapped")
+        .when(day.isNull(), "bad date")
+    )
+    return lines.select(
+        "registry", "dump_date", "line", first.alias("range_start"), last.alias("range_end"), text("netname").alias("netname"),
+        F.upper(text("country")).alias("country"), text("org").alias("org"), day.alias("last_modified"), reason.alias("reason"),
+    )
+
+
+def whois_networks(lines: DataFrame) -> DataFrame:
+    """One row per address range, as last modified; ties go to the newest dump, then the smallest org."""
+    usable = parse_whois(lines).where(F.col("reason").isNull()).drop("line", "reason")
+    return latest_version(usable, ["range_start", "range_end"], [F.desc("last_modified"), F.desc("dump_date"), F.asc("org")])
+
+
+def whois_rejects(lines: DataFrame) -> DataFrame:
+    """Dump lines that can't be used, with the reason."""
+    return parse_whois(lines).where(F.col("reason").isNotNull()).select("registry", "dump_date", "line", "reason")
+
+
+def load_rir_whois_json(lines: DataFrame) -> DataFrame:
+    """Registry table of exact CIDR blocks from bulk WHOIS dumps. Of networks
+    that hold the same block, the smallest counts, then the last modified."""
+    blocks = ranges_to_cidrs(whois_networks(lines), "range_start", "range_end")
+    best = latest_version(blocks, ["prefix_start", "prefix_end"],
+                          [F.expr("range_end - range_start"), F.desc("last_modified"), F.asc("range_start")])
+    return best.withColumn("source", F.col("registry")).select(*REGISTRY_COLUMNS)

@@ -146,6 +146,28 @@ def overwrite_partitions(df: DataFrame, root: str, partition_by: list[str], sort
     )
 
 
+def clear_partitions(spark: SparkSession, root: str, places: DataFrame) -> int:
+    """Empty the stored partitions that ``places`` lists (one column for each
+    partition column, in order); returns how many held anything."""
+    stored, cleared = None, 0
+    for place in places.distinct().collect():
+        path = "/".join([root, *(f"{column}={value}" for column, value in place.asDict().items())])
+        if path_exists(spark, path):
+            stored = stored or spark.read.parquet(root).drop(*places.columns).schema
+            spark.createDataFrame([], stored).write.mode("overwrite").parquet(path)
+            cleared += 1
+    return cleared
+
+
+def replace_partitions(df: DataFrame, root: str, partition_by: list[str], delivered: DataFrame,
+                       sort_by: list[str] | None = None) -> None:
+    """Replace every partition that ``delivered`` (rows of the delivery) names,
+    also where ``df`` has nothing for it any more."""
+    overwrite_partitions(df, root, partition_by, sort_by)
+    gone = delivered.select(*partition_by).distinct().join(df.select(*partition_by).distinct(), partition_by, "left_anti")
+    clear_partitions(df.sparkSession, root, gone)
+
+
 def _versions(spark: SparkSession, root: str) -> list[int]:
     return sorted(int(d[2:]) for d in list_dirs(spark, root) if d.startswith("v=") and d[2:].isdigit())
 
