@@ -9,7 +9,7 @@ import os
 import duckdb
 
 INPUT_TABLES = ["dns_measurements", "domain_lists", "toplist_lines", "zone_lines", "rir_lines", "ct_entries",
-                "dns_answers", "ptr_answers", "zone_events", "suffix_rules", "brands"]
+                "dns_answers", "ptr_answers", "zone_events", "suffix_rules", "brands", "rir_whois_json"]
 
 
 def _norm(v):

@@ -862,6 +862,91 @@ SELECT name, brand, first_event,
 FROM pairs WHERE ex OR sub OR ed
 """
 
+# Networks of the WHOIS dumps, and the smallest one around every hosting address.
+HOSTING_BY_OWNER_SQL = _with_records(""",
+wj AS (
+  SELECT dump_date, line, json_extract_string(line, '$.inetnum') AS inetnum,
+    coalesce(json_extract_string(line, '$.org'), '') AS org, json_extract_string(line, '$.last_modified') AS modified
+  FROM rir_whois_json WHERE CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' ELSE false END
+),
+bounds AS (
+  SELECT *, trim(split_part(inetnum, '-', 1)) AS a, trim(split_part(inetnum, '-', 2)) AS b
+  FROM wj WHERE regexp_full_match(modified, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_strptime(modified, '%Y-%m-%d') IS NOT NULL
+),
+nets AS (
+  SELECT first, last, org FROM (
+    SELECT *, row_number() OVER (PARTITION BY first, last ORDER BY modified DESC, dump_date DESC, org) AS rn FROM (
+      SELECT """ + _quad_value("a") + """ AS first, """ + _quad_value("b") + """ AS last, modified, dump_date, org
+      FROM bounds WHERE """ + _quad_ok("a") + " AND " + _quad_ok("b") + """
+    ) WHERE first <= last
+  ) WHERE rn = 1
+),
+hosted AS (SELECT DISTINCT apex, response FROM records WHERE query_type = 'A' AND """ + _quad_ok("response") + """),
+ips AS (SELECT response, """ + _quad_value("response") + """ AS ip FROM (SELECT DISTINCT response FROM hosted)),
+owned AS (
+  SELECT response, coalesce(org, '') AS org, first, last FROM (
+    SELECT i.response, n.*, row_number() OVER (PARTITION BY i.response ORDER BY n.last - n.first, n.first) AS rn
+    FROM ips i LEFT JOIN nets n ON i.ip BETWEEN n.first AND n.last
+  ) WHERE rn = 1
+)
+SELECT o.org, count(DISTINCT CASE WHEN first IS NOT NULL THEN (first, last) END) AS networks,
+  count(DISTINCT o.response) AS addresses, count(DISTINCT h.apex) AS domains
+FROM owned o JOIN hosted h USING (response) GROUP BY o.org
+""")
+
+# The zone files of 2026-05-24 with all later nameserver changes applied.
+ZONE_LIVE_DELEGATIONS_SQL = "WITH " + _ZONE_RECORDS + """,
+messages AS (
+  SELECT event_time, CASE WHEN json_valid(payload) THEN payload END AS p FROM zone_events
+  WHERE topic = 'zone_diff' AND CAST(event_time AS DATE) > DATE '2026-05-24'
+),
+meant AS (
+  SELECT event_time, lower(regexp_replace(json_extract_string(p, '$.domain'), '\\.+$', '')) AS apex,
+    json_extract_string(p, '$.op') AS op, CAST(json_extract_string(p, '$.serial') AS BIGINT) AS serial,
+    unnest(CAST(json_extract(p, '$.rdata') AS VARCHAR[])) AS host
+  FROM messages
+  WHERE json_type(p) = 'OBJECT' AND json_extract_string(p, '$.rrtype') = 'NS' AND json_extract_string(p, '$.op') IN ('add', 'remove')
+    AND json_type(p, '$.domain') = 'VARCHAR' AND json_type(p, '$.rdata') = 'ARRAY' AND json_type(p, '$.serial') IN ('UBIGINT', 'BIGINT')
+),
+deciding AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY apex, nameserver ORDER BY event_time DESC, serial DESC, op DESC) AS rn
+    FROM (SELECT *, lower(regexp_replace(host, '\\.+$', '')) AS nameserver FROM meant)
+  ) WHERE rn = 1
+),
+start AS (SELECT DISTINCT apex, unnest(nameservers) AS nameserver FROM rollup WHERE snapshot_date = DATE '2026-05-24')
+SELECT apex, nameserver, d.event_time AS changed_at
+FROM start s FULL JOIN deciding d USING (apex, nameserver) WHERE d.op IS NULL OR d.op = 'add'
+"""
+
+# Documents of each gTLD's newest zone file in [2026-05-25, 2026-05-31], without scores.
+ZONE_CORPUS_PUBLISH_SQL = "WITH " + _ZONE_RECORDS + """,
+used AS (
+  SELECT tld, max(snapshot_date) AS data_date FROM rollup
+  WHERE snapshot_date BETWEEN DATE '2026-05-25' AND DATE '2026-05-31' GROUP BY tld
+),
+before AS (SELECT r.tld, max(snapshot_date) AS d FROM rollup r JOIN used u ON r.tld = u.tld AND r.snapshot_date < u.data_date GROUP BY r.tld),
+zone_in AS (
+  SELECT r.apex AS fqdn, r.tld, r.nameservers, CAST(r.ns_ttl AS INTEGER) AS ns_ttl, r.has_dnssec, r.record_count, u.data_date,
+    CASE WHEN len(r.nameservers) = 0 THEN '' ELSE array_to_string(string_split(r.nameservers[1], '.')[-2:], '.') END AS ns_apex,
+    b.d IS NOT NULL AND NOT EXISTS (
+      SELECT 1 FROM rollup o WHERE o.tld = r.tld AND o.snapshot_date = b.d AND o.apex = r.apex) AS is_new
+  FROM rollup r JOIN used u ON r.tld = u.tld AND r.snapshot_date = u.data_date LEFT JOIN before b ON b.tld = r.tld
+),
+""" + _features("zone_in") + """,
+tok AS (
+  SELECT * FROM (SELECT DISTINCT brand, lower(""" + _CLEAN_LINE.replace("line", "token") + """) AS token FROM brands)
+  WHERE token <> ''
+),
+found AS (
+  SELECT f.tld, f.fqdn, list_sort(list_distinct(list(brand))) AS brands
+  FROM feat f JOIN tok t ON contains(f.collapsed, t.token) OR levenshtein(f.collapsed, t.token) <= 1 GROUP BY 1, 2
+)
+SELECT feat.*, CAST([] AS VARCHAR[]) AS a_records, CAST([] AS VARCHAR[]) AS aaaa_records, CAST([] AS VARCHAR[]) AS mx_records,
+  coalesce(brands, CAST([] AS VARCHAR[])) AS brand_matches, DATE '2026-05-31' AS snapshot_date
+FROM feat LEFT JOIN found USING (tld, fqdn)
+"""
+
 
 _RECORD_COLS = "apex, query_name, query_type, response, ttl, country, asn, asn_name, ip_prefix, basis, source, observed_date"
 
@@ -936,4 +1021,7 @@ ORACLE_SQL: dict[str, str] = {
     "records_retention": RECORDS_RETENTION_SQL,
     "records_archive": RECORDS_ARCHIVE_SQL,
     "snapshot_retention": SNAPSHOT_RETENTION_SQL,
+    "hosting_by_owner": HOSTING_BY_OWNER_SQL,
+    "zone_live_delegations": ZONE_LIVE_DELEGATIONS_SQL,
+    "zone_corpus_publish": ZONE_CORPUS_PUBLISH_SQL,
 }
