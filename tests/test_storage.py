@@ -99,7 +99,7 @@ def test_target_day_run_is_rerunnable(spark):
     docs = PC.cctld_documents(tables, T)
     first = PF.run_target_day(spark, tables, root, T, 7, documents=docs)
     hist = lambda: sorted(tuple(r) for r in ST.read_history(spark, f"{root}/history/by_apex").drop("month").collect())
-    cur = lambda: sorted(tuple(r) for r in spark.read.parquet(ST.latest_version_path(spark, f"{root}/current")).collect())
+    cur = lambda: sorted(tuple(r) for r in PF.read_current(spark, f"{root}/current").collect())
     h1, c1 = hist(), cur()
     second = PF.run_target_day(spark, tables, root, T, 7, documents=docs)
     assert hist() == h1 and cur() == c1
@@ -120,7 +120,7 @@ def test_current_state_is_the_same_in_any_order_of_days(spark):
         root = work_dir(spark, "test_day_order")
         for day in order:
             PF.run_target_day(spark, tables, root, day)
-        current = spark.read.parquet(ST.latest_version_path(spark, f"{root}/current"))
+        current = PF.read_current(spark, f"{root}/current")
         results.append(sorted(tuple(r) for r in current.collect()))
     assert results[0] == results[1] != []
 

@@ -237,17 +237,46 @@ def search_substring(docs: DataFrame, text: str) -> DataFrame:
     return docs.where(SEARCH_MODES["substring"](text)).select("fqdn", "tld")
 
 
-def search_fuzzy(docs: DataFrame, word: str, max_distance: int = 2, limit: int = 100) -> DataFrame:
+PIECE = 3
+
+
+def name_pieces(docs: DataFrame) -> DataFrame:
+    """``piece, fqdn, tld``: every distinct run of three characters of each name in lower case."""
+    name = F.lower("fqdn")
+    starts = F.sequence(F.lit(1), F.length(name) - PIECE + 1)
+    pieces = F.array_distinct(F.transform(starts, lambda at: F.substring(name, at, F.lit(PIECE))))
+    return docs.where(F.length("fqdn") >= PIECE).select(F.explode(pieces).alias("piece"), "fqdn", "tld")
+
+
+def search_pieces(pieces: DataFrame, text: str) -> DataFrame:
+    """Names that contain ``text`` (three characters or more), from stored ``name_pieces``.
+
+    Only names that have all pieces of the text are tested for the text itself."""
+    text = text.lower()
+    wanted = sorted({text[i : i + PIECE] for i in range(len(text) - PIECE + 1)})
+    if not wanted:
+        raise ValueError(f"a text of at least {PIECE} characters is needed")
+    full = pieces.where(F.col("piece").isin(wanted)).groupBy("fqdn", "tld").agg(F.count("*").alias("n"))
+    # Names that stand twice in the corpus have each piece twice.
+    return full.where((F.col("n") % len(wanted) == 0) & F.lower("fqdn").contains(text)).select(
+        F.explode(F.array_repeat("fqdn", (F.col("n") / len(wanted)).cast("int"))).alias("fqdn"), "tld")
+
+
+def search_fuzzy(docs: DataFrame, word: str, max_distance: int = 2, limit: int | None = 100,
+                 fields: list[str] | None = None) -> DataFrame:
     """Labels within ``max_distance`` edits of ``word``, closest first.
 
     ``levenshtein`` with a threshold stops early on far labels; the top
-    ``limit`` are taken with a per-partition top-k before a single merge."""
-    dist = F.levenshtein(F.col("label"), F.lit(word), max_distance)
-    hits = docs.select("fqdn", "tld", dist.alias("distance")).where(F.col("distance") >= 0)
+    ``limit`` are taken with a per-partition top-k before a single merge and get
+    a ``rank``. Without a limit all hits come, unranked. ``fields`` adds columns."""
+    dist = F.levenshtein(F.col("label"), F.lit(word), max_distance).cast("int")
+    keep = ["fqdn", "tld", "distance", *(fields or [])]
+    hits = docs.withColumn("distance", dist).where(F.col("distance") >= 0).select(*keep)
+    if limit is None:
+        return hits
     top = hits.orderBy("distance", "fqdn", "tld").limit(limit)
-    w = Window.orderBy("distance", "fqdn", "tld")
-    return top.select(F.row_number().over(w).cast("int").alias("rank"), "fqdn", "tld",
-                      F.col("distance").cast("int").alias("distance"))
+    rank = F.row_number().over(Window.orderBy("distance", "fqdn", "tld")).cast("int").alias("rank")
+    return top.select(rank, *keep)
 
 
 def search_domains(
@@ -267,7 +296,7 @@ def search_domains(
     ``filters`` are term filters (column -> value, or list of values);
     ``present`` names array or string fields that must be non-empty;
     ``fields`` projects extra columns; ``limit`` keeps the first rows by
-    (fqdn, tld), or by distance for fuzzy search."""
+    (fqdn, tld), or by distance for fuzzy search, where only limited hits have a rank."""
     out = docs
     for col, value in (filters or {}).items():
         out = out.where(F.col(col).isin(list(value)) if isinstance(value, (list, tuple, set)) else
@@ -279,8 +308,7 @@ def search_domains(
     if text is None:
         hits = out.select(*keep)
     elif mode == "fuzzy":
-        found = search_fuzzy(out, text, max_distance, limit or 2**31 - 1)
-        return found.join(out.select(*keep), ["fqdn", "tld"]).orderBy("rank") if fields else found
+        return search_fuzzy(out, text, max_distance, limit, keep[2:])
     else:
         hits = out.where(SEARCH_MODES[mode](text)).select(*keep)
     return hits.orderBy("fqdn", "tld").limit(limit) if limit else hits

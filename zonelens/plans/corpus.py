@@ -148,8 +148,24 @@ def domain_search_prefix(spark: SparkSession, tables_dir: str, text: str = P.SEA
     return C.search_prefix(all_domains(Tables(spark, tables_dir)), text)
 
 
+#: Folder of stored name pieces among the input tables.
+NAME_PIECES = "name_pieces"
+
+
+def store_name_pieces(corpus: DataFrame, root: str) -> None:
+    """Replace the stored pieces of all names, in the order of pieces, so that
+    a search reads only the row groups that hold its own."""
+    ST.write_sorted(C.name_pieces(corpus), f"{root}/{NAME_PIECES}", ["piece", "fqdn"])
+
+
 def domain_search_substring(spark: SparkSession, tables_dir: str, text: str = P.SEARCH_SUBSTRING) -> DataFrame:
-    return C.search_substring(all_domains(Tables(spark, tables_dir)), text)
+    """Names with ``text`` anywhere in them: from stored pieces where the
+    tables' folder has them, else by a scan of the corpus."""
+    t = Tables(spark, tables_dir)
+    stored = f"{t.root}/{NAME_PIECES}"
+    if len(text) >= C.PIECE and ST.path_exists(spark, stored):
+        return C.search_pieces(spark.read.parquet(stored), text)
+    return C.search_substring(all_domains(t), text)
 
 
 def domain_search_fuzzy(spark: SparkSession, tables_dir: str, word: str = P.SEARCH_FUZZY_WORD,

@@ -7,7 +7,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -93,14 +93,37 @@ def fdns_current_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All days' states upserted into a stored current table; the newest day wins."""
     table = f"{work_dir(spark, 'current_state')}/current"
     upsert_current(spark, R.daily_states(history(Tables(spark, tables_dir))), table)
-    return spark.read.parquet(ST.latest_version_path(spark, table))
+    return read_current(spark, table)
 
 
-def upsert_current(spark: SparkSession, states: DataFrame, table: str) -> None:
-    """Merge daily states into the current-state table as its next version."""
-    before = ST.latest_version_path(spark, table)
-    merged = R.merge_current(spark.read.parquet(before) if before else None, states)
-    merged.write.parquet(ST.new_version(spark, table))
+def _state_bucket(buckets: int) -> Column:
+    return F.pmod(F.xxhash64("apex"), F.lit(buckets)).cast("int")
+
+
+def read_current(spark: SparkSession, table: str) -> DataFrame:
+    return spark.read.parquet(table).drop("bucket")
+
+
+def upsert_current(spark: SparkSession, states: DataFrame, table: str, buckets: int = P.STATE_BUCKETS) -> list[int]:
+    """Merge daily states into the current-state table, which is split into
+    ``buckets`` by a hash of the domain; gives the buckets that it rewrote.
+
+    Only buckets that ``states`` touch are read and replaced, each at once, so
+    the cost of a day follows its own domains. Running an upsert again, also
+    after it broke off, gives the same table. A table keeps its number of buckets."""
+    placed = states.withColumn("bucket", _state_bucket(buckets))
+    touched = sorted(r["bucket"] for r in placed.select("bucket").distinct().collect())
+    if touched:
+        stored = _touched(spark, table, touched)
+        with staged(R.merge_current(stored, states).withColumn("bucket", _state_bucket(buckets)), "current_state") as merged:
+            ST.overwrite_partitions(merged, table, ["bucket"], R.KEY)
+    return touched
+
+
+def _touched(spark: SparkSession, table: str, buckets: list[int]) -> DataFrame | None:
+    """The table's rows in some buckets; other folders are not read."""
+    if ST.path_exists(spark, table):
+        return spark.read.parquet(table).where(F.col("bucket").isin(buckets)).drop("bucket")
 
 
 def current_state_upsert(spark: SparkSession, tables_dir: str, since: dt.date = P.ARCHIVE_BEFORE) -> DataFrame:
@@ -115,14 +138,13 @@ def current_state_upsert(spark: SparkSession, tables_dir: str, since: dt.date =
     runs = []
     for run, day in enumerate(order, 1):
         states = R.daily_states(hist.where(F.col("observed_date") == F.lit(day)))
-        before = ST.latest_version_path(spark, table)
-        known = spark.read.parquet(before).select(*R.KEY, F.col("last_seen").alias("_known")) if before else \
-            states.select(*R.KEY, F.col("last_seen").alias("_known")).limit(0)
+        before = read_current(spark, table) if ST.path_exists(spark, table) else states.limit(0)
+        known = before.select(*R.KEY, F.col("last_seen").alias("_known"))
         change = states.join(known, R.KEY, "left").agg(
             F.count("*").alias("day_keys"), F.count_if(F.col("_known").isNull()).alias("inserted"),
             F.count_if(F.col("_known") < F.col("last_seen")).alias("raised")).first()
         upsert_current(spark, states, table)
-        keys = spark.read.parquet(ST.latest_version_path(spark, table)).count()
+        keys = read_current(spark, table).count()
         runs.append((run, day, *change, keys))
     return spark.createDataFrame(
         runs, "run int, observed_date date, day_keys long, inserted long, raised long, table_keys long")

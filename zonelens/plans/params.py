@@ -37,3 +37,5 @@ PIVOT_HOSTS = [("A", "212.40.7.10"), ("NS", "ns1.parkwyse.net"), ("MX", "mx1.mai
 PARKING_PROVIDER = "parkwyse.net"
 # Zone files that later zone changes are applied to.
 ZONE_SNAPSHOT = dt.date(2026, 5, 24)
+# Parts of the current-state table that are rewritten on their own; one for each GB or so.
+STATE_BUCKETS = 16

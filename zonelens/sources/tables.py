@@ -79,6 +79,11 @@ def write_clustered(
     )
 
 
+def write_sorted(df: DataFrame, path: str, sort_by: list[str]) -> None:
+    """Replace a table by ``df``, sorted over all of its files."""
+    df.repartitionByRange(*sort_by).sortWithinPartitions(*sort_by).write.mode("overwrite").parquet(path)
+
+
 def clear_slice(spark: SparkSession, root: str, source: str, day: dt.date, like: DataFrame) -> None:
     """Replace one (source, day) slice with an empty one (Spark overwrites
     the slice's folder). ``like`` gives the stored columns."""
