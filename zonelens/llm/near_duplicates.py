@@ -181,7 +181,7 @@ def _holders(sets: DataFrame, found: DataFrame, percent: int) -> DataFrame:
     by_component = W.partitionBy("shingle").orderBy("component")
     return labelled.withColumn("number", F.row_number().over(W.partitionBy("shingle").orderBy("component", "node"))).withColumn(
         "behind", F.count("*").over(by_component)  # the last holder of the same component
-    ).withColumn("last", F.count("*").over(W.partitionBy("shingle")))
+    )
 
 
 def _meeting(holders: DataFrame, first: int, end: int, percent: int) -> DataFrame:
@@ -189,13 +189,12 @@ def _meeting(holders: DataFrame, first: int, end: int, percent: int) -> DataFram
 
     The rarest shingle that two sets share must leave enough more common ones
     behind it, in either set, for the overlap that their sizes ask for."""
-    met = F.sequence(F.col("behind") + first, F.least(F.col("behind") + end - 1, "last"))
-    a = holders.where(F.col("behind") + first <= F.col("last")).select(
-        "shingle", F.explode(met).alias("number"), F.col("node").alias("a"),
-        F.col("size").alias("size_a"), F.col("place").alias("place_a"),
-    )
+    a = holders.select("shingle", F.col("behind"), F.col("node").alias("a"), F.col("size").alias("size_a"),
+                       F.col("place").alias("place_a"))
+    b = holders.select(F.col("shingle").alias("same"), "number", F.col("node").alias("b"), "size", "place")
+    next_ones = F.col("number").between(F.col("behind") + first, F.col("behind") + end - 1)
     enough = F.least("place_a", "place") * (100 + percent) >= (F.col("size_a") + F.col("size")) * percent
-    return a.join(holders, ["shingle", "number"]).where(enough).select("a", F.col("node").alias("b")).distinct()
+    return a.join(b, (F.col("shingle") == F.col("same")) & next_ones & enough).select("a", "b").distinct()
 
 
 def _apart(pairs: DataFrame, found: DataFrame) -> DataFrame:
@@ -262,7 +261,7 @@ def _grouped(docs: DataFrame, percent: int, linkable: Column, scratch: Scratch)
     found = components(links)
     if not dense.isEmpty():
         holders = scratch.keep(_holders(sets.join(dense, "node", "left_semi"), found, percent))
-        most = holders.agg(F.max("last")).first()[0] or 0
+        most = holders.agg(F.max("number")).first()[0] or 0
         first, width = 1, FIRST_HOLDERS
         while first < most:
             met = _apart(_meeting(holders, first, first + width, percent), found)
