@@ -171,7 +171,7 @@ def train_network(texts: DataFrame, counts: Counts) -> np.ndarray:
     known = list(counts.known)
     # Ids are chosen before their texts are fetched, so that one task gets only the texts it needs.
     chosen = texts.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(FIRST_TEXTS)
-    first = texts.join(F.broadcast(chosen), "doc_id", "left_semi").select("text").coalesce(1)
+    first = texts.join(F.broadcast(chosen), "doc_id", "left_semi").select("text").repartition(1)
     start = _train(first, gru.starting_point(symbol_counts(counts)), known, FIRST_RATE, FIRST_PASSES)
     return _train(texts, start, known, RATE)
 
