@@ -7,7 +7,7 @@ come from min-label propagation: each round, a value takes the smallest
 label of its apexes, each apex the smallest label of its values, and then
 the label of its label (pointer jumping), so labels travel along long chains
 in few rounds. Rounds run until no label changes, and each round's labels
-are checkpointed to the shared checkpoint folder to keep the lineage short.
+are written to the shared checkpoint folder to keep the lineage short.
 """
 
 from __future__ import annotations
@@ -15,15 +15,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from zonelens.plans.catalog import Scratch
+
 LINK_TYPES = ["A", "NS", "MX"]
 
 
+def value_links(records: DataFrame) -> DataFrame:
+    """Each non-empty apex with every value of its A, NS and MX rows, once."""
+    rows = records.where(F.col("query_type").isin(LINK_TYPES) & (F.col("apex") != ""))
+    return rows.select("apex", F.concat_ws("|", "query_type", "response").alias("value")).distinct()
+
+
 def shared_value_edges(records: DataFrame, max_degree: int = 500) -> tuple[DataFrame, DataFrame]:
     """(nodes, edges): non-empty apexes of A/NS/MX rows, and apex-value links
     for values held by at most ``max_degree`` apexes."""
-    r = records.where(F.col("query_type").isin(LINK_TYPES) & (F.col("apex") != ""))
-    nodes = r.select("apex").distinct()
-    pairs = r.select("apex", F.concat_ws("|", "query_type", "response").alias("value")).distinct()
+    pairs = value_links(records)
+    nodes = pairs.select("apex").distinct()
     degree = pairs.groupBy("value").agg(F.count(F.lit(1)).alias("deg"))
     edges = pairs.join(degree.where(F.col("deg") <= max_degree).select("value"), "value", "left_semi")
     return nodes, edges
@@ -31,27 +38,25 @@ def shared_value_edges(records: DataFrame, max_degree: int = 500) -> tuple[DataF
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """apex, cluster_id (smallest apex of its component)."""
-    labels = nodes.select("apex", F.col("apex").alias("label")).checkpoint()
-    edges = edges.checkpoint()
+    scratch = Scratch(nodes.sparkSession, "components")
+    labels = scratch.keep(nodes.select("apex", F.col("apex").alias("label"), F.lit(True).alias("_changed")))
+    edges = scratch.keep(edges)
     while True:
         value_label = edges.join(labels, "apex").groupBy("value").agg(F.min("label").alias("vlabel"))
         offer = edges.join(value_label, "value").groupBy("apex").agg(F.min("vlabel").alias("offer"))
         step = labels.join(offer, "apex", "left").select(
-            "apex", F.least("label", F.coalesce("offer", "label")).alias("label"))
-        # Pointer jumping: a label's own label (from the checkpointed labels of
+            "apex", F.least("label", F.coalesce("offer", "label")).alias("label"), F.col("label").alias("_old"))
+        # Pointer jumping: a label's own label (from the stored labels of
         # the previous round) is in the same component and no larger. Many
         # apexes share one label; adaptive skew handling splits that side.
         parent = labels.select(F.col("apex").alias("_p"), F.col("label").alias("_pl"))
         jumped = step.join(parent, F.col("label") == F.col("_p"), "left").select(
-            "apex", F.least("label", F.coalesce("_pl", "label")).alias("label"))
-        new = (
-            jumped.join(labels.withColumnRenamed("label", "_old"), "apex")
-            .select("apex", "label", (F.col("label") < F.col("_old")).alias("_changed"))
-            .checkpoint()
-        )
-        changed = new.where("_changed").limit(1).count()
-        labels = new.drop("_changed")
-        if changed == 0:
+            "apex", "_old", F.least("label", F.coalesce("_pl", "label")).alias("label"))
+        new = scratch.keep(jumped.select("apex", "label", (F.col("label") < F.col("_old")).alias("_changed")))
+        scratch.drop(labels)
+        labels = new
+        if labels.where("_changed").isEmpty():
+            scratch.drop(edges)
             return labels.select("apex", F.col("label").alias("cluster_id"))
 
 

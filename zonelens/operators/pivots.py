@@ -101,10 +101,12 @@ def hosting_by_asn(records: DataFrame) -> DataFrame:
     """Per ASN (0 = unknown): distinct domains and addresses, rows, and the
     smallest non-empty network name."""
     a = records.where(F.col("query_type").isin("A", "AAAA"))
-    counts = a.groupBy("asn").agg(
+    # Several distinct counts multiply their input rows, so repeats are added up first.
+    once = a.groupBy("asn", "apex", "response").agg(F.count(F.lit(1)).alias("records"))
+    counts = once.groupBy("asn").agg(
         F.count_distinct("apex").alias("domains"),
         F.count_distinct("response").alias("addresses"),
-        F.count(F.lit(1)).alias("records"),
+        F.sum("records").alias("records"),
     )
     names = _smallest_per_key(a.where(F.col("asn_name") != ""), "asn", "asn_name")
     return counts.join(names, "asn", "left").select(
@@ -112,13 +114,46 @@ def hosting_by_asn(records: DataFrame) -> DataFrame:
 
 
 def hosting_by_country(records: DataFrame) -> DataFrame:
+    """Per country: distinct domains, addresses and known networks, and rows."""
     a = records.where(F.col("query_type").isin("A", "AAAA"))
-    return a.groupBy("country").agg(
+    once = a.groupBy("country", "apex", "response", "asn").agg(F.count(F.lit(1)).alias("records"))
+    return once.groupBy("country").agg(
         F.count_distinct("apex").alias("domains"),
         F.count_distinct("response").alias("addresses"),
         F.count_distinct(F.when(F.col("asn") != 0, F.col("asn"))).alias("asns"),
-        F.count(F.lit(1)).alias("records"),
+        F.sum("records").alias("records"),
+    )
+
+
+def network_shared_customers(records: DataFrame) -> DataFrame:
+    """Each pair of networks that host the same domains: how many they share
+    (``shared``), share on one day (``same_day``) and host in all, and
+    ``overlap``, the shared part of the smaller network.
+
+    Most domains use one network and drop out before any pair is made. The
+    others are first counted by the networks and days that they use, so pairs
+    are made once for each such combination, not for each domain."""
+    hosted = records.where(F.col("query_type").isin("A", "AAAA") & (F.col("asn") != 0) & (F.col("apex") != ""))
+    used = hosted.groupBy(F.lower("apex").alias("apex"), F.col("asn").cast("long").alias("asn")).agg(
+        F.array_sort(F.collect_set("observed_date")).alias("days"))
+    sizes = used.groupBy("asn").agg(F.count("*").alias("domains"))
+    combinations = (
+        used.groupBy("apex").agg(F.array_sort(F.collect_list(F.struct("asn", "days"))).alias("networks"))
+        .where(F.size("networks") > 1)
+        .groupBy("networks").agg(F.count("*").alias("n"))
+    )
+    later = F.slice("networks", F.col("place") + 2, F.size("networks"))
+    pairs = (
+        combinations.select("n", "networks", F.posexplode("networks").alias("place", "a"))
+        .select("n", "a", F.explode(later).alias("b"))
+        .groupBy(F.col("a.asn").alias("asn_a"), F.col("b.asn").alias("asn_b"))
+        .agg(F.sum("n").alias("shared"),
+             F.sum(F.when(F.arrays_overlap("a.days", "b.days"), F.col("n")).otherwise(0)).alias("same_day"))
     )
+    for side in ("a", "b"):
+        pairs = pairs.join(sizes.toDF(f"asn_{side}", f"domains_{side}"), f"asn_{side}")
+    return pairs.select("asn_a", "asn_b", "shared", "same_day", "domains_a", "domains_b",
+                        (F.col("shared") / F.least("domains_a", "domains_b")).alias("overlap"))
 
 
 def ns_cohorts(profiles: DataFrame) -> DataFrame:

@@ -239,6 +239,11 @@ def hosting_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pivots.hosting_by_country(history(Tables(spark, tables_dir)))
 
 
+def network_shared_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Networks that host the same domains, at once or one after the other."""
+    return pivots.network_shared_customers(history(Tables(spark, tables_dir)))
+
+
 def infrastructure_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return pivots.infrastructure_index(history(t), t.matcher)

@@ -166,6 +166,21 @@ SELECT country, count(DISTINCT apex) AS domains, count(DISTINCT response) AS add
 FROM records WHERE query_type IN ('A', 'AAAA') GROUP BY country
 """)
 
+NETWORK_SHARED_CUSTOMERS_SQL = _with_records(""",
+used AS (
+  SELECT DISTINCT asn, lower(apex) AS apex, observed_date AS day FROM records
+  WHERE query_type IN ('A', 'AAAA') AND asn <> 0 AND apex <> ''
+),
+sizes AS (SELECT asn, count(DISTINCT apex) AS domains FROM used GROUP BY asn)
+SELECT a.asn AS asn_a, b.asn AS asn_b, count(DISTINCT a.apex) AS shared,
+       count(DISTINCT a.apex) FILTER (WHERE a.day = b.day) AS same_day,
+       any_value(sa.domains) AS domains_a, any_value(sb.domains) AS domains_b,
+       count(DISTINCT a.apex) / least(any_value(sa.domains), any_value(sb.domains)) AS overlap
+FROM used a JOIN used b ON a.apex = b.apex AND a.asn < b.asn
+JOIN sizes sa ON sa.asn = a.asn JOIN sizes sb ON sb.asn = b.asn
+GROUP BY a.asn, b.asn
+""")
+
 _PROFILES = """,
 profiles AS (
   SELECT basis, observed_date, apex,
@@ -978,6 +993,7 @@ ORACLE_SQL: dict[str, str] = {
     "subdomain_counts": SUBDOMAIN_COUNTS_SQL,
     "hosting_by_asn": HOSTING_BY_ASN_SQL,
     "hosting_by_country": HOSTING_BY_COUNTRY_SQL,
+    "network_shared_customers": NETWORK_SHARED_CUSTOMERS_SQL,
     "apex_profiles": APEX_PROFILES_SQL,
     "dnssec_adoption": DNSSEC_ADOPTION_SQL,
     "ns_cohorts": NS_COHORTS_SQL,
