@@ -1,5 +1,7 @@
 """Token ids and counts against the tokenizers library."""
 
+from collections import Counter
+
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
@@ -25,14 +27,25 @@ def test_parts_encode_like_the_whole(text):
     assert [i for part in parts for i in merge(part)] == library_ids(text)
 
 
-def test_counts_and_ids_of_odd_rows(documents):
+def test_counts_of_odd_rows(documents):
+    """Equal to the library's, whether pre-tokens are joined within tasks or by a shuffle; rows are repeated."""
+    rows = [*ODD_ROWS, *ODD_ROWS, (None, "seldom seen"), (None, "seldom seen"), (None, "seen seldom"), (7, "x" * 700 + " y")]
+    expected = Counter((i, len((t or "").encode()), len(library_ids(t)), len(library_ids(t)) > 5) for i, t in rows)
+    for sent in (0, 6, tokens.SENT):
+        assert Counter(map(tuple, tokens.count_tokens(documents(rows), VOCABULARY, 5, sent).collect())) == expected
+    assert tokens.count_tokens(documents([]), VOCABULARY).count() == 0
+
+
+def test_each_pre_token_is_counted_once(documents):
+    counts = tokens.pre_token_counts(documents([(1, "a b a"), (2, " b a"), (3, None)])).collect()
+    assert sorted(map(tuple, counts)) == [(" a", 2), (" b", 2), ("a", 1)]
+
+
+def test_ids_of_odd_rows(documents):
     docs = documents(ODD_ROWS)
-    counted = tokens.count_tokens(docs, VOCABULARY).collect()
     encoded = bpe.encode(docs, VOCABULARY, words=3)
     decoded = encoded.select("ids", bpe.decode("ids", VOCABULARY).alias("text")).collect()
-    for (_, text), count, row in zip(ODD_ROWS, counted, decoded):
-        assert count.n_bytes == len((text or "").encode())
-        assert count.n_tokens == len(library_ids(text))
+    for (_, text), row in zip(ODD_ROWS, decoded):
         assert row.ids == library_ids(text)
         assert row.text == (text or "")
     assert bpe.encode(documents([]), VOCABULARY).count() == 0

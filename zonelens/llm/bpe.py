@@ -14,7 +14,6 @@ import shutil
 import tempfile
 import uuid
 from array import array
-from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -27,7 +26,7 @@ from pyspark.sql import functions as F
 
 from zonelens.llm.lexicon import Lexicon, compile_lexicon
 from zonelens.llm.text import most_frequent
-from zonelens.llm.tokens import REMEMBERED, byte_spelling, merger, pre_tokens, tokenizer
+from zonelens.llm.tokens import REMEMBERED, byte_spelling, merger, pre_token_counts, pre_tokens, tokenizer
 from zonelens.plans.catalog import staged
 
 LEXICON_WORDS = 65_536
@@ -37,27 +36,10 @@ LOOKED_UP_TOGETHER = 500_000
 
 def frequent_pre_tokens(docs: DataFrame, count: int = LEXICON_WORDS) -> list[str]:
     """The most frequent pre-tokens of all texts that occur twice or more: about ``count``, never more."""
-
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter[str] = Counter()
-        for batch in batches:
-            for text in batch.column(0).to_pylist():
-                counts.update(pre_tokens(text) if text else ())
-            if len(counts) > REMEMBERED:
-                yield _counted(counts)
-                counts.clear()
-        yield _counted(counts)
-
-    parts = docs.select("text").mapInArrow(tally, "part string, n long")
-    with staged(parts.groupBy("part").agg(F.sum("n").alias("n")).where("n > 1"), "pre_tokens") as repeated:
+    with staged(pre_token_counts(docs).where("n > 1"), "pre_tokens") as repeated:
         return [row["part"] for row in most_frequent(repeated, count).collect()]
 
 
-def _counted(counts: Counter[str]) -> pa.RecordBatch:
-    columns = [pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())]
-    return pa.RecordBatch.from_arrays(columns, names=["part", "n"])
-
-
 def share_lexicon(spark: SparkSession, words: list[str], vocabulary: str) -> str:
     """Compile the words' transducer and send it to all executors; gives its file name."""
     encoded = tokenizer(vocabulary).encode_batch(words, add_special_tokens=False)

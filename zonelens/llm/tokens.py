@@ -2,9 +2,11 @@
 
 The text is cut where white space follows a visible character: no token of a
 byte-level vocabulary crosses such a place, so every pre-token (a word with
-the white space before it) has the same number of pieces wherever it occurs. A task therefore counts the pieces of each distinct pre-token once,
-joins these counts to the pre-token frequencies of its documents and sums,
-and never holds the ids of a text.
+the white space before it) has the same number of pieces wherever it occurs.
+The pieces of each distinct pre-token are therefore counted once for the whole
+corpus and joined to the pre-token frequencies of the documents; no ids of a
+text are ever held. The most frequent pre-tokens are joined within the tasks,
+so that only the rare ones are shuffled.
 """
 
 from __future__ import annotations
@@ -13,8 +15,8 @@ import json
 import os
 import re
 from collections import Counter
+from collections.abc import Iterator
 from functools import lru_cache
-from operator import mul
 from pathlib import Path
 
 import pyarrow as pa
@@ -23,9 +25,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from zonelens.llm.text import most_frequent
+from zonelens.plans.catalog import Scratch
+
 VOCABULARY = "byte_bpe_50k.json"
 #: Distinct pre-tokens a task remembers before it starts afresh.
 REMEMBERED = 400_000
+#: Pre-tokens whose sizes every task gets, and their greatest length: together they bound what is sent.
+SENT, SENT_LENGTH = 65_536, 256
+#: Rare pre-tokens that a task hands over at once.
+HANDED_OVER = 100_000
 
 # The separators U+001C to U+001F are white space to Python, not to vocabularies.
 _PARTS = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|\s+")
@@ -96,28 +105,75 @@ def merger(vocabulary: str) -> Merger:
     return Merger(vocabulary)
 
 
-def count_tokens(docs: DataFrame, vocabulary: str, limit: int = 1024) -> DataFrame:
+def pre_token_counts(docs: DataFrame) -> DataFrame:
+    """``part, n``: every distinct pre-token of all texts and how often it occurs."""
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: Counter[str] = Counter()
+        for batch in batches:
+            for text in batch.column(0).to_pylist():
+                counts.update(pre_tokens(text) if text else ())
+            if len(counts) > REMEMBERED:
+                yield _counted(counts)
+                counts.clear()
+        yield _counted(counts)
+
+    return docs.select("text").mapInArrow(tally, "part string, n long").groupBy("part").agg(F.sum("n").alias("n"))
+
+
+def _counted(counts: Counter[str]) -> pa.RecordBatch:
+    columns = [pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())]
+    return pa.RecordBatch.from_arrays(columns, names=["part", "n"])
+
+
+def count_tokens(docs: DataFrame, vocabulary: str, limit: int = 1024, sent: int = SENT) -> DataFrame:
     """``doc_id, n_bytes, n_tokens, over_limit`` for every row.
 
-    Counts are those of the tokenizers library without added special tokens.
-    A null or empty text has no bytes and no tokens; repeated rows and null
-    doc_ids are kept as they are."""
+    Counts are those of the tokenizers library without added special tokens,
+    whatever the number of pre-tokens ``sent`` to all tasks. A null or empty
+    text has no bytes and no tokens; repeated rows and null doc_ids are kept
+    as they are; an empty table gives an empty result."""
 
     @F.arrow_udf("long")
-    def pieces(texts: pa.Array) -> pa.Array:
-        ids, size = merger(vocabulary).ids, {}
-        out = []
-        for text in texts.to_pylist():
-            frequency = Counter(pre_tokens(text)) if text else {}
-            unseen = [part for part in frequency if part not in size]
-            if len(size) + len(unseen) > REMEMBERED:
-                size.clear()
-                unseen = list(frequency)
-            size.update(zip(unseen, map(len, map(ids, unseen))))
-            out.append(sum(map(mul, frequency.values(), map(size.__getitem__, frequency))))
-        return pa.array(out, pa.int64())
+    def pieces(parts: pa.Array) -> pa.Array:
+        return pa.array(map(len, map(merger(vocabulary).ids, parts.to_pylist())), pa.int64())
 
-    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
-    return docs.select("doc_id", n_bytes.alias("n_bytes"), pieces("text").alias("n_tokens")).withColumn(
-        "over_limit", F.col("n_tokens") > limit
+    sizes = Scratch(docs.sparkSession, "pre_token_sizes").keep(
+        pre_token_counts(docs).select("part", "n", pieces("part").alias("pieces")))
+    frequent = most_frequent(sizes.where(F.length("part") <= SENT_LENGTH), sent)
+    known = {row["part"]: row["pieces"] for row in frequent.select("part", "pieces").collect()}
+
+    @F.arrow_udf("long")
+    def frequent_pieces(texts: pa.Array) -> pa.Array:
+        return pa.array((sum(map(known.get, filter(known.__contains__, pre_tokens(t)))) if t else 0 for t in texts.to_pylist()), pa.int64())
+
+    def rare_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows: list[tuple] = []
+        for batch in batches:
+            for doc_id, text_hash, text in zip(*(column.to_pylist() for column in batch.columns)):
+                rare = Counter(part for part in pre_tokens(text) if part not in known) if text else {}
+                rows += [(doc_id, text_hash, part, n, i == 0) for i, (part, n) in enumerate(rare.items())]
+                if len(rows) >= HANDED_OVER:
+                    yield _rare_rows(rows)
+                    rows = []
+        yield _rare_rows(rows)
+
+    text_hash = F.xxhash64("text").alias("text_hash")
+    # Rows that are repeated add up; each has one first part, which counts them.
+    rest = (
+        docs.select("doc_id", text_hash, "text").mapInArrow(rare_parts, "doc_id long, text_hash long, part string, n long, first boolean")
+        .join(sizes.select("part", "pieces"), "part")
+        .groupBy(F.col("doc_id").alias("rest_id"), F.col("text_hash").alias("rest_hash"))
+        .agg((F.sum(F.col("n") * F.col("pieces")) / F.count_if("first")).cast("long").alias("rest"))
     )
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    counted = docs.select("doc_id", text_hash, n_bytes.alias("n_bytes"), frequent_pieces("text").alias("frequent"))
+    same = F.col("doc_id").eqNullSafe(F.col("rest_id")) & (F.col("text_hash") == F.col("rest_hash"))
+    n_tokens = F.col("frequent") + F.coalesce("rest", F.lit(0))
+    return counted.join(rest, same, "left").select("doc_id", "n_bytes", n_tokens.alias("n_tokens"), (n_tokens > limit).alias("over_limit"))
+
+
+def _rare_rows(rows: list[tuple]) -> pa.RecordBatch:
+    kinds = {"doc_id": pa.int64(), "text_hash": pa.int64(), "part": pa.string(), "n": pa.int64(), "first": pa.bool_()}
+    columns = zip(*rows) if rows else [()] * len(kinds)
+    return pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, kinds.values())], names=list(kinds))
