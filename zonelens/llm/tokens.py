@@ -33,8 +33,6 @@ VOCABULARY = "byte_bpe_50k.json"
 REMEMBERED = 400_000
 #: Pre-tokens whose sizes every task gets, and their greatest length: together they bound what is sent.
 SENT, SENT_LENGTH = 65_536, 256
-#: Rare pre-tokens that a task hands over at once.
-HANDED_OVER = 100_000
 
 # The separators U+001C to U+001F are white space to Python, not to vocabularies.
 _PARTS = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|\s+")
@@ -105,8 +103,15 @@ def merger(vocabulary: str) -> Merger:
     return Merger(vocabulary)
 
 
-def pre_token_counts(docs: DataFrame) -> DataFrame:
-    """``part, n``: every distinct pre-token of all texts and how often it occurs."""
+def pre_token_counts(docs: DataFrame, least: int = 1) -> DataFrame:
+    """``part, n``: the distinct pre-tokens of all texts and how often they occur.
+
+    With ``least`` above 1, tasks leave out what they have met less often, which
+    saves most of the shuffle where only frequent pre-tokens matter."""
+
+    def counted(counts: Counter[str]) -> pa.RecordBatch:
+        found = {part: n for part, n in counts.items() if n >= least}
+        return pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())], names=["part", "n"])
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter[str] = Counter()
@@ -114,18 +119,13 @@ def pre_token_counts(docs: DataFrame) -> DataFrame:
             for text in batch.column(0).to_pylist():
                 counts.update(pre_tokens(text) if text else ())
             if len(counts) > REMEMBERED:
-                yield _counted(counts)
+                yield counted(counts)
                 counts.clear()
-        yield _counted(counts)
+        yield counted(counts)
 
     return docs.select("text").mapInArrow(tally, "part string, n long").groupBy("part").agg(F.sum("n").alias("n"))
 
 
-def _counted(counts: Counter[str]) -> pa.RecordBatch:
-    columns = [pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())]
-    return pa.RecordBatch.from_arrays(columns, names=["part", "n"])
-
-
 def count_tokens(docs: DataFrame, vocabulary: str, limit: int = 1024, sent: int = SENT) -> DataFrame:
     """``doc_id, n_bytes, n_tokens, over_limit`` for every row.
 
@@ -133,47 +133,39 @@ def count_tokens(docs: DataFrame, vocabulary: str, limit: int = 1024, sent: int
     whatever the number of pre-tokens ``sent`` to all tasks. A null or empty
     text has no bytes and no tokens; repeated rows and null doc_ids are kept
     as they are; an empty table gives an empty result."""
+    scratch = Scratch(docs.sparkSession, "token_counts")
 
     @F.arrow_udf("long")
     def pieces(parts: pa.Array) -> pa.Array:
         return pa.array(map(len, map(merger(vocabulary).ids, parts.to_pylist())), pa.int64())
 
-    sizes = Scratch(docs.sparkSession, "pre_token_sizes").keep(
-        pre_token_counts(docs).select("part", "n", pieces("part").alias("pieces")))
-    frequent = most_frequent(sizes.where(F.length("part") <= SENT_LENGTH), sent)
-    known = {row["part"]: row["pieces"] for row in frequent.select("part", "pieces").collect()}
+    repeated = scratch.keep(pre_token_counts(docs, least=2).where(F.length("part") <= SENT_LENGTH))
+    known = {row["part"]: row["pieces"] for row in most_frequent(repeated, sent).select("part", pieces("part").alias("pieces")).collect()}
+    scratch.drop(repeated)
 
-    @F.arrow_udf("long")
-    def frequent_pieces(texts: pa.Array) -> pa.Array:
-        return pa.array((sum(map(known.get, filter(known.__contains__, pre_tokens(t)))) if t else 0 for t in texts.to_pylist()), pa.int64())
-
-    def rare_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows: list[tuple] = []
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each row with the pieces of its frequent pre-tokens, and how often it has each rare one."""
         for batch in batches:
-            for doc_id, text_hash, text in zip(*(column.to_pylist() for column in batch.columns)):
-                rare = Counter(part for part in pre_tokens(text) if part not in known) if text else {}
-                rows += [(doc_id, text_hash, part, n, i == 0) for i, (part, n) in enumerate(rare.items())]
-                if len(rows) >= HANDED_OVER:
-                    yield _rare_rows(rows)
-                    rows = []
-        yield _rare_rows(rows)
-
-    text_hash = F.xxhash64("text").alias("text_hash")
-    # Rows that are repeated add up; each has one first part, which counts them.
-    rest = (
-        docs.select("doc_id", text_hash, "text").mapInArrow(rare_parts, "doc_id long, text_hash long, part string, n long, first boolean")
-        .join(sizes.select("part", "pieces"), "part")
-        .groupBy(F.col("doc_id").alias("rest_id"), F.col("text_hash").alias("rest_hash"))
-        .agg((F.sum(F.col("n") * F.col("pieces")) / F.count_if("first")).cast("long").alias("rest"))
-    )
-    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
-    counted = docs.select("doc_id", text_hash, n_bytes.alias("n_bytes"), frequent_pieces("text").alias("frequent"))
-    same = F.col("doc_id").eqNullSafe(F.col("rest_id")) & (F.col("text_hash") == F.col("rest_hash"))
+            frequent, ends, parts, times = [], [0], [], []
+            for text in batch.column("text").to_pylist():
+                own = Counter(pre_tokens(text)) if text else {}
+                rare = [part for part in own if part not in known]
+                parts += rare
+                times += map(own.pop, rare)
+                ends.append(len(parts))
+                frequent.append(sum(n * known[part] for part, n in own.items()))
+            pairs = pa.StructArray.from_arrays([pa.array(parts, pa.string()), pa.array(times, pa.int64())], names=["part", "n"])
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:3], pa.array(frequent, pa.int64()), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pairs)],
+                names=["row", "doc_id", "n_bytes", "frequent", "rare"])
+
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes")
+    # Rows are numbered before they are stored, so the numbers hold for every later use.
+    rows = scratch.keep(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", n_bytes, "text").mapInArrow(
+        split, "row long, doc_id long, n_bytes long, frequent long, rare array<struct<part: string, n: long>>"))
+    rare = rows.select("row", F.inline("rare"))
+    sizes = rare.select("part").distinct().select("part", pieces("part").alias("pieces"))
+    rest = rare.join(sizes, "part").groupBy("row").agg(F.sum(F.col("n") * F.col("pieces")).alias("rest"))
     n_tokens = F.col("frequent") + F.coalesce("rest", F.lit(0))
-    return counted.join(rest, same, "left").select("doc_id", "n_bytes", n_tokens.alias("n_tokens"), (n_tokens > limit).alias("over_limit"))
-
-
-def _rare_rows(rows: list[tuple]) -> pa.RecordBatch:
-    kinds = {"doc_id": pa.int64(), "text_hash": pa.int64(), "part": pa.string(), "n": pa.int64(), "first": pa.bool_()}
-    columns = zip(*rows) if rows else [()] * len(kinds)
-    return pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, kinds.values())], names=list(kinds))
+    return rows.drop("rare").join(rest, "row", "left").select(
+        "doc_id", "n_bytes", n_tokens.alias("n_tokens"), (n_tokens > limit).alias("over_limit"))
