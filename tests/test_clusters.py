@@ -5,8 +5,8 @@ from collections import defaultdict
 from pyspark.sql import functions as F
 
 from table_folders import data_dir
-from zonelens.operators.clusters import shared_infrastructure_clusters
-from zonelens.plans.catalog import Tables
+from zonelens.operators.clusters import connected_components, shared_infrastructure_clusters
+from zonelens.plans.catalog import Scratch, Tables
 from zonelens.plans.fdns import history
 
 
@@ -64,3 +64,17 @@ def test_matches_union_find_on_tables(spark):
     rows = [tuple(r) for r in recs.where(F.col("query_type").isin("A", "NS", "MX")).collect()]
     got = {r.apex: (r.cluster_id, r.cluster_size) for r in shared_infrastructure_clusters(recs, 500).collect()}
     assert got == union_find_clusters(rows, 500)
+
+
+def test_links_are_not_sent_through_the_driver(spark, monkeypatch):
+    plans, keep = [], Scratch.keep
+
+    def recorded(self, df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return keep(self, df)
+
+    monkeypatch.setattr(Scratch, "keep", recorded)
+    edges = spark.createDataFrame([(f"d{i}", f"v{(i + n) // 2}") for i in range(4) for n in range(2)], "apex string, value string")
+    found = connected_components(edges.select("apex").distinct(), edges).collect()
+    assert sorted(tuple(row) for row in found) == [(f"d{i}", "d0") for i in range(4)]
+    assert any("SortMergeJoin" in plan for plan in plans) and not any("Broadcast" in plan for plan in plans)

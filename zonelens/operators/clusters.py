@@ -20,6 +20,13 @@ from zonelens.plans.catalog import Scratch
 LINK_TYPES = ["A", "NS", "MX"]
 
 
+def spread(side: DataFrame) -> DataFrame:
+    """One side of a join that shuffles both. The links of domains grow with the
+    records, and their files look small enough to be sent through the driver to
+    every task, round after round."""
+    return side.hint("merge")
+
+
 def value_links(records: DataFrame) -> DataFrame:
     """Each non-empty apex with every value of its A, NS and MX rows, once."""
     rows = records.where(F.col("query_type").isin(LINK_TYPES) & (F.col("apex") != ""))
@@ -32,7 +39,7 @@ def shared_value_edges(records: DataFrame, max_degree: int = 500) -> tuple[DataF
     pairs = value_links(records)
     nodes = pairs.select("apex").distinct()
     degree = pairs.groupBy("value").agg(F.count(F.lit(1)).alias("deg"))
-    edges = pairs.join(degree.where(F.col("deg") <= max_degree).select("value"), "value", "left_semi")
+    edges = pairs.join(degree.where(F.col("deg") <= max_degree).select("value").transform(spread), "value", "left_semi")
     return nodes, edges
 
 
@@ -42,15 +49,15 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     labels = scratch.keep(nodes.select("apex", F.col("apex").alias("label"), F.lit(True).alias("_changed")))
     edges = scratch.keep(edges)
     while True:
-        value_label = edges.join(labels, "apex").groupBy("value").agg(F.min("label").alias("vlabel"))
-        offer = edges.join(value_label, "value").groupBy("apex").agg(F.min("vlabel").alias("offer"))
-        step = labels.join(offer, "apex", "left").select(
+        value_label = edges.join(spread(labels), "apex").groupBy("value").agg(F.min("label").alias("vlabel"))
+        offer = edges.join(spread(value_label), "value").groupBy("apex").agg(F.min("vlabel").alias("offer"))
+        step = labels.join(spread(offer), "apex", "left").select(
             "apex", F.least("label", F.coalesce("offer", "label")).alias("label"), F.col("label").alias("_old"))
         # Pointer jumping: a label's own label (from the stored labels of
         # the previous round) is in the same component and no larger. Many
         # apexes share one label; adaptive skew handling splits that side.
         parent = labels.select(F.col("apex").alias("_p"), F.col("label").alias("_pl"))
-        jumped = step.join(parent, F.col("label") == F.col("_p"), "left").select(
+        jumped = step.join(spread(parent), F.col("label") == F.col("_p"), "left").select(
             "apex", "_old", F.least("label", F.coalesce("_pl", "label")).alias("label"))
         new = scratch.keep(jumped.select("apex", "label", (F.col("label") < F.col("_old")).alias("_changed")))
         scratch.drop(labels)

@@ -21,7 +21,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonelens.operators.clusters import LINK_TYPES, connected_components, value_links
+from zonelens.operators.clusters import LINK_TYPES, connected_components, spread, value_links
 from zonelens.operators.records import latest_version
 from zonelens.plans import params as P
 from zonelens.plans.catalog import Scratch, Tables, staged, work_dir
@@ -52,23 +52,30 @@ def extend_clusters(records: DataFrame, day: dt.date, root: str, max_degree: int
     scratch = Scratch(spark, "cluster_log")
     known = _stored(spark, f"{root}/links", LINKS).where(earlier).drop("observed_date")
     log = _stored(spark, f"{root}/log", LOG).where(earlier)
-    members = latest_version(log, ["apex"], [F.col("observed_date").desc()]).select("apex", "node", "cluster")
 
-    _store_day(value_links(records).join(known, ["apex", "value"], "left_anti"), f"{root}/links", day)
-    new = _stored(spark, f"{root}/links", LINKS).where(F.col("observed_date") == F.lit(day)).drop("observed_date")
+    today = scratch.keep(value_links(records))
+    repeated = known.join(today, ["apex", "value"], "left_semi")
+    _store_day(today.join(spread(repeated), ["apex", "value"], "left_anti"), f"{root}/links", day)
+    new = spark.read.schema("apex string, value string").parquet(f"{root}/links/observed_date={day.isoformat()}")
 
     if new.isEmpty():  # nothing can have changed
+        scratch.drop()
         return _store_day(log.drop("observed_date").limit(0), f"{root}/log", day)
 
+    # What a day brings is kept by itself: being small on most days, it is then
+    # taken to the stored links and members, which stay where they are.
+    members = scratch.keep(latest_version(log, ["apex"], [F.col("observed_date").desc()]).select("apex", "node", "cluster"))
+
     # Values that linked domains until yesterday and are now held by too many.
     links = known.withColumn("known", F.lit(True)).unionByName(new.withColumn("known", F.lit(False)))
     held = links.join(new.select("value").distinct(), "value", "left_semi").groupBy("value").agg(
         F.count("*").alias("holders"), F.count_if("known").alias("before"))
-    outgrown = held.where(F.col("before").between(2, max_degree) & (F.col("holders") > max_degree))
-    doubtful = known.join(outgrown, "value", "left_semi").join(members, "apex").select(
-        "cluster", F.lit(True).alias("alone")).distinct()
+    outgrown = scratch.keep(held.where(F.col("before").between(2, max_degree) & (F.col("holders") > max_degree)).select("value"))
+    shaken = scratch.keep(known.join(outgrown, "value", "left_semi").select("apex").distinct())
+    doubtful = scratch.keep(members.join(shaken, "apex", "left_semi").select("cluster", F.lit(True).alias("alone")).distinct())
 
-    newcomers = new.select("apex").distinct().join(members, "apex", "left_anti").withColumn(
+    arrived = scratch.keep(new.select("apex").distinct())
+    newcomers = arrived.join(spread(members.join(arrived, "apex", "left_semi")), "apex", "left_anti").withColumn(
         "node", F.concat(F.lit(f"{day.isoformat()}|"), "apex"))
     placed = scratch.keep(
         members.join(doubtful, "cluster", "left")
@@ -76,12 +83,12 @@ def extend_clusters(records: DataFrame, day: dt.date, root: str, max_degree: int
         .unionByName(newcomers.select("apex", "node", F.lit(None).cast("string").alias("cluster"), F.lit(True).alias("alone")))
         .withColumn("part", F.when(F.col("alone"), F.col("node")).otherwise(F.col("cluster"))))
 
-    alone = placed.where("alone")
-    values = links.join(alone, "apex", "left_semi").select("value").union(new.select("value")).distinct()
-    holders = links.join(values, "value", "left_semi")
+    alone = scratch.keep(placed.where("alone").select("apex", "part"))
+    values = scratch.keep(links.join(alone, "apex", "left_semi").select("value").union(new.select("value")).distinct())
+    holders = scratch.keep(links.join(values, "value", "left_semi").select("apex", "value"))
     linking = holders.groupBy("value").count().where(F.col("count").between(2, max_degree))
-    edges = scratch.keep(holders.join(linking, "value", "left_semi").join(placed, "apex").select(
-        F.col("part").alias("apex"), "value").distinct())
+    linked = scratch.keep(holders.join(spread(linking), "value", "left_semi"))
+    edges = scratch.keep(linked.join(spread(placed.select("apex", "part")), "apex").select(F.col("part").alias("apex"), "value").distinct())
     nodes = edges.select("apex").union(alone.select("part")).distinct()
     merged = connected_components(nodes, edges).select(F.col("apex").alias("part"), F.col("cluster_id").alias("now"))
 
@@ -102,7 +109,9 @@ def cluster_membership_log(spark: SparkSession, tables_dir: str, max_degree: int
     """Follow the clusters of domains through every measured day: who joined, and which groups merged or split."""
     root = work_dir(spark, "cluster_membership_log")
     rows = history(Tables(spark, tables_dir)).where(F.col("query_type").isin(LINK_TYPES) & (F.col("apex") != ""))
-    with staged(rows.select("observed_date", "apex", "query_type", "response").distinct(), "dated_links") as dated:
+    # A link that is measured again changes nothing, so each is delivered on its first day.
+    first = rows.groupBy("apex", "query_type", "response").agg(F.min("observed_date").alias("observed_date"))
+    with staged(first, "dated_links") as dated:
         for day in sorted(r["observed_date"] for r in dated.select("observed_date").distinct().collect()):
             extend_clusters(dated.where(F.col("observed_date") == F.lit(day)), day, root, max_degree)
     return membership_log(spark, root)
