@@ -3,6 +3,8 @@
 import datetime as dt
 import os
 
+from pyspark.sql import functions as F
+
 from zonelens.operators import corpus as C
 from zonelens.plans import corpus, fdns
 
@@ -25,6 +27,19 @@ def test_update_of_one_domain_rewrites_one_bucket(spark, tmp_path):
     assert fdns.upsert_current(spark, spark.createDataFrame([], STATE), table, buckets=8) == []
 
 
+def test_update_computes_the_states_once(spark, tmp_path):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(ttl):
+        computed.add(1)
+        return ttl
+
+    rows = [(f"d{i}.test", "A", "192.0.2.1", 60, "x", dt.date(2026, 3, 1)) for i in range(20)]
+    states = spark.createDataFrame(rows, STATE).withColumn("ttl", F.udf(counted, "long")("ttl"))
+    fdns.upsert_current(spark, states, str(tmp_path / "current"), buckets=4)
+    assert computed.value == len(rows) == fdns.read_current(spark, str(tmp_path / "current")).count()
+
+
 def test_pieces_find_what_a_scan_finds(spark, tmp_path):
     names = ["Norvexa-login.com", "my-norvexa.se", "norvex.com", "vexanor.com", "xn.io", "a.b", "aaaa.com", "exa-norv.com", "my-norvexa.se"]
     docs = spark.createDataFrame([(n, n.rsplit(".")[-1]) for n in names], "fqdn string, tld string")
