@@ -11,7 +11,7 @@ from zonelens.operators import records as R
 from zonelens.plans import corpus as PC
 from zonelens.plans import fdns as PF
 from zonelens.plans.catalog import Tables, work_dir
-from zonelens.schemas import RECORD_COLUMNS
+from zonelens.schemas import RECORD_COLUMNS, STORED_RECORDS
 from zonelens.sources import tables as ST
 
 D1, D2 = dt.date(2026, 5, 29), dt.date(2026, 5, 30)
@@ -28,6 +28,10 @@ def stored(spark, root):
     return sorted(tuple(r) for r in PF.read_stored_history(spark, root).collect())
 
 
+def stored_rows(spark, root):
+    return sorted(tuple(r) for r in ST.read_history(spark, root, STORED_RECORDS).select(*RECORD_COLUMNS).collect())
+
+
 def test_slice_replacement_is_idempotent(spark):
     root = work_dir(spark, "test_slices")
     first = recs(spark, [("1.1.1.1", "li", D1), ("1.1.1.1", "li", D1), ("2.2.2.2", "se", D1)])
@@ -44,6 +48,19 @@ def test_slice_replacement_is_idempotent(spark):
     assert by_resp == stored(spark, root)
 
 
+def test_only_large_slices_are_range_partitioned(spark, monkeypatch):
+    ranged, write = [], ST.write_clustered
+    monkeypatch.setattr(ST, "write_clustered", lambda df, *a, **k: (ranged.append(df.count()), write(df, *a, **k)))
+    rows = recs(spark, [(f"1.1.1.{i}", "li", D1) for i in range(9)] + [("2.2.2.2", "se", D2)]).repartition(4)
+    for limit, expected in ((ST.ROWS_IN_A_TASK, []), (5, [9])):
+        root = work_dir(spark, "test_slice_sizes")
+        ST.replace_history_slices(spark, ST.with_month(rows), root, [], ["apex", "response"], limit)
+        assert ranged == expected
+        assert stored_rows(spark, root) == sorted(tuple(r) for r in rows.collect())
+    files = os.listdir(ST.history_slice_path(root, "se", D2))
+    assert len([f for f in files if f.endswith(".parquet")]) == 1
+
+
 def test_retention_and_archive(spark):
     root = work_dir(spark, "test_retention")
     rows = recs(spark, [("1.1.1.1", "li", dt.date(2026, 5, 24)), ("2.2.2.2", "li", dt.date(2026, 5, 25))])
