@@ -61,6 +61,17 @@ def test_only_large_slices_are_range_partitioned(spark, monkeypatch):
     assert len([f for f in files if f.endswith(".parquet")]) == 1
 
 
+def test_slices_are_archived_as_they_are_stored(spark, monkeypatch):
+    root, plans, write = work_dir(spark, "test_archive_slices"), [], ST.overwrite_partitions
+    PF.store_history(spark, recs(spark, [("1.1.1.1", s, d) for s in ("li", "se") for d in (D1, D2)]), root, [])
+    monkeypatch.setattr(ST, "overwrite_partitions", lambda df, *a: (
+        plans.append(df._jdf.queryExecution().executedPlan().toString()), write(df, *a)))
+    assert PF.archive_history(spark, root, f"{root}/archive", D2) == 2
+    assert len(plans) == 2 and not any("Exchange" in plan for plan in plans)
+    archived = PF.read_with_archive(spark, f"{root}/by_apex", f"{root}/archive").where("archived")
+    assert sorted((r.source, r.observed_date) for r in archived.collect()) == [("li", D1), ("se", D1)]
+
+
 def test_retention_and_archive(spark):
     root = work_dir(spark, "test_retention")
     rows = recs(spark, [("1.1.1.1", "li", dt.date(2026, 5, 24)), ("2.2.2.2", "li", dt.date(2026, 5, 25))])
