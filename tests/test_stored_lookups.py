@@ -40,6 +40,16 @@ def test_update_computes_the_states_once(spark, tmp_path):
     assert computed.value == len(rows) == fdns.read_current(spark, str(tmp_path / "current")).count()
 
 
+def test_update_writes_the_table_once(spark, tmp_path, monkeypatch):
+    stored, staged = [], fdns.staged
+    monkeypatch.setattr(fdns, "staged", lambda df, job, *a: (stored.append(job), staged(df, job, *a))[1])
+    for days in (1, 2):
+        state = ("d.test", "A", "192.0.2.1", 60, "x", dt.date(2026, 3, days))
+        fdns.upsert_current(spark, spark.createDataFrame([state], STATE), str(tmp_path / "current"), buckets=4)
+    assert stored == ["daily_states"] * 2  # and no copy of the table itself
+    assert [r.last_seen.day for r in fdns.read_current(spark, str(tmp_path / "current")).collect()] == [2]
+
+
 def test_pieces_find_what_a_scan_finds(spark, tmp_path):
     names = ["Norvexa-login.com", "my-norvexa.se", "norvex.com", "vexanor.com", "xn.io", "a.b", "aaaa.com", "exa-norv.com", "my-norvexa.se"]
     docs = spark.createDataFrame([(n, n.rsplit(".")[-1]) for n in names], "fqdn string, tld string")
