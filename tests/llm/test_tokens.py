@@ -2,6 +2,7 @@
 
 from collections import Counter
 
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
@@ -9,6 +10,7 @@ from tokenizers import Tokenizer
 from llm_rows import ODD_ROWS
 from zonelens.llm import bpe, tokens
 from zonelens.llm.lexicon import Lexicon, compile_lexicon
+from zonelens.llm.text import ROWS_AT_ONCE, few_rows
 
 VOCABULARY = tokens.vocabulary_text()
 LIBRARY = Tokenizer.from_str(VOCABULARY)
@@ -36,6 +38,19 @@ def test_counts_of_odd_rows(documents):
     assert tokens.count_tokens(documents([]), VOCABULARY).count() == 0
 
 
+def test_rare_pre_tokens_are_shuffled_once(documents):
+    counts = tokens.count_tokens(documents([(1, "some rare words"), (2, "y" * 900)]), VOCABULARY, sent=0)
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("hashpartitioning(part") == 1
+
+
+def test_tasks_turn_few_rows_into_objects_at_once():
+    batch = pa.RecordBatch.from_pydict({"n": range(2 * ROWS_AT_ONCE + 5)})
+    small = list(few_rows(iter([batch, batch.slice(0, 0)])))
+    assert [b.num_rows for b in small] == [ROWS_AT_ONCE, ROWS_AT_ONCE, 5]
+    assert [n for b in small for n in b.column("n").to_pylist()] == batch.column("n").to_pylist()
+
+
 def test_each_pre_token_is_counted_once(documents):
     counts = tokens.pre_token_counts(documents([(1, "a b a"), (2, " b a"), (3, None)])).collect()
     assert sorted(map(tuple, counts)) == [(" a", 2), (" b", 2), ("a", 1)]

@@ -4,9 +4,10 @@ The text is cut where white space follows a visible character: no token of a
 byte-level vocabulary crosses such a place, so every pre-token (a word with
 the white space before it) has the same number of pieces wherever it occurs.
 The pieces of each distinct pre-token are therefore counted once for the whole
-corpus and joined to the pre-token frequencies of the documents; no ids of a
-text are ever held. The most frequent pre-tokens are joined within the tasks,
-so that only the rare ones are shuffled.
+corpus and multiplied by the pre-token frequencies of the documents; no ids of
+a text are ever held. The most frequent pre-tokens are joined within the tasks,
+so that only the rare ones are shuffled, once. Very long ones aren't moved:
+their pieces are counted where they are met.
 """
 
 from __future__ import annotations
@@ -20,18 +21,19 @@ from functools import lru_cache
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from zonelens.llm.text import most_frequent
+from zonelens.llm.text import few_rows, most_frequent
 from zonelens.plans.catalog import Scratch
 
 VOCABULARY = "byte_bpe_50k.json"
 #: Distinct pre-tokens a task remembers before it starts afresh.
 REMEMBERED = 400_000
-#: Pre-tokens whose sizes every task gets, and their greatest length: together they bound what is sent.
+#: Pre-tokens whose sizes every task gets, and the greatest length of those sent or shuffled.
 SENT, SENT_LENGTH = 65_536, 256
 
 # The separators U+001C to U+001F are white space to Python, not to vocabularies.
@@ -103,6 +105,11 @@ def merger(vocabulary: str) -> Merger:
     return Merger(vocabulary)
 
 
+@lru_cache(maxsize=64)
+def _long_pieces(vocabulary: str, part: str) -> int:
+    return len(merger(vocabulary).ids(part))
+
+
 def pre_token_counts(docs: DataFrame, least: int = 1) -> DataFrame:
     """``part, n``: the distinct pre-tokens of all texts and how often they occur.
 
@@ -144,28 +151,41 @@ def count_tokens(docs: DataFrame, vocabulary: str, limit: int = 1024, sent: int
     scratch.drop(repeated)
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each row with the pieces of its frequent pre-tokens, and how often it has each rare one."""
-        for batch in batches:
-            frequent, ends, parts, times = [], [0], [], []
+        """Each row with the pieces of its frequent and very long pre-tokens, and how often it has each rare one."""
+        for batch in few_rows(batches):
+            counted, ends, parts, times = [], [0], [], []
             for text in batch.column("text").to_pylist():
                 own = Counter(pre_tokens(text)) if text else {}
-                rare = [part for part in own if part not in known]
+                rare = [part for part in own if part not in known and len(part) <= SENT_LENGTH]
                 parts += rare
                 times += map(own.pop, rare)
                 ends.append(len(parts))
-                frequent.append(sum(n * known[part] for part, n in own.items()))
+                counted.append(sum(n * (known.get(part) or _long_pieces(vocabulary, part)) for part, n in own.items()))
             pairs = pa.StructArray.from_arrays([pa.array(parts, pa.string()), pa.array(times, pa.int64())], names=["part", "n"])
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:3], pa.array(frequent, pa.int64()), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pairs)],
-                names=["row", "doc_id", "n_bytes", "frequent", "rare"])
+                [*batch.columns[:3], pa.array(counted, pa.int64()), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pairs)],
+                names=["row", "doc_id", "n_bytes", "counted", "rare"])
 
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes")
     # Rows are numbered before they are stored, so the numbers hold for every later use.
     rows = scratch.keep(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", n_bytes, "text").mapInArrow(
-        split, "row long, doc_id long, n_bytes long, frequent long, rare array<struct<part: string, n: long>>"))
-    rare = rows.select("row", F.inline("rare"))
-    sizes = rare.select("part").distinct().select("part", pieces("part").alias("pieces"))
-    rest = rare.join(sizes, "part").groupBy("row").agg(F.sum(F.col("n") * F.col("pieces")).alias("rest"))
-    n_tokens = F.col("frequent") + F.coalesce("rest", F.lit(0))
+        split, "row long, doc_id long, n_bytes long, counted long, rare array<struct<part: string, n: long>>"))
+
+    def sized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """How many pieces a row has of each pre-token; equal pre-tokens follow each other."""
+        last, size = None, 0
+        for batch in batches:
+            sizes = []
+            for part in batch.column("part").to_pylist():
+                if part != last:
+                    last, size = part, len(merger(vocabulary).ids(part))
+                sizes.append(size)
+            pieces_of_row = pc.multiply(batch.column("n"), pa.array(sizes, pa.int64()))
+            yield pa.RecordBatch.from_arrays([batch.column("row"), pieces_of_row], names=["row", "pieces"])
+
+    # One shuffle brings equal pre-tokens together; a join of their sizes would take two more.
+    rare = rows.select("row", F.inline("rare")).repartition("part").sortWithinPartitions("part")
+    rest = rare.mapInArrow(sized, "row long, pieces long").groupBy("row").agg(F.sum("pieces").alias("rest"))
+    n_tokens = F.col("counted") + F.coalesce("rest", F.lit(0))
     return rows.drop("rare").join(rest, "row", "left").select(
         "doc_id", "n_bytes", n_tokens.alias("n_tokens"), (n_tokens > limit).alias("over_limit"))
