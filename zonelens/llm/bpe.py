@@ -25,13 +25,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonelens.llm.lexicon import Lexicon, compile_lexicon
-from zonelens.llm.text import most_frequent
-from zonelens.llm.tokens import REMEMBERED, byte_spelling, merger, pre_token_counts, pre_tokens, tokenizer
+from zonelens.llm.text import few_rows, most_frequent
+from zonelens.llm.tokens import byte_spelling, merger, pre_token_counts, pre_tokens, tokenizer
 from zonelens.plans.catalog import staged
 
 LEXICON_WORDS = 65_536
 #: Characters of text whose words are looked up in one go.
 LOOKED_UP_TOGETHER = 500_000
+#: Distinct pre-tokens whose ids a task remembers before it starts afresh.
+REMEMBERED = 100_000
 
 
 def frequent_pre_tokens(docs: DataFrame, count: int = LEXICON_WORDS) -> list[str]:
@@ -75,7 +77,7 @@ def encode(docs: DataFrame, vocabulary: str, words: int = LEXICON_WORDS) -> Data
     def ids_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lexicon, merge = Lexicon(np.load(SparkFiles.get(name), mmap_mode="r")), merger(vocabulary).ids
         ids: dict[str, bytes] = {}  # four bytes each
-        for batch in batches:
+        for batch in few_rows(batches):
             encoded = []
             for texts in _grouped(batch.column("text").to_pylist()):
                 split = [pre_tokens(text) if text else [] for text in texts]
@@ -114,9 +116,10 @@ def decode(ids: Column | str, vocabulary: str) -> Column:
 
     Bytes that aren't UTF-8 become U+FFFD, as in the tokenizers library."""
 
+    table = _bytes_by_id(vocabulary)  # goes to the tasks, which then need no tokenizer
+
     @F.arrow_udf("string")
     def text_of(arrays: pa.Array) -> pa.Array:
-        table = _bytes_by_id(vocabulary)
         ends, flat = arrays.offsets.to_numpy(), arrays.values.to_numpy(zero_copy_only=False)
         texts = [
             b"".join(map(table.__getitem__, flat[a:b].tolist())).decode("utf-8", "replace")
