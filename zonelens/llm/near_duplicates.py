@@ -27,7 +27,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from zonelens.llm.components import components
-from zonelens.llm.text import as_bytes, mix, shingle_hashes
+from zonelens.llm.text import as_bytes, few_rows, mix, shingle_hashes
 from zonelens.plans.catalog import Scratch
 
 TREES = 20
@@ -59,7 +59,7 @@ def _signature(shingles: np.ndarray) -> bytes:
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in few_rows(batches):
         sets = [np.unique(shingle_hashes(t)) for t in as_bytes(batch.column("text"))]
         signatures = [_signature(s) if len(s) else None for s in sets]
         yield pa.RecordBatch.from_arrays(
@@ -76,7 +76,7 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in few_rows(batches):
         sets = [np.unique(shingle_hashes(t)).view(np.int64) for t in as_bytes(batch.column("text"))]
         ends = pa.array(np.cumsum([0, *map(len, sets)]), pa.int32())
         yield pa.RecordBatch.from_arrays(
@@ -229,12 +229,13 @@ def _grouped(docs: DataFrame, percent: int, linkable: Column, scratch: Scratch)
         _sketch, "doc_id long, _row_key binary, n_shingles long, node binary, signature binary, brief binary"
     ))
     row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row_key")
-    nodes = sketches.where(F.col("node").isNotNull() & linkable).groupBy("node").agg(
-        F.min(row).alias("first_row"), *(F.first(c).alias(c) for c in ("n_shingles", "signature", "brief"))
-    )
+
+    def nodes_with(*columns: str) -> DataFrame:
+        linked = sketches.where(F.col("node").isNotNull() & linkable)
+        return linked.groupBy("node").agg(F.min(row).alias("first_row"), *(F.first(c).alias(c) for c in columns))
 
     tree = F.explode(F.sequence(F.lit(0), F.lit(TREES - 1)))
-    order = nodes.select("node", "signature", tree.alias("tree")).select(
+    order = nodes_with("signature").select("node", "signature", tree.alias("tree")).select(
         F.concat(
             F.unhex(F.lpad(F.hex("tree"), 2, "0")),
             F.substring("signature", F.col("tree") * 4 * DEPTH + 1, F.lit(4 * DEPTH)),
@@ -248,6 +249,9 @@ def _grouped(docs: DataFrame, percent: int, linkable: Column, scratch: Scratch)
                 F.greatest("a", "b").alias("b"), F.col("b").isNull().alias("dense"))
         .distinct()
     )
+    signed, sketches = sketches, scratch.keep(sketches.drop("signature"))  # most of the table, and no longer needed
+    scratch.drop(signed)
+    nodes = nodes_with("n_shingles", "brief")
     firsts = nodes.select("node", "first_row")
     likely = scratch.keep(_likely(near.where("not dense").select("a", "b"), nodes, percent))
     dense = near.where("dense").select(F.col("a").alias("node"))
