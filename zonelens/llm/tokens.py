@@ -173,12 +173,12 @@ def count_tokens(docs: DataFrame, vocabulary: str, limit: int = 1024, sent: int
 
     def sized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """How many pieces a row has of each pre-token; equal pre-tokens follow each other."""
-        last, size = None, 0
+        merge, last, size = merger(vocabulary).ids, None, 0
         for batch in batches:
             sizes = []
             for part in batch.column("part").to_pylist():
                 if part != last:
-                    last, size = part, len(merger(vocabulary).ids(part))
+                    last, size = part, len(merge(part))
                 sizes.append(size)
             pieces_of_row = pc.multiply(batch.column("n"), pa.array(sizes, pa.int64()))
             yield pa.RecordBatch.from_arrays([batch.column("row"), pieces_of_row], names=["row", "pieces"])
